@@ -13,8 +13,10 @@ MIN_TS = 1
 # Largest epoch-seconds value taken as seconds; larger ones are milliseconds.
 MAX_TS = 9999999999
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Anchored with \z: in Java regular expressions $ also matches before a
+# final line break, which would let "42\n" pass as an integer.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def is_valid_score(rating) -> Column:

@@ -7,7 +7,7 @@ it runs in one map stage with no shuffle and scales with the number of files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlog.functions.validity import (
@@ -70,8 +70,13 @@ def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def drop_one_cr(line: Column) -> Column:
+    """The line without one trailing carriage return, if it ends in one."""
+    return F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
+
+
 def _parsed_movie_lines(lines: DataFrame) -> DataFrame:
-    body = F.regexp_replace(F.col("line"), "\r$", "")
+    body = drop_one_cr(F.col("line"))
     fields = F.split(body, SEPARATOR, 3)
     id_text = F.get(F.col("_f"), 0)
     movie_id = to_long(id_text)

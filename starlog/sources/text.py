@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlog.functions.validity import to_long
 from starlog.sources.lines import SEPARATOR
 from starlog.sources.tables import RATINGS_SCHEMA
 
@@ -36,11 +37,13 @@ def read_items(spark: SparkSession, path: str) -> DataFrame:
     Extra separators stay inside ``genres``; missing fields become empty
     strings; an id that is not an integer becomes null.
     """
-    body = F.regexp_replace(F.col("value"), "\r$", "")
+    body = F.when(
+        F.col("value").endswith("\r"), F.expr("substring(value, 1, length(value) - 1)")
+    ).otherwise(F.col("value"))
     f = F.split(body, SEPARATOR, 3)
     id_text = F.get(f, 0)
     return spark.read.text(path).select(
-        F.when(id_text.rlike(r"^[+-]?[0-9]+$"), id_text.try_cast("bigint")).alias("movie_id"),
+        to_long(id_text).alias("movie_id"),
         F.coalesce(F.get(f, 1), F.lit("")).alias("title"),
         F.coalesce(F.get(f, 2), F.lit("")).alias("genres"),
     )
