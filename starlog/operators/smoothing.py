@@ -2,14 +2,14 @@
 
 The smoother runs on aggregated points (one per movie age, tenure year or
 week), whose number is bounded by the calendar rather than by the data.  It
-is evaluated once per distinct target value and the results are joined back
-by key, never once per rating.
+is evaluated once per distinct target value, spread over tasks, and the
+results are joined back by key, never once per rating.
 
 For a target ``x0`` over ``n`` points with span ``s``: ``q = floor(n*s + 1e-5)``,
 ``h`` is the ``q``-th smallest ``|x - x0|``, weights are tricube
 ``(1 - |u|^3)^3`` for ``u = (x - x0)/h`` inside ``(-1, 1)``, and the fit is
 the intercept of the weighted least-squares quadratic in ``u``, solved in
-closed form by Cramer's rule.  With fewer than three positive weights it
+closed form by Cramer's rule with NumPy inside each task.  With fewer than three positive weights it
 falls back to a weighted line, then a weighted mean, then null.  Targets
 outside the points' range are extrapolated by the same local fit.
 """
@@ -18,18 +18,68 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Upper bound on the points of one smoother; the pairing of targets with
-# points is broadcast, so it must stay small.
+# Upper bound on the points of one smoother.  The points are aggregates (one
+# per week, movie age or tenure year) and are shipped to every task as a
+# broadcast variable, so their number is checked before they leave Spark.
 MAX_POINTS = 100_000
 
+# Largest number of target-point distances held in memory at once by a task.
+_CELLS_PER_CHUNK = 4_000_000
 
-def _det3(a, b, c, d, e, f, g, h, i) -> Column:
+
+def _det3(a, b, c, d, e, f, g, h, i):
     return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
 
 
+def loess_values(px: np.ndarray, py: np.ndarray, x0: np.ndarray, q: int) -> np.ndarray:
+    """Local quadratic fits of ``py`` on ``px`` at every ``x0``; NaN where none.
+
+    ``q`` is the number of nearest points that sets each bandwidth.
+    """
+    out = np.full(len(x0), np.nan)
+    n = len(px)
+    if n == 0 or q < 1 or len(x0) == 0:
+        return out
+    k = min(q, n)
+    step = max(1, _CELLS_PER_CHUNK // n)
+    for lo in range(0, len(x0), step):
+        t = x0[lo : lo + step, None]
+        dx = px[None, :] - t
+        d = np.abs(dx)
+        h = np.partition(d, k - 1, axis=1)[:, k - 1 : k]
+        pos_h = h > 0
+        u = np.where(pos_h, dx / np.where(pos_h, h, 1.0), 0.0)
+        inside = np.where(pos_h, np.abs(u) < 1, d == 0)
+        w = np.where(inside, (1 - np.abs(u) ** 3) ** 3, 0.0)
+        s = [np.sum(w * u**j, axis=1) for j in range(5)]
+        tt = [np.sum(w * u**j * py[None, :], axis=1) for j in range(3)]
+        npos = np.sum(w > 0, axis=1)
+        s0, s1, s2, s3, s4 = s
+        t0, t1, t2 = tt
+        den_q = _det3(s0, s1, s2, s1, s2, s3, s2, s3, s4)
+        num_q = _det3(t0, s1, s2, t1, s2, s3, t2, s3, s4)
+        den_l = s0 * s2 - s1 * s1
+        num_l = t0 * s2 - s1 * t1
+        with np.errstate(divide="ignore", invalid="ignore"):
+            fit = np.where(
+                (npos >= 3) & (den_q != 0),
+                num_q / den_q,
+                np.where(
+                    (npos >= 2) & (den_l != 0),
+                    num_l / den_l,
+                    np.where(npos >= 1, t0 / np.where(s0 != 0, s0, 1.0), np.nan),
+                ),
+            )
+        out[lo : lo + step] = fit
+    return out
+
+
 def loess_at(
     points: DataFrame,
     x: str,
@@ -42,46 +92,30 @@ def loess_at(
     """LOESS of ``y`` on ``x`` over ``points``, evaluated at ``targets[at]``.
 
     Returns one row per distinct non-null target: ``at`` and ``out``.  Points
-    are not weighted by any count column.
+    are not weighted by any count column.  The targets stay distributed: each
+    task fits its own share against the broadcast points.
     """
+    spark = points.sparkSession
     pts = points.select(F.col(x).cast("double").alias("_px"), F.col(y).cast("double").alias("_py"))
     pts = pts.filter(F.col("_px").isNotNull() & F.col("_py").isNotNull())
     n = pts.count()
     if n > MAX_POINTS:
         raise ValueError(f"{n} smoothing points exceed the limit of {MAX_POINTS}")
     q = int(math.floor(n * span + 1e-5))
+    rows = pts.collect()
+    shipped = spark.sparkContext.broadcast(
+        (np.array([r[0] for r in rows], dtype=float), np.array([r[1] for r in rows], dtype=float))
+    )
     tg = targets.select(F.col(at)).filter(F.col(at).isNotNull()).distinct()
-    if n == 0 or q < 1:
-        return tg.select(at, F.lit(None).cast("double").alias(out))
+    schema = T.StructType([tg.schema[at], T.StructField(out, T.DoubleType())])
 
-    x0 = F.col(at).cast("double")
-    pairs = tg.join(F.broadcast(pts), how="cross").withColumn("_d", F.abs(F.col("_px") - x0))
-    by_target = Window.partitionBy(at).orderBy("_d").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    pairs = pairs.withColumn("_h", F.nth_value("_d", q).over(by_target))
-    u = F.when(F.col("_h") > 0, (F.col("_px") - x0) / F.col("_h")).otherwise(F.lit(0.0))
-    inside = F.when(F.col("_h") > 0, F.abs(u) < 1).otherwise(F.col("_d") == 0)
-    w = F.when(inside, F.pow(1 - F.pow(F.abs(u), 3), 3)).otherwise(F.lit(0.0))
-    pairs = pairs.withColumn("_u", u).withColumn("_w", w)
-    uu, ww, yy = F.col("_u"), F.col("_w"), F.col("_py")
-    m = pairs.groupBy(at).agg(
-        *[F.sum(ww * F.pow(uu, j)).alias(f"s{j}") for j in range(5)],
-        *[F.sum(ww * F.pow(uu, j) * yy).alias(f"t{j}") for j in range(3)],
-        F.count_if(ww > 0).alias("npos"),
-    )
-    s0, s1, s2, s3, s4 = (F.col(f"s{j}") for j in range(5))
-    t0, t1, t2 = (F.col(f"t{j}") for j in range(3))
-    den_q = _det3(s0, s1, s2, s1, s2, s3, s2, s3, s4)
-    num_q = _det3(t0, s1, s2, t1, s2, s3, t2, s3, s4)
-    den_l = s0 * s2 - s1 * s1
-    num_l = t0 * s2 - s1 * t1
-    fit = (
-        F.when((F.col("npos") >= 3) & (den_q != 0), num_q / den_q)
-        .when((F.col("npos") >= 2) & (den_l != 0), num_l / den_l)
-        .when(F.col("npos") >= 1, t0 / s0)
-    )
-    return m.select(at, fit.alias(out))
+    def fit(batches):
+        px, py = shipped.value
+        for pdf in batches:
+            vals = loess_values(px, py, pdf[at].to_numpy(dtype=float), q)
+            yield pd.DataFrame({at: pdf[at], out: pd.Series(vals).where(~np.isnan(vals), None)})
+
+    return tg.mapInPandas(fit, schema)
 
 
 def even_grid(points: DataFrame, x: str, size: int = 80, out: str = "x") -> DataFrame:

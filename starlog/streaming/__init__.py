@@ -1 +1 @@
-"""Structured Streaming jobs over the rating log and the raw rating export."""
+"""Streaming versions of the cleaning, parsing and running-activity jobs."""
