@@ -29,12 +29,12 @@ def residual_stats(train: DataFrame, mu: float, key: str = "movie_id") -> DataFr
     """Per key: ``sum_resid = sum(rating - mu)`` and ``n``.
 
     Any shrunk effect follows as ``sum_resid / (n + lam)`` without another
-    pass over the rows.
+    pass over the rows.  The sum is taken as ``sum(rating) - n * mu``: scores
+    are multiples of a half, so their sum is exact in any order, and equal
+    effects stay equal however the rows are partitioned.
     """
-    return train.groupBy(key).agg(
-        F.sum(F.col("rating") - F.lit(mu)).alias("sum_resid"),
-        F.count(F.lit(1)).alias("n"),
-    )
+    stats = train.groupBy(key).agg(F.sum("rating").alias("_total"), F.count(F.lit(1)).alias("n"))
+    return stats.select(key, (F.col("_total") - F.col("n") * F.lit(mu)).alias("sum_resid"), "n")
 
 
 def shrink(stats: DataFrame, key: str, name: str, lam: float = 0.0) -> DataFrame:

@@ -399,7 +399,7 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final-model predictions for the valid lines of the new rating export."""
     d = RatingData(spark, data_dir)
     scored = md.predict(d.new_features(), _ladder(d), "m7")
-    return scored.select(*NEW_ROW_COLS, "prediction")
+    return scored.select("line_no", "user_id", "movie_id", "rating", "prediction")
 
 
 def new_ratings_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ mu AS (SELECT avg(rating) AS mu FROM features)"""
 # Movie, user, age and tenure effects with the penalty 2.2, in fitting order.
 EFFECTS_CTE = MU_CTE + """,
 movie_stats AS (
-  SELECT movie_id, sum(rating - (SELECT mu FROM mu)) AS sum_resid, count(*) AS n
+  SELECT movie_id, sum(rating) - count(*) * (SELECT mu FROM mu) AS sum_resid, count(*) AS n
   FROM features GROUP BY movie_id
 ),
 movie_raw AS (SELECT movie_id, sum_resid / n AS b_item, n FROM movie_stats),
