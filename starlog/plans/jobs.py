@@ -22,7 +22,8 @@ from starlog.operators.joins import keep_known, rows_not_in
 from starlog.operators.smoothing import loess_at, trend_curve
 from starlog.plans.base import RatingData
 from starlog.session import cut_lineage, new_run_dir
-from starlog.sources.clean import RATING_COLUMNS, validate_ratings
+from starlog.sources.clean import clean_ratings as clean_rows
+from starlog.sources.clean import quarantined_ratings
 from starlog.sources.lines import parse_movie_lines, parse_rating_lines
 from starlog.sources.tables import read_movie_lines, read_rating_lines
 
@@ -47,10 +48,8 @@ def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     d = RatingData(spark, data_dir)
     out = new_run_dir(spark, "clean_ratings")
-    checked = validate_ratings(d.ratings())
-    _write(checked.filter(F.col("reason").isNotNull()), f"{out}/quarantine")
-    clean = checked.filter(F.col("reason").isNull()).select(*RATING_COLUMNS).dropDuplicates(RATING_COLUMNS)
-    return _write(clean, f"{out}/clean")
+    _write(quarantined_ratings(d.ratings()), f"{out}/quarantine")
+    return _write(clean_rows(d.ratings()), f"{out}/clean")
 
 
 def ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:

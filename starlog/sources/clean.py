@@ -26,6 +26,18 @@ def rejection_reason(user_id="user_id", movie_id="movie_id", rating="rating", ts
     )
 
 
+def is_valid_rating(user_id="user_id", movie_id="movie_id", rating="rating", ts="ts"):
+    """The validity rules as one conjunction of simple predicates.
+
+    Null tests, ``IN`` and ranges on plain columns reach the Parquet reader as
+    pushed filters, so row groups holding no valid row are skipped.
+    """
+    u, m, r, t = (F.col(c) if isinstance(c, str) else c for c in (user_id, movie_id, rating, ts))
+    return (
+        u.isNotNull() & m.isNotNull() & r.isNotNull() & t.isNotNull() & is_valid_score(r) & is_valid_ts(t)
+    )
+
+
 def validate_ratings(ratings: DataFrame) -> DataFrame:
     """Every row of the log with a ``reason`` column, null when valid."""
     return ratings.select(*RATING_COLUMNS, rejection_reason().alias("reason"))
@@ -38,12 +50,7 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     of the log is spread over many tasks; map-side partial aggregation drops
     most repeats before the shuffle.
     """
-    return (
-        validate_ratings(ratings)
-        .filter(F.col("reason").isNull())
-        .select(*RATING_COLUMNS)
-        .dropDuplicates(RATING_COLUMNS)
-    )
+    return ratings.filter(is_valid_rating()).select(*RATING_COLUMNS).dropDuplicates(RATING_COLUMNS)
 
 
 def quarantined_ratings(ratings: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starlog.functions.time import nearest_week
-from starlog.sources.clean import RATING_COLUMNS, validate_ratings
+from starlog.sources.clean import RATING_COLUMNS, is_valid_rating, validate_ratings
 from starlog.sources.lines import parse_rating_lines
 from starlog.sources.tables import LINES_SCHEMA, RATINGS_SCHEMA
 
@@ -61,7 +61,7 @@ def line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -
 
 def clean_stream(stream: DataFrame) -> DataFrame:
     """Valid ratings of a stream, each distinct row once across all batches."""
-    valid = validate_ratings(stream).filter(F.col("reason").isNull()).select(*RATING_COLUMNS)
+    valid = stream.filter(is_valid_rating()).select(*RATING_COLUMNS)
     return valid.dropDuplicates(RATING_COLUMNS)
 
 

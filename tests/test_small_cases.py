@@ -210,3 +210,19 @@ def test_zero_penalty_equals_unshrunk_and_effects_shrink(featured):
     five = fx.shrunk_movie_effect(featured, mu, 5.0).toPandas().set_index("movie_id")["b_item"]
     assert np.allclose(raw.sort_index(), zero.sort_index(), rtol=0, atol=1e-12)
     assert (five.abs() <= zero.abs() + 1e-15).all()
+
+
+def test_text_exports_round_trip(spark, sf0001, scratch_dir):
+    from starlog.sources.text import read_items, read_ratings, write_items_text, write_ratings_text
+
+    clean = jobs.clean_ratings(spark, sf0001)
+    write_ratings_text(clean, f"{scratch_dir}/ratings")
+    back = read_ratings(spark, f"{scratch_dir}/ratings")
+    assert back.exceptAll(clean).count() == 0 and clean.exceptAll(back).count() == 0
+
+    movies = spark.read.parquet(f"{sf0001}/movies.parquet").filter(
+        F.col("title").isNotNull() & F.col("genres").isNotNull() & ~F.col("title").contains("::")
+    )
+    write_items_text(movies, f"{scratch_dir}/movies")
+    items = read_items(spark, f"{scratch_dir}/movies")
+    assert items.exceptAll(movies).count() == 0 and movies.exceptAll(items).count() == 0
