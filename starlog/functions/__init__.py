@@ -1,9 +1,10 @@
-"""Column expressions: times, titles and field validity.
+"""Column expressions: times, titles, genre labels and field validity.
 
 All are built from ``pyspark.sql.functions`` so they stay inside whole-stage
 code generation; none is a Python UDF.
 """
 
+from starlog.functions.genres import genre_labels
 from starlog.functions.time import (
     calendar_months,
     item_age,
@@ -25,6 +26,7 @@ from starlog.functions.validity import (
 __all__ = [
     "VALID_SCORES",
     "calendar_months",
+    "genre_labels",
     "is_decimal_text",
     "is_integer_text",
     "is_valid_score",

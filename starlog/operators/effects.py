@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlog.functions import genre_labels
 from starlog.operators.joins import lookup
 
 
@@ -132,3 +133,25 @@ def last_effect(
 def trim_effect(effect: DataFrame, key: str, below: float) -> DataFrame:
     """Rows with a non-null key below ``below``: the thinly supported end dropped."""
     return effect.filter(F.col(key).isNotNull() & (F.col(key) < below))
+
+
+def label_effect(
+    scored: DataFrame, key: str = "user_id", genres: str = "genres", prediction: str = "prediction"
+) -> DataFrame:
+    """Per ``key`` and single genre label: mean of ``rating - prediction`` and ``n``.
+
+    Each scored row counts once for every distinct label of its genres
+    string (:func:`starlog.functions.genre_labels`); rows with a null genres
+    string or no label fall in the null label, and unscored rows are left
+    out.  The aggregate is partial before the shuffle, so a key with a large
+    share of the rows is spread over many tasks.
+    """
+    labels = genre_labels(genres)
+    rows = scored.filter(F.col(prediction).isNotNull()).select(
+        key,
+        (F.col("rating") - F.col(prediction)).alias("_r"),
+        F.explode_outer(F.when(F.size(labels) > 0, labels)).alias("genre"),
+    )
+    return rows.groupBy(key, "genre").agg(
+        F.avg("_r").alias("b_label"), F.count(F.lit(1)).alias("n")
+    )

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starlog.functions import nearest_week
+from starlog.functions import genre_labels, nearest_week
+from starlog.operators.joins import lookup
 
 
 def profile_table(df: DataFrame) -> DataFrame:
@@ -211,3 +212,28 @@ def activity_quantiles(
             )
         )
     ).select("q", F.col("value").cast("bigint").alias("value"))
+
+
+def label_activity(ratings: DataFrame, movies: DataFrame, genres: str = "genres") -> DataFrame:
+    """Per single genre label: ratings ``n``, movies ``n_movies`` and ``mean_rating``.
+
+    Ratings are first summed per movie, so a movie holding a large share of
+    the log adds one partial row per task, and only the per-movie table is
+    joined to the catalogue and split into labels (:func:`genre_labels`).  A
+    movie counts once per distinct label.  Ratings of movies with a null
+    genres string, no catalogue row or no non-empty label fall in the null
+    label.  Every rating is a multiple of a half, so the sums are exact and
+    the means do not depend on the order rows are added in.
+    """
+    per_movie = ratings.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_total")
+    )
+    catalogued = lookup(per_movie, movies.select("movie_id", genres), "movie_id")
+    labels = genre_labels(genres)
+    one_each = F.when(F.size(labels) > 0, labels)
+    split = catalogued.select("_n", "_total", F.explode_outer(one_each).alias("genre"))
+    return split.groupBy("genre").agg(
+        F.sum("_n").alias("n"),
+        F.count(F.lit(1)).alias("n_movies"),
+        (F.sum("_total") / F.sum("_n")).alias("mean_rating"),
+    )

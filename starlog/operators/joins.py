@@ -4,8 +4,8 @@ Rating logs are skewed: one movie can hold a tenth or more of all rows.  A
 plain shuffle join on ``movie_id`` would send all of those rows to one task.
 :func:`lookup` therefore
 
-1. broadcasts the lookup side when a count proves it small, so the rating
-   rows never move; otherwise
+1. broadcasts the lookup side when its measured size in bytes proves it
+   small, so the rating rows never move; otherwise
 2. finds the hottest keys of the fact side (a bounded top-k of a partially
    aggregated count), joins their rows against a broadcast of just those
    lookup rows, and shuffle-joins only the remaining, evenly spread keys.
@@ -20,9 +20,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-# Lookup tables with at most this many rows are broadcast.
-BROADCAST_ROWS = 2_000_000
+from pyspark.sql import types as T
+
+# Lookup tables whose rows take at most this many bytes are broadcast whole.
+# The session setting ``spark.starlog.broadcast.maxBytes`` overrides it.
+BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_CONF = "spark.starlog.broadcast.maxBytes"
+# Bytes a broadcast hash table spends per row besides the row itself.
+HASH_ENTRY_BYTES = 16
 # How many of the most frequent fact keys are joined by broadcast when the
 # lookup side is too large to broadcast whole.
 HOT_KEYS = 1024
@@ -34,6 +39,80 @@ def _keys(on) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
+def _words(n: Column) -> Column:
+    """``n`` bytes rounded up to whole 8-byte words."""
+    return F.ceil(n / 8) * 8
+
+
+def _variable_width(dt: T.DataType) -> bool:
+    return isinstance(dt, (T.StringType, T.BinaryType, T.StructType, T.ArrayType, T.MapType))
+
+
+def _outside_slot(c: Column, dt: T.DataType) -> Column | None:
+    """Bytes a value of ``dt`` keeps outside its fixed 8-byte slot in a binary row.
+
+    ``None`` for fixed-width types, which fit in the slot.
+    """
+    if isinstance(dt, (T.StringType, T.BinaryType)):
+        return _words(F.coalesce(F.octet_length(c), F.lit(0)))
+    if isinstance(dt, T.StructType):
+        return F.when(c.isNotNull(), struct_bytes(c, dt)).otherwise(F.lit(0))
+    if isinstance(dt, T.ArrayType):
+        return F.when(c.isNotNull(), _array_bytes(c, dt.elementType)).otherwise(F.lit(0))
+    if isinstance(dt, T.MapType):
+        inner = _array_bytes(F.map_keys(c), dt.keyType) + _array_bytes(F.map_values(c), dt.valueType)
+        return F.when(c.isNotNull(), F.lit(8) + inner).otherwise(F.lit(0))
+    return None
+
+
+def _array_bytes(c: Column, element: T.DataType) -> Column:
+    # A count word, a null bit per element, an 8-byte slot per element (an
+    # upper bound for every fixed width) and the elements' own variable parts.
+    n = F.size(c)
+    out = F.lit(8) + F.ceil(n / 64) * 8 + n * 8
+    if _variable_width(element):
+        parts = F.transform(c, lambda x: _outside_slot(x, element).cast("long"))
+        out = out + F.aggregate(parts, F.lit(0).cast("long"), lambda a, b: a + b)
+    return out
+
+
+def struct_bytes(c: Column | None, schema: T.StructType) -> Column:
+    """Size of one row of ``schema`` in Spark's binary row format.
+
+    A null bit per field, an 8-byte slot per field, and the variable-length
+    data of strings, arrays, maps and nested rows in whole words.  ``c`` is a
+    struct column, or ``None`` for the top-level columns of a table.
+    """
+    n = len(schema.fields)
+    total = F.lit((n + 63) // 64 * 8 + 8 * n)
+    for f in schema.fields:
+        field = F.col(f.name) if c is None else c.getField(f.name)
+        extra = _outside_slot(field, f.dataType)
+        if extra is not None:
+            total = total + extra
+    return total.cast("long")
+
+
+def table_bytes(table: DataFrame) -> int:
+    """Measured size of ``table`` as a broadcast hash table, in bytes.
+
+    One aggregate over the table's actual values, so the bound holds however
+    long its strings or arrays are.
+    """
+    row = struct_bytes(None, table.schema) + F.lit(HASH_ENTRY_BYTES)
+    total = table.agg(F.sum(row)).first()[0]
+    return int(total or 0)
+
+
+def broadcast_limit(spark) -> int:
+    """Largest lookup table, in bytes, that is broadcast whole."""
+    try:
+        configured = spark.conf.get(BROADCAST_CONF)
+    except Exception:
+        configured = None
+    return int(configured) if configured else BROADCAST_BYTES
+
+
 def hot_keys(fact: DataFrame, on, k: int = HOT_KEYS) -> DataFrame:
     """The ``k`` most frequent key values of ``fact`` (at most ``k`` rows).
 
@@ -56,18 +135,20 @@ def lookup(
     on,
     how: str = "left",
     hot: DataFrame | None = None,
-    broadcast_rows: int = BROADCAST_ROWS,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``table`` (unique on ``on``) onto ``fact`` without skewed tasks.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.  ``hot``
     optionally gives the hot key values; by default they are found from
     ``fact`` when needed.  The lookup side should be materialised (cached,
-    checkpointed or read from storage), because its size is checked with a
-    count before planning the join.
+    checkpointed or read from storage), because its size is measured with
+    one aggregate before the join is planned.  ``broadcast_bytes`` defaults
+    to :func:`broadcast_limit`.
     """
     keys = _keys(on)
-    if table.count() <= broadcast_rows:
+    limit = broadcast_limit(fact.sparkSession) if broadcast_bytes is None else broadcast_bytes
+    if table_bytes(table) <= limit:
         return fact.join(F.broadcast(table), keys, how)
     hot = hot if hot is not None else hot_keys(fact, keys)
     hot = F.broadcast(hot.select(*keys).distinct().withColumn(_HOT, F.lit(True)))

@@ -207,3 +207,19 @@ def compare_models(rows: DataFrame, fit: LadderFit, models=MODELS) -> DataFrame:
         )
     wide = scored.agg(*aggs)
     return wide.select(F.inline(F.array(*[F.col(m) for m in models])))
+
+
+def error_by(scored: DataFrame, *keys: str, prediction: str = "prediction", label: str = "rating") -> DataFrame:
+    """Per key: ``n``, ``n_unscored``, ``mean_residual`` and ``rmse``.
+
+    The residual is ``label - prediction``; its mean and the RMSE are taken
+    over the predicted rows.  Sums combine map-side, so a key holding most
+    rows is never gathered in one task.
+    """
+    resid = F.col(label) - F.col(prediction)
+    return scored.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col(prediction).isNull()).alias("n_unscored"),
+        F.avg(resid).alias("mean_residual"),
+        F.sqrt(F.avg(resid * resid)).alias("rmse"),
+    )

@@ -17,6 +17,7 @@ from starlog.operators import model as md
 from starlog.operators import sampling as sp
 from starlog.operators import topk as tk
 from starlog.operators import tuning as tu
+from starlog.functions import rating_date
 from starlog.operators.features import first_activity_table
 from starlog.operators.joins import keep_known, rows_not_in
 from starlog.operators.smoothing import loess_at, trend_curve
@@ -255,6 +256,17 @@ def age_tail_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return tk.tail_support(RatingData(spark, data_dir).features(), "item_age", 20)
 
 
+def genre_label_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings, movies and mean rating per single genre label.
+
+    The genres strings are split at ``|`` into trimmed, lower-cased labels,
+    so this shows which labels, rather than which combinations, carry the
+    ratings.
+    """
+    d = RatingData(spark, data_dir)
+    return ex.label_activity(d.clean(), d.movies()).select("genre", "n", "n_movies", "mean_rating")
+
+
 # ---------------------------------------------------------------- curves
 
 
@@ -422,6 +434,33 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.compare_models(d.new_features(), fit)
 
 
+def _final_on_train(d: RatingData) -> DataFrame:
+    """Training rows with the final model's prediction."""
+    return md.predict(d.train(), _ladder(d), "m7")
+
+
+def rating_drift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC calendar year of rating: the final model's mean residual and RMSE.
+
+    A mean residual that moves with the year shows a time trend the model's
+    effects do not capture.
+    """
+    scored = _final_on_train(RatingData(spark, data_dir))
+    by_year = scored.withColumn("year", F.year(rating_date("ts")).cast("int"))
+    return md.error_by(by_year, "year").select("year", "n", "n_unscored", "mean_residual", "rmse")
+
+
+def user_genre_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and single genre label: the mean residual after the final model.
+
+    The next stage an additive model could add: how much a user's taste for
+    one label departs from everything the final model already explains.
+    """
+    scored = _final_on_train(RatingData(spark, data_dir))
+    eff = fx.label_effect(scored, "user_id")
+    return eff.select("user_id", "genre", F.col("b_label").alias("b_user_genre"), "n")
+
+
 # ---------------------------------------------------------------- cold start
 
 

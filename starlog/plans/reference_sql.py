@@ -379,3 +379,20 @@ REPAIRED_TRAIN_SQL = _with(
        UNION ALL
        SELECT user_id, movie_id, rating, ts, 'returned' AS source FROM cold""",
 )
+
+GENRE_LABEL_ACTIVITY_SQL = _with(
+    CLEAN_CTE + """,
+per_movie AS (SELECT movie_id, count(*) AS n, sum(rating) AS total FROM clean GROUP BY movie_id),
+labelled AS (
+  SELECT p.n, p.total,
+         list_distinct(list_filter(list_transform(string_split(m.genres, '|'), lambda x: lower(trim(x))),
+                                   lambda x: x <> '')) AS labels
+  FROM per_movie p LEFT JOIN movies m ON p.movie_id = m.movie_id
+),
+split AS (
+  SELECT n, total, unnest(CASE WHEN len(labels) > 0 THEN labels ELSE [NULL::VARCHAR] END) AS genre
+  FROM labelled
+)""",
+    """SELECT genre, CAST(sum(n) AS BIGINT) AS n, count(*) AS n_movies, sum(total) / sum(n) AS mean_rating
+       FROM split GROUP BY genre""",
+)

@@ -126,3 +126,55 @@ def test_model_ladder_errors_equal_a_pandas_rebuild(spark, data_dir, model_case)
             assert pd.isna(got.loc[model, "rmse"]), model
         else:
             assert got.loc[model, "rmse"] == pytest.approx(math.sqrt(err.mean()), rel=1e-9), model
+
+
+@pytest.fixture(scope="module")
+def train_case(spark, data_dir):
+    """Training rows with the final model's prediction, rebuilt in pandas."""
+    train = jobs.rating_features(spark, data_dir).toPandas()
+    fit = _ladder(train)
+    t = _terms(train, fit)
+    train["want"] = fit["mu"] + t["b_shr"] + t["b_user"] + t["b_age"] + t["b_ten_smooth"] + t["b_last"]
+    return train
+
+
+def _labels(genres) -> list:
+    if genres is None or (isinstance(genres, float) and math.isnan(genres)):
+        return [None]
+    out = []
+    for piece in genres.split("|"):
+        label = piece.strip(" ").lower()
+        if label and label not in out:
+            out.append(label)
+    return out or [None]
+
+
+def test_drift_by_year_equals_a_pandas_rebuild(spark, data_dir, train_case):
+    t = train_case
+    t["year"] = pd.to_datetime(t["ts"], unit="s", utc=True).dt.year
+    t["resid"] = t["rating"] - t["want"]
+    got = jobs.rating_drift_by_year(spark, data_dir).toPandas().set_index("year")
+    assert sorted(got.index) == sorted(t["year"].unique())
+    for year, g in t.groupby("year"):
+        row = got.loc[year]
+        assert row["n"] == len(g) and row["n_unscored"] == g["want"].isna().sum()
+        r = g["resid"].dropna()
+        assert row["mean_residual"] == pytest.approx(r.mean(), rel=1e-9, abs=1e-12)
+        assert row["rmse"] == pytest.approx(math.sqrt((r**2).mean()), rel=1e-9)
+
+
+def test_user_genre_effect_equals_a_pandas_rebuild(spark, data_dir, train_case):
+    t = train_case[train_case["want"].notna()].copy()
+    t["resid"] = t["rating"] - t["want"]
+    t["genre"] = t["genres"].map(_labels)
+    long = t[["user_id", "genre", "resid"]].explode("genre")
+    long["genre"] = long["genre"].fillna("<null>")
+    want = long.groupby(["user_id", "genre"])["resid"].agg(["mean", "size"])
+    got = jobs.user_genre_effect(spark, data_dir).toPandas()
+    got["genre"] = got["genre"].fillna("<null>")
+    got = got.set_index(["user_id", "genre"]).sort_index()
+    assert len(got) == len(want)
+    both = got.join(want, how="inner")
+    assert len(both) == len(want)
+    assert (both["n"] == both["size"]).all()
+    assert np.allclose(both["b_user_genre"], both["mean"], rtol=1e-9, atol=1e-9)

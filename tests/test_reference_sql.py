@@ -23,6 +23,7 @@ CASES = {
     "user_activity": (jobs.user_activity, rs.USER_ACTIVITY_SQL),
     "movie_activity": (jobs.movie_activity, rs.MOVIE_ACTIVITY_SQL),
     "genre_activity": (jobs.genre_activity, rs.GENRE_ACTIVITY_SQL),
+    "genre_label_activity": (jobs.genre_label_activity, rs.GENRE_LABEL_ACTIVITY_SQL),
     "user_activity_hist": (jobs.user_activity_hist, rs.USER_ACTIVITY_HIST_SQL),
     "movie_activity_hist": (jobs.movie_activity_hist, rs.MOVIE_ACTIVITY_HIST_SQL),
     "genre_size_hist": (jobs.genre_size_hist, rs.GENRE_SIZE_HIST_SQL),

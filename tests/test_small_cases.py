@@ -35,6 +35,15 @@ def brute_loess(px, py, x0, span):
     return coef[0]
 
 
+def test_genre_labels_split_trim_and_fold_case(spark):
+    from starlog.functions import genre_labels
+
+    rows = [("Comedy | comedy|Drama",), ("Drama|",), ("",), (None,), ("(no genres listed)",)]
+    df = spark.createDataFrame(rows, "genres string")
+    got = [r[0] for r in df.select(genre_labels("genres")).collect()]
+    assert got == [["comedy", "drama"], ["drama"], [], None, ["(no genres listed)"]]
+
+
 def test_nearest_week_rounds_half_week_up(spark):
     df = spark.createDataFrame([(947073599,), (947073600,)], "ts bigint")
     got = [r[0].strftime("%Y-%m-%d") for r in df.select(nearest_week("ts")).collect()]
