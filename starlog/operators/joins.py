@@ -161,6 +161,35 @@ def lookup(
     return joined_hot.unionByName(joined_cold)
 
 
+# A key with more rows than this is spread over several groups by a salt.
+ROWS_PER_GROUP = 1_000_000
+SALT = "_salt"
+
+
+def salt_large_keys(
+    df: DataFrame, key: str, hash_columns: Sequence[str], rows_per_group: int = ROWS_PER_GROUP
+) -> DataFrame:
+    """Add ``_salt`` so that no ``(key, _salt)`` group holds much more than
+    ``rows_per_group`` rows.
+
+    A key with ``n > rows_per_group`` rows gets ``ceil(n / rows_per_group)``
+    salt values from 1 up, chosen by a hash of ``hash_columns``; every other
+    key gets salt 0, so salt 0 marks a key whose rows are all in one group.  The per-key counts are aggregated map-side, and only the keys
+    that need a salt are joined back.  Partitioning by ``(key, _salt)`` then
+    puts most keys whole into one task, where they can be aggregated before
+    any shuffle, without sending a key that holds a large share of the rows
+    to a single task.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    large = counts.filter(F.col("_n") > rows_per_group).select(
+        key, F.ceil(F.col("_n") / F.lit(rows_per_group)).cast("long").alias("_parts")
+    )
+    tagged = lookup(df, large, key, "left")
+    h = F.xxhash64(*[F.col(c) for c in hash_columns])
+    salt = F.when(F.col("_parts").isNull(), F.lit(0)).otherwise(F.pmod(h, F.col("_parts")) + 1)
+    return tagged.withColumn(SALT, salt.cast("int")).drop("_parts")
+
+
 def lookup_all(fact: DataFrame, tables: Sequence[tuple[DataFrame, object]], how: str = "left"):
     """Chain :func:`lookup` over ``(table, on)`` pairs."""
     out = fact

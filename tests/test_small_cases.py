@@ -183,11 +183,15 @@ def test_warm_rows_and_item_penalty_equal_a_literal_fold_loop(featured):
             assert got[(fold, lam)] == pytest.approx(want, rel=1e-9)
 
 
-def test_joint_penalty_fits_on_training_rows_only(featured):
+@pytest.mark.parametrize("rows_per_group", [1_000_000, 3])
+def test_joint_penalty_fits_on_training_rows_only(featured, rows_per_group):
+    # A limit of three rows splits nearly every user over several groups.
     warm = sp.warm_fold_rows(sp.stratified_folds(featured, 10, 107)).cache()
     f = warm.toPandas()
     lams = [0.0, 0.6, 3.0]
-    got = tu.cv_joint_penalty(warm, fit_on="fold", lams=lams).toPandas().set_index(["fold", "lam"])["rmse"]
+    got = tu.cv_joint_penalty(warm, fit_on="fold", lams=lams, rows_per_group=rows_per_group)
+    got = got.toPandas().set_index(["fold", "lam"])["rmse"]
+    assert len(got) == 10 * len(lams)
     for fold in (1, 4, 10):
         scored = (f["fold"] == fold) & f["is_warm"]
         train, test = f[~scored], f[scored]
