@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starlog.functions import item_age, rated_at, release_year, tenure_years
 from starlog.operators.joins import lookup
+from starlog.session import cut_lineage
 
 ENRICHED_COLUMNS = ["user_id", "movie_id", "rating", "ts", "title", "genres"]
 FEATURE_COLUMNS = ENRICHED_COLUMNS + [
@@ -72,7 +73,10 @@ def with_tenure(df: DataFrame, first: DataFrame) -> DataFrame:
     define a user's start.  Users missing from it get null tenure; users whose
     start lies after a row get negative tenure.
     """
-    joined = lookup(df, first.select("user_id", "first_rated_at", "first_year", "first_ts"), "user_id")
+    # Saved once, so measuring it for the join and joining it read the
+    # per-user table instead of aggregating the rating rows twice.
+    firsts = cut_lineage(first.select("user_id", "first_rated_at", "first_year", "first_ts"))
+    joined = lookup(df, firsts, "user_id")
     return joined.withColumn(
         "tenure",
         F.when(F.col("first_ts").isNotNull(), tenure_years("ts", "first_ts")),

@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starlog.session import cut_lineage
+
 # Lookup tables whose rows take at most this many bytes are broadcast whole.
 # The session setting ``spark.starlog.broadcast.maxBytes`` overrides it.
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -181,8 +183,10 @@ def salt_large_keys(
     to a single task.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    large = counts.filter(F.col("_n") > rows_per_group).select(
-        key, F.ceil(F.col("_n") / F.lit(rows_per_group)).cast("long").alias("_parts")
+    large = cut_lineage(
+        counts.filter(F.col("_n") > rows_per_group).select(
+            key, F.ceil(F.col("_n") / F.lit(rows_per_group)).cast("long").alias("_parts")
+        )
     )
     tagged = lookup(df, large, key, "left")
     h = F.xxhash64(*[F.col(c) for c in hash_columns])
@@ -210,12 +214,13 @@ def null_safe_equal(left: DataFrame, right: DataFrame, columns: Sequence[str]) -
 def keep_known(holdout: DataFrame, train: DataFrame, keys=("movie_id", "user_id")) -> DataFrame:
     """Holdout rows whose every key value also occurs somewhere in ``train``.
 
-    One semi join per key, against the distinct values of that key in train.
+    One semi join per key, against the distinct values of that key in train,
+    saved once so that measuring and joining them reads train only once.
     Repeated holdout rows stay.
     """
     out = holdout
     for key in keys:
-        seen = train.select(key).distinct()
+        seen = cut_lineage(train.select(key).distinct())
         out = lookup(out, seen, key, "left_semi")
     return out
 

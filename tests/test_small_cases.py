@@ -239,3 +239,24 @@ def test_text_exports_round_trip(spark, sf0001, scratch_dir):
     write_items_text(movies, f"{scratch_dir}/movies")
     items = read_items(spark, f"{scratch_dir}/movies")
     assert items.exceptAll(movies).count() == 0 and movies.exceptAll(items).count() == 0
+
+
+def test_joint_penalty_as_coded_fits_on_all_rows(featured):
+    warm = sp.warm_fold_rows(sp.stratified_folds(featured, 10, 107)).cache()
+    f = warm.toPandas()
+    lams = [0.0, 0.6, 3.0]
+    got = tu.cv_joint_penalty(warm, fit_on="all", lams=lams).toPandas().set_index(["fold", "lam"])["rmse"]
+    assert len(got) == 10 * len(lams)
+    for fold in (2, 7):
+        scored = (f["fold"] == fold) & f["is_warm"]
+        mu = f.loc[~scored, "rating"].mean()
+        test = f[scored]
+        for lam in lams:
+            g = f.groupby("movie_id")["rating"]
+            b_i = (g.sum() - g.size() * mu) / (g.size() + lam)
+            r = f["rating"] - mu - f["movie_id"].map(b_i)
+            gu = r.groupby(f["user_id"])
+            b_u = gu.sum() / (gu.size() + lam)
+            pred = mu + test["movie_id"].map(b_i) + test["user_id"].map(b_u)
+            want = math.sqrt(((pred - test["rating"]) ** 2).mean())
+            assert got[(fold, lam)] == pytest.approx(want, rel=1e-9)
