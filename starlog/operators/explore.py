@@ -94,9 +94,12 @@ def filter_by_support(groups: DataFrame, min_n: int, n_col: str = "n", strict: b
 
 
 def gate_by_group_count(groups: DataFrame, min_groups: int = 100) -> DataFrame:
-    """All rows when ``groups`` has at least ``min_groups`` rows, otherwise none."""
-    n_groups = groups.select(F.count(F.lit(1))).scalar()
-    return groups.filter(n_groups >= min_groups)
+    """All rows when ``groups`` has at least ``min_groups`` rows, otherwise none.
+
+    The groups are counted once, up front, so the plan that follows holds a
+    constant instead of a subquery.
+    """
+    return groups if groups.count() >= min_groups else groups.filter(F.lit(False))
 
 
 def _bin_columns(x: Column, w: Column) -> tuple[Column, Column]:
@@ -130,7 +133,7 @@ def histogram_by_bins(
     """As :func:`histogram_by_width`, with ``w = (hi - lo) / (bins - 1)``.
 
     ``lo`` and ``hi`` are the limits if given, else the range of the values;
-    a constant column uses ``w = 0.1``.
+    a constant or empty column uses ``w = 0.1``.
     """
     x = F.col(col).cast("double")
     src = df.filter(F.col(col).isNotNull())
@@ -138,8 +141,9 @@ def histogram_by_bins(
         src = src.filter(x.between(limits[0], limits[1]))
         w = F.lit((float(limits[1]) - float(limits[0])) / (bins - 1))
     else:
-        rng = src.select((F.max(x) - F.min(x)).alias("r")).scalar()
-        w = F.when(rng > 0, rng / F.lit(bins - 1)).otherwise(F.lit(0.1))
+        # One aggregate gives the range; the width then enters the plan as a constant.
+        rng = src.agg(F.max(x) - F.min(x)).first()[0]
+        w = F.lit(float(rng) / (bins - 1) if rng else 0.1)
     b, center = _bin_columns(x, w)
     return (
         src.select(b.alias("bin"), w.alias("_w"))
