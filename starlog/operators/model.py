@@ -68,16 +68,42 @@ def fit_ladder(
     age_span: float = AGE_SPAN,
     tenure_span: float = TENURE_SPAN,
 ) -> LadderFit:
-    """Fit every effect of the ladder on ``train`` (rows of rating features)."""
+    """Fit every effect of the ladder on ``train`` (rows of rating features).
+
+    The two large lookups, by movie and by user, are joined to the training
+    rows once each: both movie effects arrive in one join, the user effect
+    in a second, and the rows carrying them are saved.  The age, tenure and
+    last stages read those rows and add only the age and tenure effects,
+    whose tables are bounded by the calendar and are broadcast.
+    """
     mu = fx.mean_value(train)
     stats = cut_lineage(fx.residual_stats(train, mu))
     movie = fx.shrink(stats, "movie_id", "b_item", 0.0)
     movie_shrunk = fx.shrink(stats, "movie_id", "b_item", lam)
-    user = cut_lineage(fx.user_effect(train, mu, movie))
-    user_shrunk = cut_lineage(fx.user_effect(train, mu, movie_shrunk, lam)) if with_joint else None
-    age = cut_lineage(fx.movie_age_effect(train, mu, movie_shrunk, user))
-    tenure = cut_lineage(fx.tenure_effect(train, mu, movie_shrunk, user, age))
-    last = cut_lineage(fx.last_effect(train, mu, movie_shrunk, user, age, tenure, key=last_key))
+    both = stats.select(
+        "movie_id",
+        (F.col("sum_resid") / (F.col("n") + F.lit(0.0))).alias("_b_raw"),
+        (F.col("sum_resid") / (F.col("n") + F.lit(float(lam)))).alias("b_item"),
+    )
+    keep = ["user_id", "movie_id", "rating", "item_age", "tenure"]
+    keep += [last_key] if last_key not in keep else []
+    rows = lookup(train.select(*keep), both, "movie_id")
+    user = cut_lineage(fx.group_effect(rows, "user_id", fx.residual(mu, "_b_raw"), "b_user"))
+    user_shrunk = (
+        cut_lineage(fx.group_effect(rows, "user_id", fx.residual(mu, "b_item"), "b_user", lam))
+        if with_joint
+        else None
+    )
+    rows = cut_lineage(lookup(rows.drop("_b_raw"), user.select("user_id", "b_user"), "user_id"))
+    age = cut_lineage(fx.group_effect(rows, "item_age", fx.residual(mu, "b_item", "b_user"), "b_age"))
+    rows = fx.null_safe_attach(rows, age, "item_age", "b_age")
+    tenure = cut_lineage(
+        fx.group_effect(rows, "tenure", fx.residual(mu, "b_item", "b_user", "b_age"), "b_tenure")
+    )
+    rows = fx.null_safe_attach(rows, tenure, "tenure", "b_tenure")
+    last = cut_lineage(
+        fx.group_effect(rows, last_key, fx.residual(mu, "b_item", "b_user", "b_age", "b_tenure"), "b_last")
+    )
     return LadderFit(
         mu=mu,
         lam=lam,

@@ -149,6 +149,18 @@ def test_holdout_takes_ceil_share_per_stratum_and_ignores_partitioning(featured)
     assert merged[0]["held"].tolist() == merged[1]["held"].tolist()
 
 
+@pytest.mark.parametrize("buckets", [4096, 3, 1])
+def test_holdout_equals_the_full_ranking(featured, buckets):
+    # Sorting only the bucket the cut passes through holds the same rows as
+    # ranking every row of the stratum.
+    full = sp.ranked_in_strata(featured, 1, buckets=buckets).withColumn(
+        "held", F.col("stratum_rank") <= sp.holdout_size(F.col("stratum_n"), 0.1)
+    )
+    full = full.select("user_id", "movie_id", "rating", "ts", "stratum", "held")
+    cut = sp.stratified_holdout(featured, 0.1, 1, buckets=buckets)
+    assert full.exceptAll(cut).count() == 0 and cut.exceptAll(full).count() == 0
+
+
 def test_folds_are_balanced_within_strata(featured):
     folded = sp.ranked_in_strata(featured, 87)
     f = sp.stratified_folds(featured, 10, 87).toPandas()
