@@ -20,7 +20,7 @@ from starlog.operators import tuning as tu
 from starlog.functions import rating_date
 from starlog.operators.features import first_activity_table
 from starlog.operators.joins import keep_known, rows_not_in
-from starlog.operators.smoothing import loess_at, trend_curve
+from starlog.operators.smoothing import trend_curve
 from starlog.plans.base import RatingData
 from starlog.session import cut_lineage, new_run_dir
 from starlog.sources.clean import clean_ratings as clean_rows

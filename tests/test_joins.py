@@ -36,3 +36,28 @@ def test_hot_key_split_equals_a_plain_join(spark, how):
     given = lookup(fact, table, "k", how, hot=hot, broadcast_bytes=0)
     assert_same_rows(forced.toPandas(), want)
     assert_same_rows(given.toPandas(), want)
+
+
+def test_salt_splits_only_keys_above_the_limit(spark):
+    from starlog.operators.joins import SALT, salt_large_keys
+
+    rows = [(1, i) for i in range(40)] + [(2, i) for i in range(3)]
+    df = spark.createDataFrame(rows, "k bigint, v bigint")
+    salted = salt_large_keys(df, "k", ["k", "v"], rows_per_group=10).toPandas()
+    assert len(salted) == len(rows)
+    assert set(salted.loc[salted["k"] == 2, SALT]) == {0}
+    big = set(salted.loc[salted["k"] == 1, SALT])
+    assert big <= {1, 2, 3, 4} and len(big) > 1
+    again = salt_large_keys(df, "k", ["k", "v"], rows_per_group=10).toPandas()
+    assert salted.sort_values(["k", "v"]).reset_index(drop=True).equals(
+        again.sort_values(["k", "v"]).reset_index(drop=True)
+    )
+
+
+def test_bucket_count_grows_with_the_table():
+    from starlog.operators.sampling import BUCKETS, MAX_BUCKETS, ROWS_PER_BUCKET, bucket_count
+
+    assert bucket_count(0) == BUCKETS
+    assert bucket_count(BUCKETS * ROWS_PER_BUCKET) == BUCKETS
+    assert bucket_count(BUCKETS * ROWS_PER_BUCKET + 1) == BUCKETS + 1
+    assert bucket_count(10**15) == MAX_BUCKETS
