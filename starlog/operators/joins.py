@@ -144,7 +144,7 @@ def lookup(
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.  ``hot``
     optionally gives the hot key values; by default they are found from
     ``fact`` when needed.  The lookup side should be materialised (cached,
-    checkpointed or read from storage), because its size is measured with
+    saved or read from storage), because its size is measured with
     one aggregate before the join is planned.  ``broadcast_bytes`` defaults
     to :func:`broadcast_limit`.
     """

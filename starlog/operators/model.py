@@ -16,7 +16,7 @@ Models, from the baseline to the final one (``lam`` shrinks movie effects):
 
 The user effect is fitted against the unshrunk movie effect and then paired
 with the shrunk one; later effects are fitted against raw, not smoothed,
-earlier ones.  Every effect table is checkpointed once fitted, so the plan of
+earlier ones.  Every effect table is saved once fitted, so the plan of
 each stage starts from saved tables instead of the whole chain before it.
 A missing term gives a null prediction; predictions are not clamped.
 """

@@ -53,7 +53,7 @@ class RatingData:
         return self._get("enriched", lambda: attach_movies(self.clean(), self.movies()))
 
     def features(self, materialise: bool = False) -> DataFrame:
-        """Enriched ratings with time features; checkpointed when ``materialise``."""
+        """Enriched ratings with time features; saved once when ``materialise``."""
         df = self._get("features", lambda: rating_features(self.enriched()))
         if materialise:
             df = self._get("features_saved", lambda: cut_lineage(df))

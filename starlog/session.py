@@ -69,10 +69,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder.
+    """Save ``df`` as Parquet in a new folder under the checkpoint folder and
+    read it back.
 
     Later stages then plan against the saved rows instead of re-deriving the
     whole chain, and a lost executor costs only a re-read of saved files.
+    Writing a table computes it once; a reliable ``checkpoint()`` would
+    compute its last stage a second time to save it, and store rows
+    uncompressed.  The schema is passed back to the reader, so an empty
+    table keeps its columns.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/starlog-saved/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
