@@ -8,7 +8,8 @@ plain shuffle join on ``movie_id`` would send all of those rows to one task.
    small, so the rating rows never move; otherwise
 2. finds the hottest keys of the fact side (a bounded top-k of a partially
    aggregated count), joins their rows against a broadcast of just those
-   lookup rows, and shuffle-joins only the remaining, evenly spread keys.
+   lookup rows, once those are measured small too, and shuffle-joins only
+   the remaining, evenly spread keys.
 
 Adaptive execution (``spark.sql.adaptive.skewJoin.enabled``) stays on as a
 second line of defence for skew the top-k did not catch.
@@ -152,13 +153,18 @@ def lookup(
     limit = broadcast_limit(fact.sparkSession) if broadcast_bytes is None else broadcast_bytes
     if table_bytes(table) <= limit:
         return fact.join(F.broadcast(table), keys, how)
-    hot = hot if hot is not None else hot_keys(fact, keys)
-    hot = F.broadcast(hot.select(*keys).distinct().withColumn(_HOT, F.lit(True)))
-    tagged = fact.join(hot, keys, "left")
+    # The hot keys (at most HOT_KEYS rows) and their lookup rows are saved
+    # once, so both branches below share them and the rows can be measured.
+    hot = cut_lineage((hot if hot is not None else hot_keys(fact, keys)).select(*keys).distinct())
+    hot_table = cut_lineage(table.join(F.broadcast(hot), keys, "left_semi"))
+    if table_bytes(hot_table) > limit:
+        # Even the hottest keys' rows are too large to copy to every task: a
+        # shuffle join, whose skewed partitions adaptive execution splits.
+        return fact.join(table, keys, how)
+    tagged = fact.join(F.broadcast(hot.withColumn(_HOT, F.lit(True))), keys, "left")
     hot_rows = tagged.filter(F.col(_HOT)).drop(_HOT)
     cold_rows = tagged.filter(F.col(_HOT).isNull()).drop(_HOT)
-    hot_table = F.broadcast(table.join(hot.drop(_HOT), keys, "left_semi"))
-    joined_hot = hot_rows.join(hot_table, keys, how)
+    joined_hot = hot_rows.join(F.broadcast(hot_table), keys, how)
     joined_cold = cold_rows.join(table, keys, how)
     return joined_hot.unionByName(joined_cold)
 

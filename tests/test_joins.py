@@ -8,6 +8,25 @@ from frames import assert_same_rows
 from starlog.operators.joins import lookup, table_bytes
 
 
+def test_split_path_is_taken_between_the_two_limits(spark):
+    fact = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 0)], "k bigint, v bigint")
+    table = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three"), (4, "four")], "k bigint, name string")
+    assert table_bytes(table) == 192
+    plan = lookup(fact, table, "k", "left", broadcast_bytes=100)
+    assert "Union" in _plan(plan)
+    assert "Union" not in _plan(lookup(fact, table, "k", "left", broadcast_bytes=0))
+
+
+def _plan(df) -> str:
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
 def test_table_bytes_counts_the_binary_row_layout(spark):
     df = spark.createDataFrame(
         [(1, "abc", [1.0, 2.0], {1: "xy"}), (2, None, None, None)],
@@ -31,11 +50,16 @@ def test_hot_key_split_equals_a_plain_join(spark, how):
     )
     table = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three"), (4, "four")], "k bigint, name string")
     want = fact.join(table, "k", how).toPandas()
-    forced = lookup(fact, table, "k", how, broadcast_bytes=0)
+    # 100 bytes: the four lookup rows (192 bytes) are not broadcast, the
+    # hottest key's row (48 bytes) is, so the rows take the hot/cold split.
+    forced = lookup(fact, table, "k", how, broadcast_bytes=100)
     hot = spark.createDataFrame([(1,), (5,)], "k bigint")
-    given = lookup(fact, table, "k", how, hot=hot, broadcast_bytes=0)
+    given = lookup(fact, table, "k", how, hot=hot, broadcast_bytes=100)
+    # 0 bytes: even the hot rows are too large, so a plain shuffle join.
+    plain = lookup(fact, table, "k", how, broadcast_bytes=0)
     assert_same_rows(forced.toPandas(), want)
     assert_same_rows(given.toPandas(), want)
+    assert_same_rows(plain.toPandas(), want)
 
 
 def test_salt_splits_only_keys_above_the_limit(spark):
