@@ -1,7 +1,8 @@
 """Session settings and storage locations shared by the jobs.
 
-Jobs cut long lineages by checkpointing to the folder the cluster names in
-``spark.checkpoint.dir`` and write their tables under an output root.  On a
+Jobs cut long lineages by saving tables as Parquet under the folder the
+cluster names in ``spark.checkpoint.dir`` and write their published tables
+under an output root.  On a
 cluster both must be shared storage, so they are read from the session; only
 a local-mode session with neither set gets a fresh folder of its own.
 """
