@@ -97,7 +97,8 @@ def gate_by_group_count(groups: DataFrame, min_groups: int = 100) -> DataFrame:
     """All rows when ``groups`` has at least ``min_groups`` rows, otherwise none.
 
     The groups are counted once, up front, so the plan that follows holds a
-    constant instead of a subquery.
+    constant instead of a subquery.  That count is a pass of its own, so pass
+    a saved table when ``groups`` is expensive to compute.
     """
     return groups if groups.count() >= min_groups else groups.filter(F.lit(False))
 
@@ -133,7 +134,8 @@ def histogram_by_bins(
     """As :func:`histogram_by_width`, with ``w = (hi - lo) / (bins - 1)``.
 
     ``lo`` and ``hi`` are the limits if given, else the range of the values;
-    a constant or empty column uses ``w = 0.1``.
+    a constant or empty column uses ``w = 0.1``.  Without limits the range is
+    a pass of its own, so pass a saved table when ``df`` is expensive.
     """
     x = F.col(col).cast("double")
     src = df.filter(F.col(col).isNotNull())

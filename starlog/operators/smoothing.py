@@ -98,11 +98,13 @@ def loess_at(
     spark = points.sparkSession
     pts = points.select(F.col(x).cast("double").alias("_px"), F.col(y).cast("double").alias("_py"))
     pts = pts.filter(F.col("_px").isNotNull() & F.col("_py").isNotNull())
-    n = pts.count()
+    # One pass that can never bring more than the limit (plus one row, to
+    # detect it) to the driver.
+    rows = pts.limit(MAX_POINTS + 1).collect()
+    n = len(rows)
     if n > MAX_POINTS:
-        raise ValueError(f"{n} smoothing points exceed the limit of {MAX_POINTS}")
+        raise ValueError(f"more than {MAX_POINTS} smoothing points")
     q = int(math.floor(n * span + 1e-5))
-    rows = pts.collect()
     shipped = spark.sparkContext.broadcast(
         (np.array([r[0] for r in rows], dtype=float), np.array([r[1] for r in rows], dtype=float))
     )

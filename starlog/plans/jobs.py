@@ -176,7 +176,9 @@ def movie_activity_hist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mean_hist(spark, data_dir, key):
-    means = ex.mean_rating_by(RatingData(spark, data_dir).clean(), key)
+    # Saved once: the gate counts the groups and the bins need their range,
+    # and both then read the small per-key table instead of the rating log.
+    means = cut_lineage(ex.mean_rating_by(RatingData(spark, data_dir).clean(), key))
     return ex.histogram_by_bins(ex.gate_by_group_count(means, 100), "mean_rating", 30)
 
 
@@ -387,7 +389,7 @@ def smoothed_tenure_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_effect_hist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of the unshrunk movie effects in 10 bins."""
-    return ex.histogram_by_bins(movie_effect(spark, data_dir), "b_item", 10)
+    return ex.histogram_by_bins(cut_lineage(movie_effect(spark, data_dir)), "b_item", 10)
 
 
 def extreme_movies(spark: SparkSession, data_dir: str) -> DataFrame:
