@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 
-#: Masks over 8 words: 1 must agree, 0 is ignored. Any two runs of 8 words that differ in one word agree under one of them, or under the next run.
-SEEDS = ("11011011", "10110111")
+#: Masks over 8 words: 1 must agree, 0 is ignored.
+SEEDS = ("11011011", "11110011")
 #: Most seed hashes, and most alignments, that are broadcast; more are joined by a shuffle.
 BROADCAST_HASHES = 1_000_000
 #: A passage counts from this many agreeing words on, each differing word taking two off; all words of a shorter item.
@@ -22,17 +22,22 @@ LEAST_WORDS = 12
 
 
 def _words(text: str):
-    """Hashes of the text's runs of letters, lower-cased."""
-    return F.transform(F.split(F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))), r"[\x00-\x60\x7B-\x7F]+"), lambda w: F.xxhash64(w))
+    """The text's runs of letters, lower-cased."""
+    return F.split(F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))), r"[\x00-\x60\x7B-\x7F]+")
 
 
-def _seeds(words: str):
-    """One (at, hash) per mask and position of an array of word hashes."""
-    last = F.size(words) - len(SEEDS[0])
+def _pairs(words: str):
+    """Hashes of all adjacent words: the open positions of the masks come in pairs."""
+    return F.when(F.size(words) >= len(SEEDS[0]), F.transform(F.sequence(F.lit(0), F.size(words) - 2), lambda p: F.xxhash64(F.get(F.col(words), p), F.get(F.col(words), p + 1))))
+
+
+def _seeds(pairs: str):
+    """One (at, hash) per mask and position of an array of pair hashes."""
+    last = F.size(pairs) - len(SEEDS[0]) + 1
 
     def at(mask: str, number: int):
-        keep = [k for k, x in enumerate(mask) if x == "1"]
-        return lambda p: F.struct(p.alias("at"), F.xxhash64(F.lit(number), *[F.get(F.col(words), p + k) for k in keep]).alias("hash"))
+        starts = [k for k in range(len(mask)) if mask[:k].count("1") % 2 == 0 and mask[k] == "1"]
+        return lambda p: F.struct(p.alias("at"), F.xxhash64(F.lit(number), *[F.get(F.col(pairs), p + k) for k in starts]).alias("hash"))
 
     return F.when(last >= 0, F.flatten(F.array(*[F.transform(F.sequence(F.lit(0), last), at(mask, k)) for k, mask in enumerate(SEEDS)])))
 
@@ -47,11 +52,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     an item shorter than a seed can't be found.  Null and empty texts hold
     nothing; repeated rows and documents of one id give one row.
     """
-    items = benchmark.select(F.col(item_col).alias("item"), _words(item_text_col).alias("item_words")).distinct()
+    items = benchmark.select(F.col(item_col).alias("item"), _words(item_text_col).alias("item_words")).distinct().withColumn("pairs", _pairs("item_words"))
     items = cut_lineage(items.where(F.size("item_words") >= len(SEEDS[0])))
-    wanted = cut_lineage(items.select("item", F.explode(_seeds("item_words")).alias("s")).select("item", "s.hash", F.col("s.at").alias("item_at")).distinct())
+    wanted = cut_lineage(items.select("item", F.explode(_seeds("pairs")).alias("s")).select("item", "s.hash", F.col("s.at").alias("item_at")).distinct())
     texts = docs.select(F.col(id_col).alias("doc"), _words(text_col).alias("words"))
-    found = texts.select("doc", F.explode(_seeds("words")).alias("s")).select("doc", "s.hash", "s.at")
+    found = texts.select("doc", _pairs("words").alias("pairs")).select("doc", F.explode(_seeds("pairs")).alias("s")).select("doc", "s.hash", "s.at")
     few = wanted.count() <= BROADCAST_HASHES
     hits = found.join(F.broadcast(wanted) if few else wanted, "hash")
     shifts = cut_lineage(hits.select("doc", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
@@ -65,7 +70,7 @@ def _verified(texts: DataFrame, lines: DataFrame, items: DataFrame) -> DataFrame
     """Compare the words along each alignment."""
     aligned = texts.join(lines, "doc").select("doc", "words", F.explode("lines").alias("l")).select("doc", "words", "l.item", "l.shift")
     own = F.transform(F.sequence(F.lit(0), F.size("item_words") - 1), lambda k: F.get("words", k + F.col("shift")))
-    aligned = aligned.join(items, "item").withColumn("own", own)
+    aligned = aligned.join(items.drop("pairs"), "item").withColumn("own", own)
     step = lambda now, best: F.struct(now.alias("now"), F.greatest(best, now).alias("best"))
     agree = F.zip_with("item_words", "own", lambda a, b: F.when(a == b, 1).otherwise(-2))
     score = F.aggregate(agree, F.struct(F.lit(0).alias("now"), F.lit(0).alias("best")), lambda s, x: step(F.greatest(s["now"] + x, F.lit(0)), s["best"]), lambda s: s["best"])

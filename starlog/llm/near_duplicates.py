@@ -31,6 +31,8 @@ COORDINATES = BANDS * ROWS
 UNIVERSE = 1 << 20
 #: Classes compared in one task, of a bucket and of a cluster.
 BLOCK = 8192
+#: Signatures compared at once.
+STEP = 1 << 16
 #: Rows of ids that are broadcast; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -110,18 +112,22 @@ def _lead(close: float, near: float):
             keys = np.array(table.column(1).to_pylist(), dtype=object)
             marks = np.frombuffer(b"".join(table.column(2).to_pylist()), np.uint8).reshape(-1, COORDINATES)
             split = table.column(3).to_numpy()
-            left, a, b = np.arange(len(bucket)), [], []
+            left, joined, a, b = np.arange(len(bucket)), np.arange(len(bucket)), [], []
             while len(left):
                 head = np.concatenate([[True], bucket[left][1:] != bucket[left][:-1]])
                 leader = left[np.flatnonzero(head)[np.cumsum(head) - 1]]
-                for k in range(0, len(left), 1 << 16):
-                    part, its = left[k : k + (1 << 16)], leader[k : k + (1 << 16)]
-                    alike = (marks[part] == marks[its]).mean(axis=1)
-                    linked = (alike >= near) & ((part != its) | split[part])
-                    a.append(keys[part[linked]])
-                    b.append(keys[its[linked]])
-                    part[alike >= close] = -1
-                left = left[left >= 0]
+                alike = np.concatenate([(marks[left[k : k + STEP]] == marks[leader[k : k + STEP]]).mean(axis=1) for k in range(0, len(left), STEP)])
+                # One edge for each group of members that the leader newly joins.
+                new = np.flatnonzero((alike >= near) & (joined[left] != joined[leader]))
+                new = new[np.unique(joined[left[new]], return_index=True)[1]]
+                alone = np.flatnonzero(head & split[left])
+                for rows in (new, alone):
+                    a.append(keys[left[rows]])
+                    b.append(keys[leader[rows]])
+                name = np.arange(len(bucket))
+                name[joined[left[new]]] = joined[leader[new]]
+                joined = name[joined]
+                left = left[alike < close]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a).tolist(), pa.binary()), pa.array(np.concatenate(b).tolist(), pa.binary())], ["a", "b"])
 
     return run
