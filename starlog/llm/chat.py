@@ -53,11 +53,11 @@ def fold_events(events: DataFrame) -> DataFrame:
     """
     resets = F.when(F.col("kind") != "delta", F.col("seq"))
     message = Window.partitionBy("conv_id", "message")
-    live = events.withColumn("_from", F.max(resets).over(message)).where("_from is null or seq >= _from")
+    role = F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).over(message)
+    live = events.withColumn("_from", F.max(resets).over(message)).withColumn("role", role).where("_from is null or seq >= _from")
     pieces = F.array_sort(F.collect_list(F.struct("seq", F.when(F.col("kind") == "delta", 1).otherwise(0).alias("late"), F.coalesce("text", F.lit("")).alias("text"))))
     text = F.array_join(F.transform(pieces, lambda p: p["text"]), "")
-    role = F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq")))
-    return live.groupBy("conv_id", "message").agg(role.alias("role"), text.alias("text"))
+    return live.groupBy("conv_id", "message").agg(F.max("role").alias("role"), text.alias("text"))
 
 
 def format_conversations(messages: DataFrame, template: Template = Template()) -> DataFrame:

@@ -55,7 +55,8 @@ def train_models(texts: DataFrame, text_col: str, id_col: str, seed: int = 23) -
     """Log-ratio of the next character under the two models, for each pair.
 
     Random strings are drawn here, in base 16, 36 and 64; ordinary identifiers
-    are the words of a bounded sample of texts, alone and joined by ``_``.
+    are the words of a bounded sample of texts, alone, joined by ``_`` and in
+    capitals.
     """
     spark = texts.sparkSession
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), "id"), 512)
@@ -65,13 +66,20 @@ def train_models(texts: DataFrame, text_col: str, id_col: str, seed: int = 23) -
     words = F.filter(F.split("text", r"[^A-Za-z]+"), lambda w: F.length(w) > 1)
     plain = sample.select(words.alias("words")).where(F.size("words") > 0)
     joined = F.transform("words", lambda w, k: F.concat_ws("_", w, F.get("words", k + 1)))
-    usual = plain.select(F.explode(F.concat("words", joined)).alias("word"), F.lit(0).alias("random"))
+    usual = plain.select(F.explode(F.concat("words", joined, F.transform("words", F.upper))).alias("word"), F.lit(0).alias("random"))
     pairs = random.unionByName(usual).where(F.length("word") > 1).select("random", F.explode(_pairs("word")).alias("pair"))
-    counts = [[0.5] * _SIGNS**2, [0.5] * _SIGNS**2]
+    counts = [[0] * _SIGNS**2, [0] * _SIGNS**2]
     for kind, pair, n in pairs.groupBy("random", "pair").count().collect():  # at most two rows per pair of signs
-        counts[kind][pair] += n
-    totals = [[sum(c[k : k + _SIGNS]) for k in range(0, _SIGNS**2, _SIGNS)] for c in counts]
-    return [math.log(counts[1][k] / totals[1][k // _SIGNS]) - math.log(counts[0][k] / totals[0][k // _SIGNS]) for k in range(_SIGNS**2)]
+        counts[kind][pair] = n
+
+    def chances(count: list[int]) -> list[float]:
+        # A sign seldom seen first is followed by others as often as they occur at all.
+        single = [sum(count[k::_SIGNS]) + 0.5 for k in range(_SIGNS)]
+        rows = [sum(count[k : k + _SIGNS]) for k in range(0, _SIGNS**2, _SIGNS)]
+        return [(n + 5 * single[k % _SIGNS] / sum(single)) / (rows[k // _SIGNS] + 5) for k, n in enumerate(count)]
+
+    usual, drawn = map(chances, counts)
+    return [math.log(a) - math.log(b) for a, b in zip(drawn, usual, strict=True)]
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
