@@ -26,23 +26,40 @@ def mean_value(train: DataFrame, value: str = "rating") -> float:
     return float(train.agg(F.avg(value)).first()[0])
 
 
-def residual_stats(train: DataFrame, mu: float, key: str = "movie_id") -> DataFrame:
-    """Per key: ``sum_resid = sum(rating - mu)`` and ``n``.
+def key_totals(train: DataFrame, key: str = "movie_id") -> DataFrame:
+    """Per key: ``total``, the sum of its ratings, and ``n``.
 
-    Any shrunk effect follows as ``sum_resid / (n + lam)`` without another
-    pass over the rows.  The sum is taken as ``sum(rating) - n * mu``: scores
-    are multiples of a half, so their sum is exact in any order, and equal
-    effects stay equal however the rows are partitioned.
+    Scores are multiples of a half, so the sum is exact in any order, and equal
+    effects stay equal however the rows are partitioned.  The global mean and
+    every effect of the key follow from this table without the rows.
     """
-    stats = train.groupBy(key).agg(F.sum("rating").alias("_total"), F.count(F.lit(1)).alias("n"))
-    return stats.select(key, (F.col("_total") - F.col("n") * F.lit(mu)).alias("sum_resid"), "n")
+    return train.groupBy(key).agg(F.sum("rating").alias("total"), F.count(F.lit(1)).alias("n"))
 
 
-def shrink(stats: DataFrame, key: str, name: str, lam: float = 0.0) -> DataFrame:
-    """``sum_resid / (n + lam)`` from a residual-stats table."""
-    return stats.select(
-        key, (F.col("sum_resid") / (F.col("n") + F.lit(float(lam)))).alias(name), "n"
-    )
+def totals_mean(totals: DataFrame) -> float:
+    """The mean rating of all rows behind a totals table."""
+    return float(totals.agg(F.sum("total") / F.sum("n")).first()[0])
+
+
+def residual_stats(totals: DataFrame, mu: float, key: str = "movie_id") -> DataFrame:
+    """Per key: ``sum_resid = sum(rating - mu)`` and ``n``."""
+    return totals.select(key, (F.col("total") - F.col("n") * F.lit(mu)).alias("sum_resid"), "n")
+
+
+def shrunk_mean(mu: float, lam: float = 0.0) -> Column:
+    """``sum(rating - mu) / (n + lam)`` over a totals table.
+
+    Without a penalty it is taken as the mean less ``mu``, so keys with equal
+    means have equal effects whatever their counts.
+    """
+    if not lam:
+        return F.col("total") / F.col("n") - F.lit(mu)
+    return (F.col("total") - F.col("n") * F.lit(mu)) / (F.col("n") + F.lit(float(lam)))
+
+
+def movie_effect(totals: DataFrame, mu: float, lam: float = 0.0) -> DataFrame:
+    """Per movie: ``sum(rating - mu) / (n + lam)`` as ``b_item``, and ``n``."""
+    return totals.select("movie_id", shrunk_mean(mu, lam).alias("b_item"), "n")
 
 
 def group_effect(df: DataFrame, key: str, residual: Column, name: str, lam: float = 0.0) -> DataFrame:
@@ -66,16 +83,6 @@ def residual(mu: float, *effects: str) -> Column:
     return r
 
 
-def movie_effect(train: DataFrame, mu: float) -> DataFrame:
-    """Per movie: mean of ``rating - mu`` as ``b_item``, and ``n``."""
-    return shrink(residual_stats(train, mu), "movie_id", "b_item", 0.0)
-
-
-def shrunk_movie_effect(train: DataFrame, mu: float, lam: float) -> DataFrame:
-    """Per movie: ``sum(rating - mu) / (n + lam)`` as ``b_item``, and ``n``."""
-    return shrink(residual_stats(train, mu), "movie_id", "b_item", lam)
-
-
 def user_effect(train: DataFrame, mu: float, b_item: DataFrame, lam: float = 0.0) -> DataFrame:
     """Per user: ``sum(rating - mu - b_item) / (n + lam)`` as ``b_user``, and ``n``."""
     rows = attach(train, b_item, "movie_id", "b_item")
@@ -99,37 +106,6 @@ def null_safe_attach(df: DataFrame, effect: DataFrame, key: str, name: str) -> D
     return df.join(e, df[key].eqNullSafe(e["_k"]), "left").drop("_k")
 
 
-def tenure_effect(
-    train: DataFrame, mu: float, b_item: DataFrame, b_user: DataFrame, b_age: DataFrame
-) -> DataFrame:
-    """Per tenure: mean of ``rating - mu - b_item - b_user - b_age``."""
-    rows = attach(attach(train, b_item, "movie_id", "b_item"), b_user, "user_id", "b_user")
-    rows = null_safe_attach(rows, b_age, "item_age", "b_age")
-    return group_effect(rows, "tenure", residual(mu, "b_item", "b_user", "b_age"), "b_tenure")
-
-
-def last_effect(
-    train: DataFrame,
-    mu: float,
-    b_item: DataFrame,
-    b_user: DataFrame,
-    b_age: DataFrame,
-    b_tenure: DataFrame,
-    key: str = "user_id",
-    name: str = "b_last",
-) -> DataFrame:
-    """Per ``key``: mean residual after movie, user, raw age and raw tenure effects.
-
-    Keyed by user this is the final model's last stage; keyed by ``genres``
-    it is the genre-combination effect.
-    """
-    rows = attach(attach(train, b_item, "movie_id", "b_item"), b_user, "user_id", "b_user")
-    rows = null_safe_attach(rows, b_age, "item_age", "b_age")
-    rows = null_safe_attach(rows, b_tenure, "tenure", "b_tenure")
-    r = residual(mu, "b_item", "b_user", "b_age", "b_tenure")
-    return group_effect(rows, key, r, name)
-
-
 def trim_effect(effect: DataFrame, key: str, below: float) -> DataFrame:
     """Rows with a non-null key below ``below``: the thinly supported end dropped."""
     return effect.filter(F.col(key).isNotNull() & (F.col(key) < below))

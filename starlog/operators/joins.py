@@ -34,6 +34,8 @@ HASH_ENTRY_BYTES = 16
 # How many of the most frequent fact keys are joined by broadcast when the
 # lookup side is too large to broadcast whole.
 HOT_KEYS = 1024
+# Tasks that the rows of one hot key, or of null keys, are dealt over.
+SALTS = 64
 
 _HOT = "_starlog_hot"
 
@@ -153,20 +155,19 @@ def lookup(
     limit = broadcast_limit(fact.sparkSession) if broadcast_bytes is None else broadcast_bytes
     if table_bytes(table) <= limit:
         return fact.join(F.broadcast(table), keys, how)
-    # The hot keys (at most HOT_KEYS rows) and their lookup rows are saved
-    # once, so both branches below share them and the rows can be measured.
+    # Rows of hot and null keys are dealt over SALTS tasks, and only the hot
+    # keys' lookup rows (at most HOT_KEYS) are repeated to meet them there.
     hot = cut_lineage((hot if hot is not None else hot_keys(fact, keys)).select(*keys).distinct())
-    hot_table = cut_lineage(table.join(F.broadcast(hot), keys, "left_semi"))
-    if table_bytes(hot_table) > limit:
-        # Even the hottest keys' rows are too large to copy to every task: a
-        # shuffle join, whose skewed partitions adaptive execution splits.
-        return fact.join(table, keys, how)
-    tagged = fact.join(F.broadcast(hot.withColumn(_HOT, F.lit(True))), keys, "left")
-    hot_rows = tagged.filter(F.col(_HOT)).drop(_HOT)
-    cold_rows = tagged.filter(F.col(_HOT).isNull()).drop(_HOT)
-    joined_hot = hot_rows.join(F.broadcast(hot_table), keys, how)
-    joined_cold = cold_rows.join(table, keys, how)
-    return joined_hot.unionByName(joined_cold)
+    hot = F.broadcast(hot.withColumn(_HOT, F.lit(True)))
+    unkeyed = F.lit(False)
+    for k in keys:
+        unkeyed = unkeyed | F.col(k).isNull()
+    hashed = [f.name for f in fact.schema.fields if not isinstance(f.dataType, T.MapType)]
+    salt = F.when(F.col(_HOT) | unkeyed, F.pmod(F.xxhash64(*hashed), F.lit(SALTS))).otherwise(F.lit(0))
+    left = fact.join(hot, keys, "left").withColumn(_HOT, salt.cast("int"))
+    copies = F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    right = table.join(hot, keys, "left").withColumn(_HOT, F.explode(copies))
+    return left.join(right, [*keys, _HOT], how).drop(_HOT)
 
 
 # A key with more rows than this is spread over several groups by a salt.
@@ -200,14 +201,6 @@ def salt_large_keys(
     return tagged.withColumn(SALT, salt.cast("int")).drop("_parts")
 
 
-def lookup_all(fact: DataFrame, tables: Sequence[tuple[DataFrame, object]], how: str = "left"):
-    """Chain :func:`lookup` over ``(table, on)`` pairs."""
-    out = fact
-    for table, on in tables:
-        out = lookup(out, table, on, how)
-    return out
-
-
 def null_safe_equal(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
     """Join condition equal on every column, with null equal to null."""
     cond = None

@@ -77,14 +77,9 @@ def fit_ladder(
     whose tables are bounded by the calendar and are broadcast.
     """
     mu = fx.mean_value(train)
-    stats = cut_lineage(fx.residual_stats(train, mu))
-    movie = fx.shrink(stats, "movie_id", "b_item", 0.0)
-    movie_shrunk = fx.shrink(stats, "movie_id", "b_item", lam)
-    both = stats.select(
-        "movie_id",
-        (F.col("sum_resid") / (F.col("n") + F.lit(0.0))).alias("_b_raw"),
-        (F.col("sum_resid") / (F.col("n") + F.lit(float(lam)))).alias("b_item"),
-    )
+    totals = cut_lineage(fx.key_totals(train))
+    movie, movie_shrunk = fx.movie_effect(totals, mu), fx.movie_effect(totals, mu, lam)
+    both = totals.select("movie_id", fx.shrunk_mean(mu).alias("_b_raw"), fx.shrunk_mean(mu, lam).alias("b_item"))
     keep = ["user_id", "movie_id", "rating", "item_age", "tenure"]
     keep += [last_key] if last_key not in keep else []
     rows = lookup(train.select(*keep), both, "movie_id")

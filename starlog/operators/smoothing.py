@@ -8,8 +8,8 @@ results are joined back by key, never once per rating.
 For a target ``x0`` over ``n`` points with span ``s``: ``q = floor(n*s + 1e-5)``,
 ``h`` is the ``q``-th smallest ``|x - x0|``, weights are tricube
 ``(1 - |u|^3)^3`` for ``u = (x - x0)/h`` inside ``(-1, 1)``, and the fit is
-the intercept of the weighted least-squares quadratic in ``u``, solved in
-closed form by Cramer's rule with NumPy inside each task.  With fewer than three positive weights it
+the weighted least-squares quadratic's value at ``x0``, solved in closed form
+with NumPy inside each task.  With fewer than three positive weights it
 falls back to a weighted line, then a weighted mean, then null.  Targets
 outside the points' range are extrapolated by the same local fit.
 """
@@ -24,19 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Upper bound on the points of one smoother.  The points are aggregates (one
-# per week, movie age or tenure year) and are shipped to every task as a
-# broadcast variable, so their number is checked before they leave Spark.
-MAX_POINTS = 100_000
-
 # Largest number of target-point distances held in memory at once by a task.
 _CELLS_PER_CHUNK = 4_000_000
 
 
-def _det3(a, b, c, d, e, f, g, h, i):
-    return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
-
-
 def loess_values(px: np.ndarray, py: np.ndarray, x0: np.ndarray, q: int) -> np.ndarray:
     """Local quadratic fits of ``py`` on ``px`` at every ``x0``; NaN where none.
 
@@ -54,28 +45,27 @@ def loess_values(px: np.ndarray, py: np.ndarray, x0: np.ndarray, q: int) -> np.n
         d = np.abs(dx)
         h = np.partition(d, k - 1, axis=1)[:, k - 1 : k]
         pos_h = h > 0
-        u = np.where(pos_h, dx / np.where(pos_h, h, 1.0), 0.0)
-        inside = np.where(pos_h, np.abs(u) < 1, d == 0)
-        w = np.where(inside, (1 - np.abs(u) ** 3) ** 3, 0.0)
-        s = [np.sum(w * u**j, axis=1) for j in range(5)]
-        tt = [np.sum(w * u**j * py[None, :], axis=1) for j in range(3)]
+        u = np.where(pos_h, d / np.where(pos_h, h, 1.0), 0.0)
+        inside = np.where(pos_h, u < 1, d == 0)
+        w = np.where(inside, (1 - u**3) ** 3, 0.0)
         npos = np.sum(w > 0, axis=1)
-        s0, s1, s2, s3, s4 = s
-        t0, t1, t2 = tt
-        den_q = _det3(s0, s1, s2, s1, s2, s3, s2, s3, s4)
-        num_q = _det3(t0, s1, s2, t1, s2, s3, t2, s3, s4)
-        den_l = s0 * s2 - s1 * s1
-        num_l = t0 * s2 - s1 * t1
         with np.errstate(divide="ignore", invalid="ignore"):
-            fit = np.where(
-                (npos >= 3) & (den_q != 0),
-                num_q / den_q,
-                np.where(
-                    (npos >= 2) & (den_l != 0),
-                    num_l / den_l,
-                    np.where(npos >= 1, t0 / np.where(s0 != 0, s0, 1.0), np.nan),
-                ),
-            )
+            # Solved around the points' weighted mean and in units of their
+            # spread, then read off at the target, which may lie far outside.
+            s0 = np.sum(w, axis=1, keepdims=True)
+            mean_x, mean_y = np.sum(w * dx, axis=1, keepdims=True) / s0, np.sum(w * py, axis=1, keepdims=True) / s0
+            v, r = dx - mean_x, py[None, :] - mean_y
+            spread = np.sqrt(np.sum(w * v * v, axis=1, keepdims=True) / s0)
+            v, at = v / spread, (-mean_x / spread)[:, 0]
+            share = w / s0
+            m3, m4 = np.sum(share * v**3, axis=1), np.sum(share * v**4, axis=1)
+            t1, t2 = np.sum(share * v * r, axis=1), np.sum(share * v * v * r, axis=1)
+            den = m4 - m3 * m3 - 1
+            curve = (t2 - m3 * t1) / den
+            quadratic = at * (t1 - m3 * curve) + (at * at - 1) * curve
+            straight = at * t1
+            fit = np.where((npos >= 3) & (den > 1e-14), quadratic, np.where((npos >= 2) & (spread[:, 0] > 0), straight, 0.0))
+            fit = np.where(npos >= 1, mean_y[:, 0] + fit, np.nan)
         out[lo : lo + step] = fit
     return out
 
@@ -98,12 +88,10 @@ def loess_at(
     spark = points.sparkSession
     pts = points.select(F.col(x).cast("double").alias("_px"), F.col(y).cast("double").alias("_py"))
     pts = pts.filter(F.col("_px").isNotNull() & F.col("_py").isNotNull())
-    # One pass that can never bring more than the limit (plus one row, to
-    # detect it) to the driver.
-    rows = pts.limit(MAX_POINTS + 1).collect()
+    # One point per week, movie age or tenure year: valid times span 317 years,
+    # so there are at most about 16,500 of them, however many ratings.
+    rows = pts.collect()
     n = len(rows)
-    if n > MAX_POINTS:
-        raise ValueError(f"more than {MAX_POINTS} smoothing points")
     q = int(math.floor(n * span + 1e-5))
     shipped = spark.sparkContext.broadcast(
         (np.array([r[0] for r in rows], dtype=float), np.array([r[1] for r in rows], dtype=float))

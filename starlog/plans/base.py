@@ -11,7 +11,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlog.operators.features import attach_movies, first_activity, rating_features, score_features
+from starlog.operators.effects import key_totals
+from starlog.operators.features import attach_movies, first_activity, rating_features, score_features, with_item_age
 from starlog.session import cut_lineage, use_utc
 from starlog.sources.clean import clean_ratings
 from starlog.sources.lines import parse_rating_lines
@@ -59,6 +60,14 @@ class RatingData:
             df = self._get("features_saved", lambda: cut_lineage(df))
         return df
 
+    def aged(self) -> DataFrame:
+        """Enriched ratings with the movie's age at rating."""
+        return self._get("aged", lambda: with_item_age(self.enriched()))
+
+    def movie_totals(self) -> DataFrame:
+        """Per movie: the sum and number of its clean ratings, saved once."""
+        return self._get("movie_totals", lambda: cut_lineage(key_totals(self.clean())))
+
     def train(self) -> DataFrame:
         """The training rows of the model jobs: every featured rating, saved once."""
         return self.features(materialise=True)

@@ -22,22 +22,17 @@ from starlog.operators.features import first_activity_table
 from starlog.operators.joins import keep_known, rows_not_in
 from starlog.operators.smoothing import trend_curve
 from starlog.plans.base import RatingData
-from starlog.session import cut_lineage, new_run_dir
+from starlog.session import cut_lineage, new_run_dir, publish
 from starlog.sources.clean import clean_ratings as clean_rows
 from starlog.sources.clean import quarantined_ratings
 from starlog.sources.lines import parse_movie_lines, parse_rating_lines
-from starlog.sources.tables import read_movie_lines, read_rating_lines
+from starlog.sources.tables import read_movie_lines, read_rating_lines, table_path
 
 LAM = 2.2
 RATING_COLS = ["user_id", "movie_id", "rating", "ts"]
 NEW_ROW_COLS = ["line_no", "user_id", "movie_id", "rating", "ts"]
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 # ---------------------------------------------------------------- ingestion
 
 
@@ -49,16 +44,16 @@ def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     d = RatingData(spark, data_dir)
     out = new_run_dir(spark, "clean_ratings")
-    _write(quarantined_ratings(d.ratings()), f"{out}/quarantine")
-    return _write(clean_rows(d.ratings()), f"{out}/clean")
+    publish(quarantined_ratings(d.ratings()), f"{out}/quarantine")
+    return publish(clean_rows(d.ratings()), f"{out}/clean")
 
 
 def ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw rating export; write typed rows and a quarantine of rejects."""
     out = new_run_dir(spark, "ingest_rating_lines")
     good, bad = parse_rating_lines(read_rating_lines(spark, data_dir))
-    _write(bad, f"{out}/quarantine")
-    return _write(good, f"{out}/ratings")
+    publish(bad, f"{out}/quarantine")
+    return publish(good, f"{out}/ratings")
 
 
 def rating_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +65,8 @@ def ingest_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw catalogue export; write parsed rows and a quarantine."""
     out = new_run_dir(spark, "ingest_movie_lines")
     good, bad = parse_movie_lines(read_movie_lines(spark, data_dir))
-    _write(bad, f"{out}/quarantine")
-    return _write(good, f"{out}/movies")
+    publish(bad, f"{out}/quarantine")
+    return publish(good, f"{out}/movies")
 
 
 def movie_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +77,7 @@ def movie_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ratings with their movie's title and genres; writes the table."""
     d = RatingData(spark, data_dir)
-    return _write(d.enriched(), f"{new_run_dir(spark, 'enrich_ratings')}/enriched")
+    return publish(d.enriched(), f"{new_run_dir(spark, 'enrich_ratings')}/enriched")
 
 
 def rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +90,7 @@ def rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column names and types of the stored rating log, with its row count."""
-    return ex.profile_table(RatingData(spark, data_dir).ratings())
+    return ex.profile_table(spark.read.parquet(table_path(data_dir, "ratings")))
 
 
 def count_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +227,7 @@ def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_by_movie_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating and count per movie age at rating, null age as one group."""
-    f = RatingData(spark, data_dir).features()
+    f = RatingData(spark, data_dir).aged()
     return ex.mean_rating_by(f, "item_age").select("item_age", "n", "mean_rating")
 
 
@@ -250,12 +245,12 @@ def first_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_late_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most-rated (movie, age) pairs among ratings 25+ years after release."""
-    return tk.top_late_rated(RatingData(spark, data_dir).features(), 25, 20)
+    return tk.top_late_rated(RatingData(spark, data_dir).aged(), 25, 20)
 
 
 def age_tail_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the 20 largest movie ages."""
-    return tk.tail_support(RatingData(spark, data_dir).features(), "item_age", 20)
+    return tk.tail_support(RatingData(spark, data_dir).aged(), "item_age", 20)
 
 
 def genre_label_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,7 +276,7 @@ def weekly_trend_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_age_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """LOESS curve (span 0.75) of mean rating against movie age, as 80 points."""
-    f = RatingData(spark, data_dir).features()
+    f = RatingData(spark, data_dir).aged()
     pts = ex.mean_rating_by(f.filter(F.col("item_age").isNotNull()), "item_age")
     return trend_curve(cut_lineage(pts), "item_age", "mean_rating", 0.75, 80)
 
@@ -296,46 +291,39 @@ def tenure_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- effects
 
 
-def _mu(d: RatingData) -> float:
-    return fx.mean_value(d.train())
-
-
 def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean training rating and the number of training rows."""
-    return fx.global_mean(RatingData(spark, data_dir).features())
+    return fx.global_mean(RatingData(spark, data_dir).clean())
 
 
 def residual_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie: sum of rating minus the global mean, and count."""
-    d = RatingData(spark, data_dir)
-    return fx.residual_stats(d.train(), _mu(d))
+    totals = RatingData(spark, data_dir).movie_totals()
+    return fx.residual_stats(totals, fx.totals_mean(totals))
 
 
 def movie_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unshrunk movie effect."""
-    d = RatingData(spark, data_dir)
-    return fx.movie_effect(d.train(), _mu(d))
+    return shrunk_movie_effect(spark, data_dir, 0.0)
 
 
 def shrunk_movie_effect(spark: SparkSession, data_dir: str, lam: float = LAM) -> DataFrame:
     """Movie effect shrunk by ``lam``."""
-    d = RatingData(spark, data_dir)
-    return fx.shrunk_movie_effect(d.train(), _mu(d), lam)
+    totals = RatingData(spark, data_dir).movie_totals()
+    return fx.movie_effect(totals, fx.totals_mean(totals), lam)
 
 
 def user_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """User effect after the unshrunk movie effect."""
-    d = RatingData(spark, data_dir)
-    mu = _mu(d)
-    return fx.user_effect(d.train(), mu, cut_lineage(fx.movie_effect(d.train(), mu)))
+    return shrunk_user_effect(spark, data_dir, 0.0)
 
 
 def shrunk_user_effect(spark: SparkSession, data_dir: str, lam: float = LAM) -> DataFrame:
     """User effect shrunk by ``lam``, after the movie effect shrunk by the same."""
     d = RatingData(spark, data_dir)
-    mu = _mu(d)
-    b_item = cut_lineage(fx.shrunk_movie_effect(d.train(), mu, lam))
-    return fx.user_effect(d.train(), mu, b_item, lam)
+    totals = d.movie_totals()
+    mu = fx.totals_mean(totals)
+    return fx.user_effect(d.clean(), mu, fx.movie_effect(totals, mu, lam), lam)
 
 
 def _ladder(d: RatingData, last_key: str = "user_id", with_joint: bool = False) -> md.LadderFit:
@@ -345,11 +333,10 @@ def _ladder(d: RatingData, last_key: str = "user_id", with_joint: bool = False)
 def movie_age_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean residual per movie age after the shrunk movie and the user effect."""
     d = RatingData(spark, data_dir)
-    mu = _mu(d)
-    train = d.train()
-    b_item = cut_lineage(fx.shrunk_movie_effect(train, mu, LAM))
-    b_user = cut_lineage(fx.user_effect(train, mu, cut_lineage(fx.movie_effect(train, mu))))
-    return fx.movie_age_effect(train, mu, b_item, b_user)
+    totals = d.movie_totals()
+    mu = fx.totals_mean(totals)
+    b_user = cut_lineage(fx.user_effect(d.clean(), mu, fx.movie_effect(totals, mu)))
+    return fx.movie_age_effect(d.aged(), mu, fx.movie_effect(totals, mu, LAM), b_user)
 
 
 def tenure_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -394,15 +381,27 @@ def movie_effect_hist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extreme_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best and worst movies by unshrunk effect."""
-    d = RatingData(spark, data_dir)
-    return tk.extreme_effects(cut_lineage(fx.movie_effect(d.train(), _mu(d))), d.movies())
+    return extreme_movies_shrunk(spark, data_dir, 0.0)
 
 
 def extreme_movies_shrunk(spark: SparkSession, data_dir: str, lam: float = LAM) -> DataFrame:
     """The ten best and worst movies by effect shrunk with ``lam``."""
-    d = RatingData(spark, data_dir)
-    eff = cut_lineage(fx.shrunk_movie_effect(d.train(), _mu(d), lam))
-    return tk.extreme_effects(eff, d.movies())
+    return tk.extreme_effects(shrunk_movie_effect(spark, data_dir, lam), RatingData(spark, data_dir).movies())
+
+
+def effect_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LOESS curves through the age, trimmed age and tenure effects, as 80 points each.
+
+    They show the effects' shape, and where thinly supported ages bend them.
+    """
+    age = cut_lineage(movie_age_effect(spark, data_dir).where("item_age is not null"))
+    curves = [
+        ("age", trend_curve(age, "item_age", "b_age", 0.2, 80)),
+        ("age_trimmed", trend_curve(fx.trim_effect(age, "item_age", 87), "item_age", "b_age", 0.2, 80)),
+        ("tenure", trend_curve(tenure_effect(spark, data_dir), "tenure", "b_tenure", 0.5, 80)),
+    ]
+    named = [c.select(F.lit(name).alias("curve"), "pos", "x", "fit") for name, c in curves]
+    return named[0].unionByName(named[1]).unionByName(named[2])
 
 
 # ---------------------------------------------------------------- scoring
@@ -423,10 +422,11 @@ def new_ratings_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def largest_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 new ratings worst predicted by the movie-effect model."""
     d = RatingData(spark, data_dir)
-    fit = _ladder(d)
-    scored = md.predict(d.new_features(), fit, "m1")
-    scored = scored.withColumn("residual", F.col("rating") - F.col("prediction"))
-    return tk.largest_residuals(scored.drop("title"), d.movies(), 100)
+    totals = d.movie_totals()
+    mu = fx.totals_mean(totals)
+    scored = fx.attach(d.new_rows(), fx.movie_effect(totals, mu), "movie_id", "b_item")
+    scored = scored.withColumn("prediction", F.lit(mu) + F.col("b_item"))
+    return tk.largest_residuals(scored.withColumn("residual", F.col("rating") - F.col("prediction")), d.movies(), 100)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -495,27 +495,27 @@ def repaired_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_holdout(spark: SparkSession, data_dir: str, p: float = 0.1, seed: int = 1) -> DataFrame:
     """Seeded holdout of ``p`` of the enriched ratings within rating strata."""
     d = RatingData(spark, data_dir)
-    base = cut_lineage(d.enriched().select(*RATING_COLS))
+    base = cut_lineage(d.clean().select(*RATING_COLS))
     return sp.stratified_holdout(base, p, seed).select(*RATING_COLS, "stratum", "held")
 
 
 def train_test_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, test and validation labels with no cold-start rows; writes the table."""
     d = RatingData(spark, data_dir)
-    base = cut_lineage(d.enriched().select(*RATING_COLS))
+    base = cut_lineage(d.clean().select(*RATING_COLS))
     split = sp.train_test_validation(base, materialise=cut_lineage)
-    return _write(split.select(*RATING_COLS, "split"), f"{new_run_dir(spark, 'train_test_validation')}/split")
+    return publish(split.select(*RATING_COLS, "split"), f"{new_run_dir(spark, 'train_test_validation')}/split")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 87) -> DataFrame:
     """One of ``k`` folds per featured rating, balanced within rating strata."""
     d = RatingData(spark, data_dir)
-    base = cut_lineage(d.features().select(*RATING_COLS))
+    base = cut_lineage(d.clean().select(*RATING_COLS))
     return sp.stratified_folds(base, k, seed).select(*RATING_COLS, "fold")
 
 
 def _warm(d: RatingData, seed: int, rows: DataFrame | None = None) -> DataFrame:
-    base = rows if rows is not None else d.features().select(*RATING_COLS)
+    base = rows if rows is not None else d.clean().select(*RATING_COLS)
     folded = sp.stratified_folds(cut_lineage(base), 10, seed)
     return cut_lineage(sp.warm_fold_rows(folded))
 
@@ -550,6 +550,24 @@ def cv_joint_penalty_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     return tu.cv_joint_penalty(_warm(RatingData(spark, data_dir), 107), fit_on="all")
 
 
+def best_joint_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The joint penalty with the least mean fold RMSE, and its model's error on new ratings.
+
+    Writes the mean error of every penalty and both refitted effect tables.
+    """
+    d = RatingData(spark, data_dir)
+    out = new_run_dir(spark, "best_joint_penalty")
+    curve = publish(tu.cv_curve(cv_joint_penalty(spark, data_dir)), f"{out}/curve")
+    lam, mean_rmse = tu.best_penalty(curve).first()
+    totals = d.movie_totals()
+    mu = fx.totals_mean(totals)
+    b_item = publish(fx.movie_effect(totals, mu, lam), f"{out}/effects/movie")
+    b_user = publish(fx.user_effect(d.clean(), mu, b_item, lam), f"{out}/effects/user")
+    scored = fx.attach(fx.attach(d.new_rows(), b_item, "movie_id", "b_item"), b_user, "user_id", "b_user")
+    error = md.rmse(scored.withColumn("prediction", F.lit(mu) + F.col("b_item") + F.col("b_user")))
+    return error.select(F.lit(lam).alias("lam"), F.lit(mean_rmse).alias("mean_rmse"), "n", "n_unscored", "rmse", "rmse_scored")
+
+
 def validate_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, tune the movie penalty on train, fit the final model, score validation."""
     from starlog.plans.validation import validate_model

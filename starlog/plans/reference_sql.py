@@ -51,7 +51,7 @@ movie_stats AS (
   SELECT movie_id, sum(rating) - count(*) * (SELECT mu FROM mu) AS sum_resid, count(*) AS n
   FROM features GROUP BY movie_id
 ),
-movie_raw AS (SELECT movie_id, sum_resid / n AS b_item, n FROM movie_stats),
+movie_raw AS (SELECT movie_id, avg(rating) - (SELECT mu FROM mu) AS b_item, count(*) AS n FROM features GROUP BY movie_id),
 movie_shrunk AS (SELECT movie_id, sum_resid / (n + 2.2) AS b_item, n FROM movie_stats),
 user_raw AS (
   SELECT f.user_id, avg(f.rating - (SELECT mu FROM mu) - m.b_item) AS b_user, count(*) AS n

@@ -22,29 +22,24 @@ from starlog.operators import sampling as sp
 from starlog.operators import tuning as tu
 from starlog.operators.features import first_activity, with_item_age, with_tenure
 from starlog.plans.base import RatingData
-from starlog.session import cut_lineage, new_run_dir
+from starlog.session import cut_lineage, new_run_dir, publish
 
 RATING_COLS = ["user_id", "movie_id", "rating", "ts"]
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def validate_model(d: RatingData, last_key: str = "user_id", job: str = "validate_final_model") -> DataFrame:
     """One row: ``lam, n_validation, n_unscored, rmse, rmse_scored``."""
     spark = d.spark
     out = new_run_dir(spark, job)
     base = cut_lineage(d.enriched())
-    split = _write(sp.train_test_validation(base, materialise=cut_lineage), f"{out}/split")
+    split = publish(sp.train_test_validation(base, materialise=cut_lineage), f"{out}/split")
 
     train_rows = split.filter(F.col("split") == "train")
     folded = sp.stratified_folds(cut_lineage(train_rows.select(*RATING_COLS)), 10, 87)
     warm = cut_lineage(sp.warm_fold_rows(folded))
-    grid = _write(tu.cv_item_penalty(warm), f"{out}/penalty_grid")
+    grid = publish(tu.cv_item_penalty(warm), f"{out}/penalty_grid")
     curve = tu.cv_curve(grid)
-    chosen = _write(tu.best_penalty(curve), f"{out}/chosen_penalty")
+    chosen = publish(tu.best_penalty(curve), f"{out}/chosen_penalty")
     lam = float(chosen.first()["lam"])
 
     first = first_activity(split.filter(F.col("split").isin("train", "test")))
@@ -54,9 +49,11 @@ def validate_model(d: RatingData, last_key: str = "user_id", job: str = "validat
     for name in ("movie_shrunk", "user", "age", "tenure", "last"):
         getattr(fit, name).write.mode("errorifexists").parquet(f"{out}/effects/{name}")
 
+    md.smoothed_tenure(fit, feats.select("tenure")).write.mode("errorifexists").parquet(f"{out}/effects/tenure_smoothed")
+
     validation = feats.filter(F.col("split") == "validation").drop("split")
     scored = md.predict(validation, fit, "m7")
-    preds = _write(scored.select(*RATING_COLS, "prediction"), f"{out}/validation_predictions")
+    preds = publish(scored.select(*RATING_COLS, "prediction"), f"{out}/validation_predictions")
     return md.rmse(preds).select(
         F.lit(lam).alias("lam"),
         F.col("n").alias("n_validation"),

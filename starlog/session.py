@@ -69,6 +69,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Write a table that a job publishes and return it read back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Save ``df`` as Parquet in a new folder under the checkpoint folder and
     read it back.

@@ -30,13 +30,14 @@ def _parsed_rating_lines(lines: DataFrame) -> DataFrame:
     user_id, movie_id, ts = to_long(f[0]), to_long(f[1]), to_long(f[3])
     rating = F.when(is_decimal_text(f[2]), f[2].try_cast("double"))
     well_formed = (
-        user_id.isNotNull() & movie_id.isNotNull() & rating.isNotNull() & ts.isNotNull()
+        user_id.isNotNull() & movie_id.isNotNull() & rating.isNotNull() & F.coalesce(is_integer_text(f[3]), F.lit(False))
     )
     reason = (
         F.when(F.col("_body") == "", F.lit("empty"))
         .when(F.size("_f") != 4, F.lit("field_count"))
         .when(~well_formed, F.lit("bad_number"))
-        .when(~(is_valid_score(rating) & is_valid_ts(ts)), F.lit("out_of_range"))
+        # A time too large for 64 bits is a number all the same.
+        .when(~(is_valid_score(rating) & F.coalesce(is_valid_ts(ts), F.lit(False))), F.lit("out_of_range"))
     )
     return (
         lines.withColumn("_body", body)

@@ -8,13 +8,16 @@ from frames import assert_same_rows
 from starlog.operators.joins import lookup, table_bytes
 
 
-def test_split_path_is_taken_between_the_two_limits(spark):
+def test_large_lookups_join_once(spark):
     fact = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 0)], "k bigint, v bigint")
     table = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three"), (4, "four")], "k bigint, name string")
     assert table_bytes(table) == 192
-    plan = lookup(fact, table, "k", "left", broadcast_bytes=100)
-    assert "Union" in _plan(plan)
-    assert "Union" not in _plan(lookup(fact, table, "k", "left", broadcast_bytes=0))
+    chained = lookup(fact, table, "k", broadcast_bytes=100)
+    for name in ("b", "c"):
+        chained = lookup(chained, table.withColumnRenamed("name", name), "k", broadcast_bytes=100)
+    plan = _plan(chained)
+    assert "Union" not in plan
+    assert plan.count("Scan ExistingRDD[k#") == 4  # the rows once, and one table for each lookup
 
 
 def _plan(df) -> str:

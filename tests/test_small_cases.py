@@ -230,9 +230,10 @@ def test_split_laws(featured):
 
 def test_zero_penalty_equals_unshrunk_and_effects_shrink(featured):
     mu = fx.mean_value(featured)
-    raw = fx.movie_effect(featured, mu).toPandas().set_index("movie_id")["b_item"]
-    zero = fx.shrunk_movie_effect(featured, mu, 0.0).toPandas().set_index("movie_id")["b_item"]
-    five = fx.shrunk_movie_effect(featured, mu, 5.0).toPandas().set_index("movie_id")["b_item"]
+    raw = featured.toPandas().groupby("movie_id")["rating"].mean() - mu
+    totals = fx.key_totals(featured)
+    zero = fx.movie_effect(totals, mu).toPandas().set_index("movie_id")["b_item"]
+    five = fx.movie_effect(totals, mu, 5.0).toPandas().set_index("movie_id")["b_item"]
     assert np.allclose(raw.sort_index(), zero.sort_index(), rtol=0, atol=1e-12)
     assert (five.abs() <= zero.abs() + 1e-15).all()
 
