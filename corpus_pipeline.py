@@ -19,7 +19,7 @@ from starlog.llm.shards import even_shards
 from starlog.session import cut_lineage
 
 #: No source gets fewer words in the mix than this share of an even split, as far as two uses of its documents go.
-EVEN_SHARE = 0.5
+EVEN_SHARE = 1.0
 
 
 def _few(ids: DataFrame) -> DataFrame:
