@@ -12,6 +12,7 @@ Models, from the baseline to the final one (``lam`` shrinks movie effects):
 ``m5``                ``m4`` + smoothed movie-age effect
 ``m6``                ``m4`` + raw movie-age effect + smoothed tenure effect
 ``m7``                ``m6`` + last effect (per user, or per genres)
+``genre``             ``m5`` + smoothed tenure effect + genre effect
 ====================  ================================================
 
 The user effect is fitted against the unshrunk movie effect and then paired
@@ -19,11 +20,13 @@ with the shrunk one; later effects are fitted against raw, not smoothed,
 earlier ones.  Every effect table is saved once fitted, so the plan of
 each stage starts from saved tables instead of the whole chain before it.
 A missing term gives a null prediction; predictions are not clamped.
+In ``genre`` a row of unknown age takes the unsmoothed effect of that group.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +60,7 @@ class LadderFit:
     age_points: DataFrame  # trimmed age effect, the smoother's points
     age_span: float
     tenure_span: float
+    genre: DataFrame | None = None  # genres, b_genre, n
 
 
 def fit_ladder(
@@ -64,6 +68,7 @@ def fit_ladder(
     lam: float = DEFAULT_LAM,
     last_key: str = "user_id",
     with_joint: bool = True,
+    with_genres: bool = False,
     age_below: float = AGE_BELOW,
     age_span: float = AGE_SPAN,
     tenure_span: float = TENURE_SPAN,
@@ -81,7 +86,7 @@ def fit_ladder(
     movie, movie_shrunk = fx.movie_effect(totals, mu), fx.movie_effect(totals, mu, lam)
     both = totals.select("movie_id", fx.shrunk_mean(mu).alias("_b_raw"), fx.shrunk_mean(mu, lam).alias("b_item"))
     keep = ["user_id", "movie_id", "rating", "item_age", "tenure"]
-    keep += [last_key] if last_key not in keep else []
+    keep += [k for k in [last_key, *(["genres"] if with_genres else [])] if k not in keep]
     rows = lookup(train.select(*keep), both, "movie_id")
     user = cut_lineage(fx.group_effect(rows, "user_id", fx.residual(mu, "_b_raw"), "b_user"))
     user_shrunk = (
@@ -96,9 +101,9 @@ def fit_ladder(
         fx.group_effect(rows, "tenure", fx.residual(mu, "b_item", "b_user", "b_age"), "b_tenure")
     )
     rows = fx.null_safe_attach(rows, tenure, "tenure", "b_tenure")
-    last = cut_lineage(
-        fx.group_effect(rows, last_key, fx.residual(mu, "b_item", "b_user", "b_age", "b_tenure"), "b_last")
-    )
+    left = fx.residual(mu, "b_item", "b_user", "b_age", "b_tenure")
+    last = cut_lineage(fx.group_effect(rows, last_key, left, "b_last"))
+    genre = cut_lineage(fx.group_effect(rows, "genres", left, "b_genre")) if with_genres else None
     return LadderFit(
         mu=mu,
         lam=lam,
@@ -113,6 +118,7 @@ def fit_ladder(
         age_points=fx.trim_effect(age, "item_age", age_below),
         age_span=age_span,
         tenure_span=tenure_span,
+        genre=genre,
     )
 
 
@@ -139,31 +145,48 @@ def _nullable_lookup(df: DataFrame, table: DataFrame, key: str, name: str) -> Da
     return lookup(d, t, [k_null, k_val], "left").drop(k_null, k_val)
 
 
+def _one_table(tables: list[DataFrame], key: str) -> DataFrame:
+    """Several effect tables of one key as one, so that the rows to score are joined to it once."""
+    if len(tables) == 1:
+        return tables[0]
+    return cut_lineage(reduce(lambda a, b: a.join(b, key, "full"), tables))
+
+
 def attach_terms(rows: DataFrame, fit: LadderFit, models=MODELS) -> DataFrame:
-    """Attach every effect column the given models need to the rows to score."""
+    """Attach every effect column the given models need to the rows to score.
+
+    All movie effects arrive in one join, and all user effects in another.
+    """
     need = set(models)
-    out = rows
+    movie, user = [], []
     if need & {"m1", "m2"}:
-        out = lookup(out, fit.movie.select("movie_id", F.col("b_item").alias("t_item")), "movie_id")
-    if need & {"m3", "m4", "m4_joint", "m5", "m6", "m7"}:
-        out = lookup(out, fit.movie_shrunk.select("movie_id", F.col("b_item").alias("t_item_s")), "movie_id")
-    if need & {"m2", "m4", "m5", "m6", "m7"}:
-        out = lookup(out, fit.user.select("user_id", F.col("b_user").alias("t_user")), "user_id")
+        movie.append(fit.movie.select("movie_id", F.col("b_item").alias("t_item")))
+    if need & {"m3", "m4", "m4_joint", "m5", "m6", "m7", "genre"}:
+        movie.append(fit.movie_shrunk.select("movie_id", F.col("b_item").alias("t_item_s")))
+    if need & {"m2", "m4", "m5", "m6", "m7", "genre"}:
+        user.append(fit.user.select("user_id", F.col("b_user").alias("t_user")))
     if "m4_joint" in need and fit.user_shrunk is not None:
-        out = lookup(out, fit.user_shrunk.select("user_id", F.col("b_user").alias("t_user_s")), "user_id")
-    if need & {"m6", "m7"}:
+        user.append(fit.user_shrunk.select("user_id", F.col("b_user").alias("t_user_s")))
+    last = fit.last.select(fit.last_key, F.col("b_last").alias("t_last"))
+    if "m7" in need and fit.last_key == "user_id":
+        user.append(last)
+    out = rows
+    for key, tables in (("movie_id", movie), ("user_id", user)):
+        if tables:
+            out = lookup(out, _one_table(tables, key), key)
+    if "m7" in need and fit.last_key != "user_id":
+        out = _nullable_lookup(out, last, fit.last_key, "t_last")
+    if "genre" in need:
+        out = _nullable_lookup(out, fit.genre.select("genres", F.col("b_genre").alias("t_genre")), "genres", "t_genre")
+    if need & {"m6", "m7", "genre"}:
         out = _nullable_lookup(out, fit.age.withColumnRenamed("b_age", "t_age"), "item_age", "t_age")
         sm = smoothed_tenure(fit, rows.select("tenure")).withColumnRenamed("b_tenure_smooth", "t_tenure_sm")
         out = out.join(F.broadcast(sm), "tenure", "left")
-    if "m5" in need:
+    if need & {"m5", "genre"}:
         sm = smoothed_age(fit, rows.select("item_age")).withColumnRenamed("b_age_smooth", "t_age_sm")
         out = out.join(F.broadcast(sm), "item_age", "left")
-    if "m7" in need:
-        last = fit.last.select(fit.last_key, F.col("b_last").alias("t_last"))
-        if fit.last_key == "user_id":
-            out = lookup(out, last, "user_id")
-        else:
-            out = _nullable_lookup(out, last, fit.last_key, "t_last")
+    if "genre" in need:
+        out = out.withColumn("t_age_known", F.when(F.col("item_age").isNull(), F.col("t_age")).otherwise(F.col("t_age_sm")))
     return out
 
 
@@ -180,6 +203,7 @@ def prediction(fit: LadderFit, model: str) -> Column:
         "m5": ["t_item_s", "t_user", "t_age_sm"],
         "m6": ["t_item_s", "t_user", "t_age", "t_tenure_sm"],
         "m7": ["t_item_s", "t_user", "t_age", "t_tenure_sm", "t_last"],
+        "genre": ["t_item_s", "t_user", "t_age_known", "t_tenure_sm", "t_genre"],
     }[model]
     p = mu
     for t in terms:

@@ -580,3 +580,10 @@ def validate_genre_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from starlog.plans.validation import validate_model
 
     return validate_model(RatingData(spark, data_dir), last_key="genres", job="validate_genre_model")
+
+
+def validate_given_penalty(spark: SparkSession, data_dir: str, lam: float = LAM) -> DataFrame:
+    """Fit once with penalty ``lam``; test and validation error of the final model and its genre variant."""
+    from starlog.plans import validation
+
+    return validation.validate_given_penalty(RatingData(spark, data_dir), lam)

@@ -27,6 +27,23 @@ from starlog.session import cut_lineage, new_run_dir, publish
 RATING_COLS = ["user_id", "movie_id", "rating", "ts"]
 
 
+def _features(split: DataFrame) -> DataFrame:
+    """Features of every split row; tenure counts from the first rating in train or test."""
+    first = first_activity(split.filter(F.col("split").isin("train", "test")))
+    return cut_lineage(with_tenure(with_item_age(split), first))
+
+
+def _rows_of(feats: DataFrame, split: str) -> DataFrame:
+    return feats.filter(F.col("split") == split).drop("split")
+
+
+def _write_effects(fit: md.LadderFit, feats: DataFrame, out: str) -> None:
+    """Write every fitted effect table, and the smoothed tenure effect at all tenures that occur."""
+    for name in ("movie_shrunk", "user", "age", "tenure", "last"):
+        publish(getattr(fit, name), f"{out}/effects/{name}")
+    publish(md.smoothed_tenure(fit, feats.select("tenure")), f"{out}/effects/tenure_smoothed")
+
+
 def validate_model(d: RatingData, last_key: str = "user_id", job: str = "validate_final_model") -> DataFrame:
     """One row: ``lam, n_validation, n_unscored, rmse, rmse_scored``."""
     spark = d.spark
@@ -42,17 +59,11 @@ def validate_model(d: RatingData, last_key: str = "user_id", job: str = "validat
     chosen = publish(tu.best_penalty(curve), f"{out}/chosen_penalty")
     lam = float(chosen.first()["lam"])
 
-    first = first_activity(split.filter(F.col("split").isin("train", "test")))
-    feats = cut_lineage(with_tenure(with_item_age(split), first))
-    train = feats.filter(F.col("split") == "train").drop("split")
-    fit = md.fit_ladder(train, lam, last_key=last_key, with_joint=False)
-    for name in ("movie_shrunk", "user", "age", "tenure", "last"):
-        getattr(fit, name).write.mode("errorifexists").parquet(f"{out}/effects/{name}")
+    feats = _features(split)
+    fit = md.fit_ladder(_rows_of(feats, "train"), lam, last_key=last_key, with_joint=False)
+    _write_effects(fit, feats, out)
 
-    md.smoothed_tenure(fit, feats.select("tenure")).write.mode("errorifexists").parquet(f"{out}/effects/tenure_smoothed")
-
-    validation = feats.filter(F.col("split") == "validation").drop("split")
-    scored = md.predict(validation, fit, "m7")
+    scored = md.predict(_rows_of(feats, "validation"), fit, "m7")
     preds = publish(scored.select(*RATING_COLS, "prediction"), f"{out}/validation_predictions")
     return md.rmse(preds).select(
         F.lit(lam).alias("lam"),
@@ -61,3 +72,26 @@ def validate_model(d: RatingData, last_key: str = "user_id", job: str = "validat
         "rmse",
         "rmse_scored",
     )
+
+
+def validate_given_penalty(d: RatingData, lam: float = md.DEFAULT_LAM) -> DataFrame:
+    """Test and validation error of two final models fitted once with a given penalty.
+
+    ``coded`` ends in a second user effect; ``stated`` smooths the age effect
+    and ends in a genre effect.  Both score the same rows with the same fitted
+    tables.  One row per split and model:
+    ``split, model, lam, n, n_unscored, rmse, rmse_scored``.
+    """
+    out = new_run_dir(d.spark, "validate_given_penalty")
+    split = publish(sp.train_test_validation(cut_lineage(d.enriched()), materialise=cut_lineage), f"{out}/split")
+    feats = _features(split)
+    fit = md.fit_ladder(_rows_of(feats, "train"), lam, with_joint=False, with_genres=True)
+    _write_effects(fit, feats, out)
+    publish(fit.genre, f"{out}/effects/genre")
+    publish(md.smoothed_age(fit, feats.select("item_age")), f"{out}/effects/age_smoothed")
+
+    scored = md.attach_terms(feats.filter(F.col("split") != "train"), fit, ["m7", "genre"])
+    both = [F.struct(F.lit(name).alias("model"), md.prediction(fit, m).alias("prediction")) for name, m in (("coded", "m7"), ("stated", "genre"))]
+    preds = scored.select("split", *RATING_COLS, F.inline(F.array(*both)))
+    errors = md.rmse(publish(preds, f"{out}/predictions").groupBy("split", "model"))
+    return errors.select("split", "model", F.lit(float(lam)).alias("lam"), "n", "n_unscored", "rmse", "rmse_scored")

@@ -33,6 +33,8 @@ from starlog.sources.lines import parse_rating_lines
 from starlog.sources.tables import LINES_SCHEMA, RATINGS_SCHEMA
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: File bytes taken into one micro-batch; a larger file is a batch of its own.
+BATCH_BYTES = 64 << 30
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
@@ -41,22 +43,18 @@ def use_disk_state(spark: SparkSession) -> None:
     spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
-def _file_stream(spark: SparkSession, landing: str, schema, files_per_trigger: int) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(f"{landing.rstrip('/')}/*/*.parquet")
-    )
+def _file_stream(spark: SparkSession, path: str, schema, bytes_per_batch: int) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
 
 
-def rating_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Ratings read as files land in sub-folders of ``landing``, oldest first."""
-    return _file_stream(spark, landing, RATINGS_SCHEMA, files_per_trigger)
+def rating_stream(spark: SparkSession, path: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """Ratings read as Parquet files land in ``path`` (a folder or a pattern), oldest first."""
+    return _file_stream(spark, path, RATINGS_SCHEMA, bytes_per_batch)
 
 
-def line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """``(line_no, line)`` rows read as files land in sub-folders of ``landing``."""
-    return _file_stream(spark, landing, LINES_SCHEMA, files_per_trigger)
+def line_stream(spark: SparkSession, path: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """``(line_no, line)`` rows read as Parquet files land in ``path``, oldest first."""
+    return _file_stream(spark, path, LINES_SCHEMA, bytes_per_batch)
 
 
 def clean_stream(stream: DataFrame) -> DataFrame:
