@@ -17,12 +17,16 @@ from starlog.operators import model as md
 from starlog.operators import sampling as sp
 from starlog.operators import topk as tk
 from starlog.operators import tuning as tu
-from starlog.functions import rating_date
-from starlog.operators.features import first_activity_table
+from starlog.functions import rated_at, rating_date
+from starlog.operators.backtest import yearly_backtest
+from starlog.operators.features import first_activity_table, with_item_age, with_tenure
+from starlog.operators.features import first_activity as user_starts
 from starlog.operators.joins import keep_known, rows_not_in
+from starlog.operators.recommend import best_unrated
 from starlog.operators.smoothing import trend_curve
 from starlog.plans.base import RatingData
-from starlog.session import cut_lineage, new_run_dir, publish
+from starlog.plans.retraining import retrain
+from starlog.session import cut_lineage, frees_tables, new_run_dir, publish
 from starlog.sources.clean import clean_ratings as clean_rows
 from starlog.sources.clean import quarantined_ratings
 from starlog.sources.lines import parse_movie_lines, parse_rating_lines
@@ -36,6 +40,7 @@ NEW_ROW_COLS = ["line_no", "user_id", "movie_id", "rating", "ts"]
 # ---------------------------------------------------------------- ingestion
 
 
+@frees_tables
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the rating log; write clean rows and a quarantine of bad ones.
 
@@ -48,6 +53,7 @@ def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(clean_rows(d.ratings()), f"{out}/clean")
 
 
+@frees_tables
 def ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw rating export; write typed rows and a quarantine of rejects."""
     out = new_run_dir(spark, "ingest_rating_lines")
@@ -56,11 +62,13 @@ def ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(good, f"{out}/ratings")
 
 
+@frees_tables
 def rating_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the raw rating export that do not parse, with the first reason."""
     return parse_rating_lines(read_rating_lines(spark, data_dir))[1]
 
 
+@frees_tables
 def ingest_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw catalogue export; write parsed rows and a quarantine."""
     out = new_run_dir(spark, "ingest_movie_lines")
@@ -69,17 +77,20 @@ def ingest_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(good, f"{out}/movies")
 
 
+@frees_tables
 def movie_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue export lines that do not parse: empty lines and bad ids."""
     return parse_movie_lines(read_movie_lines(spark, data_dir))[1]
 
 
+@frees_tables
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ratings with their movie's title and genres; writes the table."""
     d = RatingData(spark, data_dir)
     return publish(d.enriched(), f"{new_run_dir(spark, 'enrich_ratings')}/enriched")
 
 
+@frees_tables
 def rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched ratings with rating time, release year, movie age and tenure."""
     return RatingData(spark, data_dir).features()
@@ -88,11 +99,13 @@ def rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- profiling
 
 
+@frees_tables
 def profile_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column names and types of the stored rating log, with its row count."""
     return ex.profile_table(spark.read.parquet(table_path(data_dir, "ratings")))
 
 
+@frees_tables
 def count_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing cells of the stored log joined to the catalogue."""
     d = RatingData(spark, data_dir)
@@ -102,12 +115,14 @@ def count_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.count_missing(joined.select("user_id", "movie_id", "rating", "ts", "title", "genres"))
 
 
+@frees_tables
 def preview_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first six enriched ratings by user, movie, time and score."""
     d = RatingData(spark, data_dir)
     return tk.preview_rows(d.enriched(), ["user_id", "movie_id", "ts", "rating"], 6)
 
 
+@frees_tables
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users, movies and genre combinations of the enriched ratings."""
     d = RatingData(spark, data_dir)
@@ -116,6 +131,7 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@frees_tables
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch estimates of the distinct users, movies and genre combinations."""
     d = RatingData(spark, data_dir)
@@ -124,6 +140,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@frees_tables
 def movie_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rated movie once, with its title."""
     d = RatingData(spark, data_dir)
@@ -133,21 +150,25 @@ def movie_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(rated, d.movies().select("movie_id", "title"), "movie_id")
 
 
+@frees_tables
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ratings per user."""
     return ex.activity_counts(RatingData(spark, data_dir).clean(), "user_id")
 
 
+@frees_tables
 def movie_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ratings per movie, catalogued or not."""
     return ex.activity_counts(RatingData(spark, data_dir).clean(), "movie_id")
 
 
+@frees_tables
 def genre_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched ratings per exact genres string, null as one group."""
     return ex.activity_counts(RatingData(spark, data_dir).enriched(), "genres")
 
 
+@frees_tables
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of ratings per user and per movie."""
     clean = RatingData(spark, data_dir).clean()
@@ -158,12 +179,14 @@ def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+@frees_tables
 def user_activity_hist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of ratings per user: width 25 on [0, 1250]."""
     counts = ex.activity_counts(RatingData(spark, data_dir).clean(), "user_id")
     return ex.histogram_by_width(counts, "n", 25, (0, 1250))
 
 
+@frees_tables
 def movie_activity_hist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of ratings per movie: width 50 on [0, 5000]."""
     counts = ex.activity_counts(RatingData(spark, data_dir).clean(), "movie_id")
@@ -177,28 +200,33 @@ def _mean_hist(spark, data_dir, key):
     return ex.histogram_by_bins(ex.gate_by_group_count(means, 100), "mean_rating", 30)
 
 
+@frees_tables
 def movie_mean_hist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of mean rating per movie in 30 bins, if there are 100+ movies."""
     return _mean_hist(spark, data_dir, "movie_id")
 
 
+@frees_tables
 def user_mean_hist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of mean rating per user in 30 bins, if there are 100+ users."""
     return _mean_hist(spark, data_dir, "user_id")
 
 
+@frees_tables
 def genre_size_hist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of ratings per genre combination: 100 bins over [-1000, 50000]."""
     counts = ex.activity_counts(RatingData(spark, data_dir).enriched(), "genres")
     return ex.histogram_by_bins(counts, "n", 100, (-1000, 50000))
 
 
+@frees_tables
 def genre_size_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median, smallest and largest number of ratings per genre combination."""
     counts = ex.activity_counts(RatingData(spark, data_dir).enriched(), "genres")
     return ex.group_size_summary(counts)
 
 
+@frees_tables
 def genre_error_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating ± 2 standard errors for genre combinations with 1000+ ratings."""
     bands = ex.mean_with_error_band(RatingData(spark, data_dir).enriched(), "genres")
@@ -208,29 +236,34 @@ def genre_error_band(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@frees_tables
 def frequent_user_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating of users with more than 100 clean ratings."""
     means = ex.mean_rating_by(RatingData(spark, data_dir).clean(), "user_id")
     return ex.filter_by_support(means, 100, strict=True).select("user_id", "n", "mean_rating")
 
 
+@frees_tables
 def frequent_movie_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating of movies with more than 100 clean ratings."""
     means = ex.mean_rating_by(RatingData(spark, data_dir).clean(), "movie_id")
     return ex.filter_by_support(means, 100, strict=True).select("movie_id", "n", "mean_rating")
 
 
+@frees_tables
 def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating per nearest Sunday 00:00 UTC."""
     return ex.weekly_trend(RatingData(spark, data_dir).clean())
 
 
+@frees_tables
 def rating_by_movie_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating and count per movie age at rating, null age as one group."""
     f = RatingData(spark, data_dir).aged()
     return ex.mean_rating_by(f, "item_age").select("item_age", "n", "mean_rating")
 
 
+@frees_tables
 def rating_by_tenure(spark: SparkSession, data_dir: str, limits=(0, 10)) -> DataFrame:
     """Mean rating per user tenure, for tenures within ``limits``."""
     f = RatingData(spark, data_dir).features()
@@ -238,21 +271,25 @@ def rating_by_tenure(spark: SparkSession, data_dir: str, limits=(0, 10)) -> Data
     return ex.mean_rating_by(kept, "tenure").select("tenure", "n", "mean_rating")
 
 
+@frees_tables
 def first_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's first rating time and its year."""
     return first_activity_table(RatingData(spark, data_dir).enriched())
 
 
+@frees_tables
 def top_late_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most-rated (movie, age) pairs among ratings 25+ years after release."""
     return tk.top_late_rated(RatingData(spark, data_dir).aged(), 25, 20)
 
 
+@frees_tables
 def age_tail_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the 20 largest movie ages."""
     return tk.tail_support(RatingData(spark, data_dir).aged(), "item_age", 20)
 
 
+@frees_tables
 def genre_label_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings, movies and mean rating per single genre label.
 
@@ -267,6 +304,7 @@ def genre_label_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- curves
 
 
+@frees_tables
 def weekly_trend_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """LOESS curve (span 0.75) through weekly means, as 80 points."""
     w = ex.weekly_trend(RatingData(spark, data_dir).clean())
@@ -274,6 +312,7 @@ def weekly_trend_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_curve(pts, "x", "y", 0.75, 80)
 
 
+@frees_tables
 def movie_age_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """LOESS curve (span 0.75) of mean rating against movie age, as 80 points."""
     f = RatingData(spark, data_dir).aged()
@@ -281,6 +320,7 @@ def movie_age_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_curve(cut_lineage(pts), "item_age", "mean_rating", 0.75, 80)
 
 
+@frees_tables
 def tenure_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """LOESS curve (span 0.75) of mean rating against tenure 0 to 10, as 80 points."""
     f = RatingData(spark, data_dir).features()
@@ -291,33 +331,39 @@ def tenure_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- effects
 
 
+@frees_tables
 def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean training rating and the number of training rows."""
     return fx.global_mean(RatingData(spark, data_dir).clean())
 
 
+@frees_tables
 def residual_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie: sum of rating minus the global mean, and count."""
     totals = RatingData(spark, data_dir).movie_totals()
     return fx.residual_stats(totals, fx.totals_mean(totals))
 
 
+@frees_tables
 def movie_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unshrunk movie effect."""
     return shrunk_movie_effect(spark, data_dir, 0.0)
 
 
+@frees_tables
 def shrunk_movie_effect(spark: SparkSession, data_dir: str, lam: float = LAM) -> DataFrame:
     """Movie effect shrunk by ``lam``."""
     totals = RatingData(spark, data_dir).movie_totals()
     return fx.movie_effect(totals, fx.totals_mean(totals), lam)
 
 
+@frees_tables
 def user_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """User effect after the unshrunk movie effect."""
     return shrunk_user_effect(spark, data_dir, 0.0)
 
 
+@frees_tables
 def shrunk_user_effect(spark: SparkSession, data_dir: str, lam: float = LAM) -> DataFrame:
     """User effect shrunk by ``lam``, after the movie effect shrunk by the same."""
     d = RatingData(spark, data_dir)
@@ -330,6 +376,7 @@ def _ladder(d: RatingData, last_key: str = "user_id", with_joint: bool = False)
     return md.fit_ladder(d.train(), LAM, last_key=last_key, with_joint=with_joint)
 
 
+@frees_tables
 def movie_age_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean residual per movie age after the shrunk movie and the user effect."""
     d = RatingData(spark, data_dir)
@@ -339,27 +386,32 @@ def movie_age_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.movie_age_effect(d.aged(), mu, fx.movie_effect(totals, mu, LAM), b_user)
 
 
+@frees_tables
 def tenure_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean residual per tenure after movie, user and raw age effects."""
     return _ladder(RatingData(spark, data_dir)).tenure
 
 
+@frees_tables
 def second_user_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final stage: mean residual per user after every earlier effect."""
     return _ladder(RatingData(spark, data_dir)).last
 
 
+@frees_tables
 def genre_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final stage keyed by genre combination instead of user."""
     fit = _ladder(RatingData(spark, data_dir), last_key="genres")
     return fit.last.select("genres", F.col("b_last").alias("b_genre"), "n")
 
 
+@frees_tables
 def trimmed_age_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie age effect without null ages and ages of 87 or more."""
     return fx.trim_effect(movie_age_effect(spark, data_dir), "item_age", 87)
 
 
+@frees_tables
 def smoothed_age_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """LOESS (span 0.2) of the trimmed age effect at every age in the ratings."""
     d = RatingData(spark, data_dir)
@@ -367,6 +419,7 @@ def smoothed_age_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.smoothed_age(fit, d.train().select("item_age"))
 
 
+@frees_tables
 def smoothed_tenure_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """LOESS (span 0.5) of the tenure effect at every tenure in the ratings."""
     d = RatingData(spark, data_dir)
@@ -374,21 +427,25 @@ def smoothed_tenure_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.smoothed_tenure(fit, d.train().select("tenure"))
 
 
+@frees_tables
 def movie_effect_hist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of the unshrunk movie effects in 10 bins."""
     return ex.histogram_by_bins(cut_lineage(movie_effect(spark, data_dir)), "b_item", 10)
 
 
+@frees_tables
 def extreme_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best and worst movies by unshrunk effect."""
     return extreme_movies_shrunk(spark, data_dir, 0.0)
 
 
+@frees_tables
 def extreme_movies_shrunk(spark: SparkSession, data_dir: str, lam: float = LAM) -> DataFrame:
     """The ten best and worst movies by effect shrunk with ``lam``."""
     return tk.extreme_effects(shrunk_movie_effect(spark, data_dir, lam), RatingData(spark, data_dir).movies())
 
 
+@frees_tables
 def effect_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """LOESS curves through the age, trimmed age and tenure effects, as 80 points each.
 
@@ -407,6 +464,7 @@ def effect_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 
+@frees_tables
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final-model predictions for the valid lines of the new rating export."""
     d = RatingData(spark, data_dir)
@@ -414,11 +472,13 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("line_no", "user_id", "movie_id", "rating", "prediction")
 
 
+@frees_tables
 def new_ratings_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of the final model on the new rating export, with unscored rows counted."""
     return md.rmse(predict_ratings(spark, data_dir))
 
 
+@frees_tables
 def largest_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 new ratings worst predicted by the movie-effect model."""
     d = RatingData(spark, data_dir)
@@ -429,6 +489,7 @@ def largest_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return tk.largest_residuals(scored.withColumn("residual", F.col("rating") - F.col("prediction")), d.movies(), 100)
 
 
+@frees_tables
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of every model of the ladder on the new rating export."""
     d = RatingData(spark, data_dir)
@@ -441,6 +502,7 @@ def _final_on_train(d: RatingData) -> DataFrame:
     return md.predict(d.train(), _ladder(d), "m7")
 
 
+@frees_tables
 def rating_drift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC calendar year of rating: the final model's mean residual and RMSE.
 
@@ -452,6 +514,7 @@ def rating_drift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.error_by(by_year, "year").select("year", "n", "n_unscored", "mean_residual", "rmse")
 
 
+@frees_tables
 def user_genre_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and single genre label: the mean residual after the final model.
 
@@ -466,12 +529,14 @@ def user_genre_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- cold start
 
 
+@frees_tables
 def keep_known_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """New rows whose user and movie both occur in the clean rating log."""
     d = RatingData(spark, data_dir)
     return keep_known(d.new_rows(), d.clean()).select(*NEW_ROW_COLS)
 
 
+@frees_tables
 def cold_start_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """New rows that no kept row equals: an unseen user or movie."""
     d = RatingData(spark, data_dir)
@@ -479,6 +544,7 @@ def cold_start_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_not_in(d.new_rows(), kept, RATING_COLS).select(*NEW_ROW_COLS)
 
 
+@frees_tables
 def repaired_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean log rows plus the returned cold-start rows, duplicates kept."""
     d = RatingData(spark, data_dir)
@@ -492,6 +558,7 @@ def repaired_train(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- splits and tuning
 
 
+@frees_tables
 def stratified_holdout(spark: SparkSession, data_dir: str, p: float = 0.1, seed: int = 1) -> DataFrame:
     """Seeded holdout of ``p`` of the enriched ratings within rating strata."""
     d = RatingData(spark, data_dir)
@@ -499,6 +566,7 @@ def stratified_holdout(spark: SparkSession, data_dir: str, p: float = 0.1, seed:
     return sp.stratified_holdout(base, p, seed).select(*RATING_COLS, "stratum", "held")
 
 
+@frees_tables
 def train_test_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, test and validation labels with no cold-start rows; writes the table."""
     d = RatingData(spark, data_dir)
@@ -507,6 +575,7 @@ def train_test_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(split.select(*RATING_COLS, "split"), f"{new_run_dir(spark, 'train_test_validation')}/split")
 
 
+@frees_tables
 def stratified_folds(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 87) -> DataFrame:
     """One of ``k`` folds per featured rating, balanced within rating strata."""
     d = RatingData(spark, data_dir)
@@ -520,36 +589,43 @@ def _warm(d: RatingData, seed: int, rows: DataFrame | None = None) -> DataFrame:
     return cut_lineage(sp.warm_fold_rows(folded))
 
 
+@frees_tables
 def warm_fold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold rows marked warm when their user and movie occur in another fold."""
     return _warm(RatingData(spark, data_dir), 87).select(*RATING_COLS, "fold", "is_warm")
 
 
+@frees_tables
 def cv_item_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold RMSE of the shrunk movie-effect model for 51 penalties."""
     return tu.cv_item_penalty(_warm(RatingData(spark, data_dir), 87))
 
 
+@frees_tables
 def cv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fold RMSE per penalty."""
     return tu.cv_curve(cv_item_penalty(spark, data_dir))
 
 
+@frees_tables
 def best_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The penalty with the least mean fold RMSE."""
     return tu.best_penalty(cv_curve(spark, data_dir))
 
 
+@frees_tables
 def cv_joint_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold RMSE with shrunk movie and user effects, fitted without leakage."""
     return tu.cv_joint_penalty(_warm(RatingData(spark, data_dir), 107), fit_on="fold")
 
 
+@frees_tables
 def cv_joint_penalty_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joint search with effects fitted on all rows, held-out ones included."""
     return tu.cv_joint_penalty(_warm(RatingData(spark, data_dir), 107), fit_on="all")
 
 
+@frees_tables
 def best_joint_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joint penalty with the least mean fold RMSE, and its model's error on new ratings.
 
@@ -568,6 +644,7 @@ def best_joint_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     return error.select(F.lit(lam).alias("lam"), F.lit(mean_rmse).alias("mean_rmse"), "n", "n_unscored", "rmse", "rmse_scored")
 
 
+@frees_tables
 def validate_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, tune the movie penalty on train, fit the final model, score validation."""
     from starlog.plans.validation import validate_model
@@ -575,6 +652,7 @@ def validate_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_model(RatingData(spark, data_dir), last_key="user_id", job="validate_final_model")
 
 
+@frees_tables
 def validate_genre_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`validate_final_model`, with the last stage keyed by genres."""
     from starlog.plans.validation import validate_model
@@ -582,8 +660,43 @@ def validate_genre_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_model(RatingData(spark, data_dir), last_key="genres", job="validate_genre_model")
 
 
+@frees_tables
 def validate_given_penalty(spark: SparkSession, data_dir: str, lam: float = LAM) -> DataFrame:
     """Fit once with penalty ``lam``; test and validation error of the final model and its genre variant."""
     from starlog.plans import validation
 
     return validation.validate_given_penalty(RatingData(spark, data_dir), lam)
+
+
+# ---------------------------------------------------------------- using the model
+
+
+@frees_tables
+def recommend_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Write the ``k`` unrated movies that the final model scores highest for each user.
+
+    Scores are those of a rating made at the time of the latest one in the log.
+    """
+    d = RatingData(spark, data_dir)
+    train, fit = d.train(), _ladder(d)
+    now = F.lit(train.agg(F.max("ts")).first()[0]).cast("long")
+    users = with_tenure(fit.user.join(fit.last.select("user_id", "b_last"), "user_id").withColumn("ts", now), user_starts(train))
+    users = users.join(F.broadcast(md.smoothed_tenure(fit, users.select("tenure"))), "tenure")
+    users = users.select("user_id", (F.lit(fit.mu) + F.col("b_user") + F.col("b_tenure_smooth") + F.col("b_last")).alias("user_score"))
+    movies = with_item_age(d.movies().join(fit.movie_shrunk, "movie_id").withColumn("ts", now))
+    movies = fx.null_safe_attach(movies, fit.age, "item_age", "b_age")
+    movies = movies.select("movie_id", "title", (F.col("b_item") + F.col("b_age")).alias("movie_score"))
+    return publish(best_unrated(cut_lineage(users), movies, train, k), f"{new_run_dir(spark, 'recommend_movies')}/recommendations")
+
+
+@frees_tables
+def retrain_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the new exports into the log and the catalogue, and refit the final model."""
+    return retrain(RatingData(spark, data_dir), LAM)
+
+
+@frees_tables
+def retraining_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error in every later year of the model fitted on the ratings before each year."""
+    rows = RatingData(spark, data_dir).clean().select("user_id", "movie_id", "rating", F.year(rated_at("ts")).alias("year"))
+    return yearly_backtest(cut_lineage(rows), LAM)

@@ -11,10 +11,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "spark.starlog.output.dir"
+#: Folders that the running job has saved tables in; None outside a job.
+_saved: ContextVar[list[str] | None] = ContextVar("saved", default=None)
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -89,4 +94,46 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/starlog-saved/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if _saved.get() is not None:
+        _saved.get().append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def free_tables(spark: SparkSession, folders: list[str], result: DataFrame | None = None) -> list[str]:
+    """Delete saved tables that ``result`` does not read; return the folders left."""
+    if not folders:
+        return []
+    read = {file.rsplit("/", 2)[-2] for file in result.inputFiles()} if result is not None else set()
+    left = []
+    for folder in folders:
+        if folder.rsplit("/", 1)[-1] in read:
+            left.append(folder)
+            continue
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return left
+
+
+def frees_tables(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a job delete the tables it saved on its way, once it returns.
+
+    Those that its result still reads stay.  They are deleted by the job that
+    called this one, if any, when it no longer needs them; else they are the
+    caller's, who may delete ``starlog-saved`` under the checkpoint folder once
+    no result is in use.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        outer, mine = _saved.get(), []
+        token, result = _saved.set(mine), None
+        try:
+            result = job(spark, *args, **kwargs)
+        finally:
+            _saved.reset(token)
+            left = free_tables(spark, mine, result)
+        if outer is not None:
+            outer.extend(left)
+        return result
+
+    return run
