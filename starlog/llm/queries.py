@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import cut_lineage, frees_tables
 from . import personal_data, secrets
 from .decontamination import find_leaks
 from .mixing import capped_targets, mix_sources
@@ -33,6 +33,7 @@ def held_out(doc_id: str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
+@frees_tables
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix all documents to one and a half times their words, sources weighing 3, 1, 2 by turns."""
     docs = cut_lineage(_table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size")))
@@ -46,12 +47,14 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
 
 
+@frees_tables
 def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents drawn as good text, with their log-ratio."""
     good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
     return resample(_table(spark, data_dir, "documents").select("doc_id", "text"), good).select("doc_id", "log_ratio", "draw_key")
 
 
+@frees_tables
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts and a digest of what the rules find, and all spans."""
     found = _table(spark, data_dir, "documents").select("doc_id", personal_data.find_personal_data(F.col("text")).alias("found"))
@@ -63,6 +66,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, personal_data.KINDS), digest.alias("base_sha256"), F.array_join(F.transform("found", show), ",").alias("spans"))
 
 
+@frees_tables
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of three quarters of them."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", held_out("doc_id"))
@@ -72,22 +76,26 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "score", "predicted")
 
 
+@frees_tables
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return nearest(vectors, vectors.where("vec_id % 20 = 0"))
 
 
+@frees_tables
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of all documents, by runs of three words at 85 %."""
     return near_duplicates(_table(spark, data_dir, "documents").select("doc_id", "text"), words_per_shingle=3, percent=85)
 
 
+@frees_tables
 def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark passage, and the items they hold."""
     return find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
+@frees_tables
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 40 shards of near-equal bytes, equal texts together."""
     text = F.coalesce("text", F.lit(""))
@@ -96,6 +104,7 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 
 
+@frees_tables
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts and a digest of what the rules find, and all spans."""
     found = secrets.find_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
