@@ -16,7 +16,7 @@ from starlog.llm.near_duplicates import BROADCAST_IDS, near_duplicates
 from starlog.llm.quality import resample
 from starlog.llm.queries import SHARDS, word_count
 from starlog.llm.shards import even_shards
-from starlog.session import cut_lineage
+from starlog.session import cut_lineage, frees_tables
 
 #: No source gets fewer words in the mix than this share of an even split, as far as two uses of its documents go.
 EVEN_SHARE = 1.0
@@ -31,12 +31,14 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(_few(ids), "doc_id", "left_anti").select(docs.columns)
 
 
+@frees_tables
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality models reject."""
     good = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1").select("doc_id")
     return resample(docs, good).select(docs.columns)
 
 
+@frees_tables
 def drop_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every near-duplicate group: the one with the smallest id."""
     ids = near_duplicates(docs.select("doc_id", "text")).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
@@ -46,12 +48,14 @@ def drop_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return once.unionByName(repeated).select(docs.columns)
 
 
+@frees_tables
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
     leaks = find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return _without(docs, cut_lineage(leaks.select("doc_id").distinct()))
 
 
+@frees_tables
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents of small sources; every document stays at least once."""
     sized = cut_lineage(docs.select("doc_id", "source", word_count("text").alias("size")).withColumn("sources", F.array("source")))
@@ -63,6 +67,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return docs.join(twice, "doc_id", "left").withColumn("_copy", F.explode(again)).select(docs.columns)
 
 
+@frees_tables
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add each document's shard of near-equal bytes, and its place there."""
     return even_shards(docs.withColumn("size", F.octet_length(F.coalesce("text", F.lit(""))).cast("long")), SHARDS).drop("size")
@@ -77,6 +82,7 @@ STAGES = [
 ]
 
 
+@frees_tables
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
