@@ -78,7 +78,7 @@ def _features(text: str, start: int, end: int) -> list[int]:
         before.isalnum() or before in ("_", "/", "=", "#", ".", "-") and before != "", after.isalnum() or after in ("_", "/", "="),
         bool({"tel", "phone", "call", "fax", "mobile"} & {*cue}), bool({"card", "visa", "credit", "payment"} & {*cue}),
         bool({"ip", "host", "address", "server"} & {*cue}), bool({"version", "v", "id", "order", "no", "date", "page", "isbn"} & {*cue}),
-    ]
+    ]
     sizes = [digits < 7, digits in (7, 8, 9), digits == 10, digits in (11, 12), digits in (13, 14, 15), digits == 16, digits in (17, 18, 19), digits > 19]
     return [k for k, x in enumerate([*shape, *sizes]) if x]
 

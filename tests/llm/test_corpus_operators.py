@@ -206,7 +206,7 @@ def test_chat_log_is_folded_and_read_back(spark):
         (1, 1, "start", 1, "user", "helo"), (1, 2, "edit", 1, None, "hello"),
         (1, 3, "start", 2, "assistant", None), (1, 4, "delta", 2, None, "wrong"), (1, 5, "regenerate", 2, None, None), (1, 7, "delta", 2, None, "there"), (1, 6, "delta", 2, None, "hi "),
         (2, 1, "start", 1, "user", forged), (2, 2, "start", 2, "assistant", forged), (2, 3, "start", 3, None, None), (None, 1, "delta", 1, "assistant", "é"),
-    ]
+    ]
     log = spark.createDataFrame(events, "conv_id bigint, seq bigint, kind string, message bigint, role string, text string")
     done = format_conversations(fold_events(log))
     back = {r.conv_id: r for r in done.select("conv_id", "formatted", read_turns("formatted").alias("turns"), read_loss("formatted", "loss").alias("learned")).collect()}
