@@ -3,7 +3,8 @@
 A seed is a fixed mask over a run of words.  Words at its open positions may
 differ, so a passage is still hit after some words were replaced.  Hits give
 the alignment of a document with a benchmark item; the aligned words are then
-compared one by one.  Everything runs as DataFrame expressions.
+compared one by one.  Items shorter than a seed are found by the hash of all
+their words.  Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ LEAST_WORDS = 12
 
 def _words(text: str):
     """The text's runs of letters, lower-cased."""
-    return F.split(F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))), r"[\x00-\x60\x7B-\x7F]+")
+    # A text that begins or ends with another sign is split into an empty string there.
+    return F.array_remove(F.split(F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))), r"[\x00-\x60\x7B-\x7F]+"), "")
 
 
 def _pairs(words: str):
@@ -42,18 +44,24 @@ def _seeds(pairs: str):
     return F.when(last >= 0, F.flatten(F.array(*[F.transform(F.sequence(F.lit(0), last), at(mask, k)) for k, mask in enumerate(SEEDS)])))
 
 
+def _runs(words: str, lengths: list[int]):
+    """Hashes of all runs of so many words, each once."""
+    run = lambda n: F.transform(F.sequence(F.lit(1), F.size(words) - n + 1), lambda p: F.xxhash64(F.slice(F.col(words), p, F.lit(n))))
+    return F.array_distinct(F.flatten(F.array(*[F.when(F.size(words) >= n, run(n)).otherwise(F.array().cast("array<bigint>")) for n in lengths])))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Return one row per document and benchmark item found in it: the ids, and
     ``words`` (the score of the longest agreeing stretch).
 
     Words are runs of letters, lower-cased.  A stretch scores one for every
     agreeing word and minus two for every differing one.  An item is found if
-    its best stretch scores ``LEAST_WORDS``, or all its words if it has fewer;
-    an item shorter than a seed can't be found.  Null and empty texts hold
-    nothing; repeated rows and documents of one id give one row.
+    its best stretch scores ``LEAST_WORDS``, or all its words if it has fewer:
+    an item of one word is found wherever that word stands.  Null and empty
+    texts hold nothing; repeated rows and documents of one id give one row.
     """
-    items = benchmark.select(F.col(item_col).alias("item"), _words(item_text_col).alias("item_words")).distinct().withColumn("pairs", _pairs("item_words"))
-    items = cut_lineage(items.where(F.size("item_words") >= len(SEEDS[0])))
+    every = cut_lineage(benchmark.select(F.col(item_col).alias("item"), _words(item_text_col).alias("item_words")).distinct())
+    items = every.where(F.size("item_words") >= len(SEEDS[0])).withColumn("pairs", _pairs("item_words"))
     wanted = cut_lineage(items.select("item", F.explode(_seeds("pairs")).alias("s")).select("item", "s.hash", F.col("s.at").alias("item_at")).distinct())
     texts = docs.select(F.col(id_col).alias("doc"), _words(text_col).alias("words"))
     found = texts.select("doc", _pairs("words").alias("pairs")).select("doc", F.explode(_seeds("pairs")).alias("s")).select("doc", "s.hash", "s.at")
@@ -63,7 +71,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     lines = shifts.groupBy("doc").agg(F.collect_set(F.struct("item", "shift")).alias("lines"))
     if shifts.count() <= BROADCAST_HASHES:
         lines = F.broadcast(lines)
-    return _verified(texts, lines, items).withColumnsRenamed({"doc": id_col, "item": item_col})
+    leaks = _verified(texts, lines, items)
+    short = every.where(F.size("item_words").between(1, len(SEEDS[0]) - 1)).select("item", F.size("item_words").alias("words"), F.xxhash64("item_words").alias("hash"))
+    lengths = sorted(r["words"] for r in short.select("words").distinct().collect())  # fewer than a seed has words
+    if lengths:
+        whole = short if short.count() > BROADCAST_HASHES else F.broadcast(short)
+        runs = texts.select("doc", F.explode(_runs("words", lengths)).alias("hash"))
+        leaks = leaks.unionByName(runs.join(whole, "hash").select("doc", "item", "words"))
+    return leaks.groupBy("doc", "item").agg(F.max("words").alias("words")).withColumnsRenamed({"doc": id_col, "item": item_col})
 
 
 def _verified(texts: DataFrame, lines: DataFrame, items: DataFrame) -> DataFrame:
@@ -75,4 +90,4 @@ def _verified(texts: DataFrame, lines: DataFrame, items: DataFrame) -> DataFrame
     agree = F.zip_with("item_words", "own", lambda a, b: F.when(a == b, 1).otherwise(-2))
     score = F.aggregate(agree, F.struct(F.lit(0).alias("now"), F.lit(0).alias("best")), lambda s, x: step(F.greatest(s["now"] + x, F.lit(0)), s["best"]), lambda s: s["best"])
     scored = aligned.select("doc", "item", score.alias("words"), F.least(F.size("item_words"), F.lit(LEAST_WORDS)).alias("least"))
-    return scored.where("words >= least").groupBy("doc", "item").agg(F.max("words").alias("words"))
+    return scored.where("words >= least").select("doc", "item", "words")

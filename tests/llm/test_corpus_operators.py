@@ -163,6 +163,16 @@ def test_leaks_survive_replaced_words(spark):
     assert find_leaks(table(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_whole(spark):
+    draw = random.Random(9)
+    items = [(1, "What is the capital of France?"), (2, "Name the largest planet."), (3, "Which river flows past the old town of Bern?"), (4, "Which river flows through the old town of Vienna today?"), (5, "\"Eureka!\""), (6, "?!"), (7, "")]
+    texts = [(k, " ".join([*words(draw, 30), text, *words(draw, 30)])) for k, text in items]
+    texts += [(10, "what is the capital of spain, france"), (11, "Name the largest planet"), (12, "eureka"), *ODD]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id, r.words) for r in find_leaks(table(spark, texts), benchmark).collect()}
+    assert found == {(1, 1, 6), (2, 2, 4), (3, 3, 9), (4, 4, 10), (5, 5, 1), (11, 2, 4), (12, 5, 1)}
+
+
 def test_minimax_cuts_equal_brute_force(spark):
     draw = random.Random(7)
     for _ in range(200):
