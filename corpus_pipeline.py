@@ -22,13 +22,18 @@ from starlog.session import cut_lineage, frees_tables
 EVEN_SHARE = 1.0
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, by which the stages decide: ids may be null or repeated.  It sorts by id, null ids last."""
+    return docs.withColumn("_row", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text")))
+
+
 def _few(ids: DataFrame) -> DataFrame:
-    """Have a saved table of ids broadcast if it is small, so that no text is moved."""
+    """Have a saved table of keys broadcast if it is small, so that no text is moved."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(_few(ids), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(_few(ids), "_row", "left_anti").select(docs.columns)
 
 
 @frees_tables
@@ -41,30 +46,33 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 @frees_tables
 def drop_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every near-duplicate group: the one with the smallest id."""
-    ids = near_duplicates(docs.select("doc_id", "text")).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    docs = _keyed(docs)
+    ids = near_duplicates(docs.select("_row", "text"), "_row").groupBy("_row").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     ids = cut_lineage(ids.where("not kept or rows > 1"))
     once = _without(docs, ids)
-    repeated = docs.join(_few(ids.where("kept")), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return once.unionByName(repeated).select(docs.columns)
+    repeated = docs.join(_few(ids.where("kept")), "_row", "left_semi").dropDuplicates(["_row"])
+    return once.unionByName(repeated.select(docs.columns)).drop("_row")
 
 
 @frees_tables
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return _without(docs, cut_lineage(leaks.select("doc_id").distinct()))
+    docs = _keyed(docs)
+    leaks = find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), "_row")
+    return _without(docs, cut_lineage(leaks.select("_row").distinct())).drop("_row")
 
 
 @frees_tables
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents of small sources; every document stays at least once."""
-    sized = cut_lineage(docs.select("doc_id", "source", word_count("text").alias("size")).withColumn("sources", F.array("source")))
+    docs = _keyed(docs)
+    sized = cut_lineage(docs.select("_row", "source", word_count("text").alias("size")).withColumn("sources", F.array("source")))
     sizes = {r["source"]: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}  # one row per source
     even = EVEN_SHARE * sum(sizes.values()) / max(len(sizes), 1)
-    mixed = mix_sources(sized, {s: int(min(2 * n, max(n, even))) for s, n in sizes.items()}, "sources", "size")
-    twice = _few(cut_lineage(mixed.where("copies = 2").select("doc_id").distinct())).withColumn("_twice", F.lit(2))
+    mixed = mix_sources(sized, {s: int(min(2 * n, max(n, even))) for s, n in sizes.items()}, "sources", "size", "_row")
+    twice = _few(cut_lineage(mixed.where("copies = 2").select("_row").distinct())).withColumn("_twice", F.lit(2))
     again = F.sequence(F.lit(1), F.coalesce("_twice", F.lit(1)))
-    return docs.join(twice, "doc_id", "left").withColumn("_copy", F.explode(again)).select(docs.columns)
+    return docs.join(twice, "_row", "left").withColumn("_copy", F.explode(again)).select(docs.columns).drop("_row")
 
 
 @frees_tables

@@ -63,12 +63,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     every = cut_lineage(benchmark.select(F.col(item_col).alias("item"), _words(item_text_col).alias("item_words")).distinct())
     items = every.where(F.size("item_words") >= len(SEEDS[0])).withColumn("pairs", _pairs("item_words"))
     wanted = cut_lineage(items.select("item", F.explode(_seeds("pairs")).alias("s")).select("item", "s.hash", F.col("s.at").alias("item_at")).distinct())
-    texts = docs.select(F.col(id_col).alias("doc"), _words(text_col).alias("words"))
-    found = texts.select("doc", _pairs("words").alias("pairs")).select("doc", F.explode(_seeds("pairs")).alias("s")).select("doc", "s.hash", "s.at")
+    # Ids may be null or repeated, so a text is known by the hash of both.
+    texts = docs.select(F.col(id_col).alias("doc"), F.xxhash64(id_col, text_col).alias("row"), _words(text_col).alias("words"))
+    found = texts.select("row", _pairs("words").alias("pairs")).select("row", F.explode(_seeds("pairs")).alias("s")).select("row", "s.hash", "s.at")
     few = wanted.count() <= BROADCAST_HASHES
     hits = found.join(F.broadcast(wanted) if few else wanted, "hash")
-    shifts = cut_lineage(hits.select("doc", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
-    lines = shifts.groupBy("doc").agg(F.collect_set(F.struct("item", "shift")).alias("lines"))
+    shifts = cut_lineage(hits.select("row", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
+    lines = shifts.groupBy("row").agg(F.collect_set(F.struct("item", "shift")).alias("lines"))
     if shifts.count() <= BROADCAST_HASHES:
         lines = F.broadcast(lines)
     leaks = _verified(texts, lines, items)
@@ -83,7 +84,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
 def _verified(texts: DataFrame, lines: DataFrame, items: DataFrame) -> DataFrame:
     """Compare the words along each alignment."""
-    aligned = texts.join(lines, "doc").select("doc", "words", F.explode("lines").alias("l")).select("doc", "words", "l.item", "l.shift")
+    aligned = texts.join(lines, "row").select("doc", "words", F.explode("lines").alias("l")).select("doc", "words", "l.item", "l.shift")
     own = F.transform(F.sequence(F.lit(0), F.size("item_words") - 1), lambda k: F.get("words", k + F.col("shift")))
     aligned = aligned.join(items.drop("pairs"), "item").withColumn("own", own)
     step = lambda now, best: F.struct(now.alias("now"), F.greatest(best, now).alias("best"))

@@ -77,8 +77,8 @@ def _sketch(size: int):
             bands = pa.ListArray.from_arrays(pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32)), pa.array(bands.ravel()))
             marks = [x.tobytes() for x in signs.astype(np.uint8)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), bands, pa.array(marks, pa.binary())],
-                ["id", "n_shingles", "key", "bands", "mark"],
+                [batch.column(0), batch.column(2), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), bands, pa.array(marks, pa.binary())],
+                ["id", "row", "n_shingles", "key", "bands", "mark"],
             )
 
     return run
@@ -180,10 +180,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Shares of agreeing coordinates: "close" texts stand for each other, and any text linked to one is "near" the other.
     close = 0.9
     near = percent / 100 - (1 - close) - 0.1
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    # Ids may be null or repeated, so a text is known by the hash of both.
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.xxhash64(id_col, text_col).alias("row"))
     kind = texts.schema["id"].dataType.simpleString()
-    sketches = cut_lineage(texts.mapInArrow(_sketch(size), f"id {kind}, n_shingles long, key binary, bands array<long>, mark binary"))
-    classes = cut_lineage(sketches.where("key is not null").groupBy("key").agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("mark").alias("mark")))
+    sketches = cut_lineage(texts.mapInArrow(_sketch(size), f"id {kind}, row long, n_shingles long, key binary, bands array<long>, mark binary"))
+    classes = cut_lineage(sketches.where("key is not null").groupBy("key").agg(F.min("id").alias("id"), F.min("row").alias("row"), F.first("bands").alias("bands"), F.first("mark").alias("mark")))
 
     members = classes.select("key", F.posexplode("bands").alias("band", "hash")).select("key", F.xxhash64("band", "hash").alias("bucket"))
     crowds = members.groupBy("bucket").count().where("count > 1")
@@ -204,16 +205,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     crowd = clusters.groupBy("root").count()
     cells = clusters.join(crowd, "root").withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int"))
     cells = cells.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    chosen = cut_lineage(cells.join(classes.select(F.col("key").alias("node"), "id"), "node").select("id", "node", "root", "block", "blocks"))
-    ids = chosen.select("id", "node", "root", "block", "blocks")
-    if chosen.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    wanted = texts.join(ids, "id").select("node", "text", "root", "block", "blocks")
+    chosen = cut_lineage(cells.join(classes.select(F.col("key").alias("node"), "row"), "node").select("row", "node", "root", "block", "blocks"))
+    rows = F.broadcast(chosen) if chosen.count() <= BROADCAST_IDS else chosen
+    wanted = texts.join(rows, "row").select("node", "text", "root", "block", "blocks")
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[bytes] = set()  # repeated rows, such as copies without an id, leave a task once
         for batch in batches:
             sets = list(_sets(batch.column(1), size))
-            own = pa.array([len(x) > 0 and set_key(x) == k for x, k in zip(sets, batch.column(0).to_pylist(), strict=True)], pa.bool_())
+            own = []
+            for x, k in zip(sets, batch.column(0).to_pylist(), strict=True):
+                own.append(k not in sent and len(x) > 0 and set_key(x) == k)
+                if own[-1]:
+                    sent.add(k)
+            own = pa.array(own, pa.bool_())
             packed = pa.array([x.tobytes() for x in sets], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), packed, *batch.columns[2:]], ["node", "runs", "root", "block", "blocks"]).filter(own)
 

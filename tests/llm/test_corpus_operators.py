@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starlog.llm import personal_data, secrets
 from starlog.llm.chat import Template, fold_events, format_conversations, read_loss, read_turns
 from starlog.llm.decontamination import find_leaks
@@ -173,6 +174,28 @@ def test_short_items_are_found_whole(spark):
     assert found == {(1, 1, 6), (2, 2, 4), (3, 3, 9), (4, 4, 10), (5, 5, 1), (11, 2, 4), (12, 5, 1)}
 
 
+def test_null_and_repeated_ids(spark, scratch_dir):
+    draw = random.Random(10)
+    base, item, other = words(draw, 60), words(draw, 30), words(draw, 40)
+    near = [" ".join([*base[:k], "new", *base[k + 1 :]]) for k in (0, 59)]
+    leak = " ".join(words(draw, 20) + item)
+    texts = [(None, near[0]), (None, near[1]), (7, " ".join(base)), (8, " ".join(other)), (8, " ".join([*other[:-1], "new"])), (None, leak), (9, leak + " end"), (9, " ".join(words(draw, 50))), (None, " ".join(words(draw, 50)))]
+    docs = table(spark, texts)
+    spark.createDataFrame([(5, " ".join(item))], "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+
+    assert sorted(r.component_id or 0 for r in near_duplicates(docs).where("doc_id is null").collect()) == [0, 7, 7, 9]
+    assert {r.doc_id for r in find_leaks(docs, spark.read.parquet(f"{scratch_dir}/benchmark.parquet")).collect()} == {None, 9}
+
+    once = corpus_pipeline.drop_duplicates(spark, docs, scratch_dir)
+    left = [(r.doc_id, r.text) for r in once.collect()]
+    assert len(left) == 5 and texts[2] in left and sum(k == 8 for k, _ in left) == 1 and texts[6] in left
+    clean = corpus_pipeline.drop_leaks(spark, docs, scratch_dir)
+    assert sorted(r.text for r in clean.collect()) == sorted(t for k, t in texts if t not in (leak, leak + " end"))
+    mixed = corpus_pipeline.mix(spark, docs.withColumn("source", F.when(F.col("text") == leak, "small").otherwise("large")), scratch_dir)
+    assert sorted(r.text for r in mixed.collect()) == sorted([*(t for _, t in texts), leak])
+    assert once.columns == clean.columns == mixed.columns == docs.columns
+
+
 def test_minimax_cuts_equal_brute_force(spark):
     draw = random.Random(7)
     for _ in range(200):
