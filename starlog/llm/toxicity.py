@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +20,8 @@ from ..session import cut_lineage
 from .text import NON_LETTERS, slices, words
 
 BUCKETS = 1 << 20
-#: Bounds of the training sample, and of the words that the classifier weighs.
-MAX_TOXIC_TEXTS, MAX_UNLABELLED_TEXTS, MAX_WORDS = 5_000, 15_000, 256
+#: Bounds of the training sample.
+MAX_TOXIC_TEXTS, MAX_UNLABELLED_TEXTS = 5_000, 15_000
 #: Least likelihood ratio statistic of a word that is weighed; chance rarely gives as much to any of a million words.
 LEAST_CONTRAST = 25.0
 
@@ -41,19 +42,23 @@ def _present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), batch.column(2).take(pa.array(rows)), pa.array(pairs % BUCKETS)], ["doc", "toxic", "bucket"])
 
 
-def fit_non_negative(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400, decay: float = 2e-4) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic classifier that minimise
+#: Number of texts, and the text and word of every pair of the two that occurs.
+Present = tuple[int, np.ndarray, np.ndarray]
+
+
+def fit_non_negative(toxic: Present, unlabelled: Present, width: int, prior: float, steps: int = 400, decay: float = 2e-4) -> tuple[np.ndarray, float]:
+    """Weights of ``width`` words and bias of a logistic classifier that minimise
     ``prior * R+(toxic) + max(0, R-(unlabelled) - prior * R-(toxic))``."""
-    width = toxic.shape[1]
     w = np.zeros(width + 1)
     mean, square = np.zeros(width + 1), np.zeros(width + 1)
-    p, u = (np.hstack([x, np.ones((len(x), 1), np.float32)]) for x in (toxic, unlabelled))
+    sums = lambda x: np.bincount(x[1], w[x[2]], x[0]) + w[-1]
+    mean_slope = lambda x, slopes: np.append(np.bincount(x[2], slopes[x[1]], width), slopes.sum()) / x[0]
     sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
     for step in range(1, steps + 1):
-        at_p, at_u = p @ w, u @ w
+        at_p, at_u = sums(toxic), sums(unlabelled)
         negative = np.logaddexp(0, at_u).mean() - prior * np.logaddexp(0, at_p).mean()
-        slope_negative = u.T @ sigmoid(at_u) / len(u) - prior * (p.T @ sigmoid(at_p)) / len(p)
-        slope = prior * (p.T @ (sigmoid(at_p) - 1)) / len(p) + slope_negative if negative >= 0 else -slope_negative
+        slope_negative = mean_slope(unlabelled, sigmoid(at_u)) - prior * mean_slope(toxic, sigmoid(at_p))
+        slope = prior * mean_slope(toxic, sigmoid(at_p) - 1) + slope_negative if negative >= 0 else -slope_negative
         slope[:-1] += decay * w[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         w -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
@@ -76,17 +81,19 @@ def fit(docs: DataFrame, toxic: DataFrame, prior: float, id_col: str, text_col:
     # How surprising a word's share of the toxic texts is, given its share of the others.
     usual = F.greatest("u", F.lit(0.5 / sizes[False]))
     contrast = 2 * sizes[True] * (F.col("p") * F.log(F.col("p") / usual) - F.col("p") + usual)
-    best = [r.bucket for r in shares.where("p > u").where(contrast >= LEAST_CONTRAST).orderBy(contrast.desc(), "bucket").limit(MAX_WORDS).collect()]
-    if not best:
+    telling = cut_lineage(shares.where("p > u").where(contrast >= LEAST_CONTRAST).select("bucket"))
+    best = np.sort(telling.toArrow()["bucket"].to_numpy())  # at most BUCKETS
+    if not len(best):
         return np.zeros(BUCKETS, np.float32), float(np.log(max(prior, 1e-9) / max(1 - prior, 1e-9)))
-    rows = pairs.where(F.col("bucket").isin(best)).groupBy("toxic", "doc").agg(F.collect_set("bucket").alias("buckets")).collect()
-    place, filled = {b: k for k, b in enumerate(best)}, {True: 0, False: 0}
-    x = {k: np.zeros((n, len(best)), np.float32) for k, n in sizes.items()}
-    for kind, _, buckets in sorted(rows):  # at most as many rows as the sample has
-        x[kind][filled[kind], [place[b] for b in buckets]] = 1
-        filled[kind] += 1
+    rows = pairs.join(F.broadcast(telling), "bucket").groupBy("toxic", "doc").agg(F.array_sort(F.collect_set("bucket")).alias("buckets"))
+    rows = rows.orderBy("toxic", "doc").select("toxic", "buckets").toArrow()  # at most as many rows as the sample has
+
+    def present(kind: bool) -> Present:
+        buckets = rows.filter(pc.equal(rows["toxic"], kind))["buckets"].combine_chunks()
+        return sizes[kind], np.repeat(np.arange(len(buckets)), buckets.value_lengths()), np.searchsorted(best, buckets.flatten())
+
     weights = np.zeros(BUCKETS, np.float32)
-    weights[best], bias = fit_non_negative(x[True], x[False], prior)
+    weights[best], bias = fit_non_negative(present(True), present(False), len(best), prior)
     return weights, bias
 
 

@@ -125,6 +125,16 @@ def test_secrets(spark):
     assert not any(found[k] for k in (2, 3, 1000, 1001, 1002, 1004, 10))
 
 
+def test_toxicity_weighs_every_telling_word(spark):
+    draw = random.Random(11)
+    telling = [[f"vile{chr(97 + g)}{chr(97 + k)}{'x' * (k // 26)}" for k in range(30)] for g in range(11)]
+    toxic = [g for g in range(11) for _ in range(48 if g < 10 else 32)]
+    texts = [(k, " ".join(words(draw, 10) + (telling[toxic[k]] if k < len(toxic) else []))) for k in range(4000)]
+    docs = table(spark, texts)
+    scored = score_toxicity(docs, docs.where(f"doc_id % 2 = 0 and doc_id < {len(toxic)}").select("doc_id"), len(toxic) / 4000)
+    assert {r.doc_id for r in scored.where("predicted = 1").collect()} == set(range(len(toxic)))
+
+
 def test_toxicity_learns_from_positive_and_unlabelled_texts(spark):
     draw = random.Random(4)
     texts = [(k, " ".join(words(draw, 40) + (draw.sample(["vile", "rotten", "beastly"], 2) if k % 8 == 0 else []))) for k in range(800)]
