@@ -20,8 +20,8 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 #: Strings that the Markov models judge.
 KEY = r"[A-Za-z0-9+/_=-]{16,}+"
-#: Random strings, and texts whose words are ordinary identifiers, that the models are trained on.
-RANDOM_STRINGS, ORDINARY_TEXTS = 1_000, 200
+#: Groups of random strings that their model is trained on.
+RANDOM_STRINGS = 1_000
 #: Least log-likelihood ratio, per character pair and in all.
 LEAST_MEAN, LEAST_SUM = 0.5, 16.0
 _SIGNS = 96
@@ -45,31 +45,35 @@ def _matches(text: Column, pattern: str, kind: int, least: int = 0) -> Column:
     return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(none)
 
 
-def _pairs(word: str) -> Column:
-    """Numbers of a word's adjacent character pairs."""
-    code = lambda k: F.least(F.greatest(F.ascii(F.substring(F.col(word), k, F.lit(1))) - 32, F.lit(0)), F.lit(_SIGNS - 1))
-    return F.transform(F.sequence(F.lit(1), F.length(word) - 1), lambda k: code(k) * _SIGNS + code(k + 1))
+def _pairs(signs: str) -> Column:
+    """Numbers of the adjacent pairs in an array of characters."""
+    code = lambda c: F.least(F.greatest(F.ascii(c) - 32, F.lit(0)), F.lit(_SIGNS - 1))
+    return F.transform(F.slice(signs, F.lit(1), F.size(signs) - 1), lambda c, k: code(c) * _SIGNS + code(F.get(F.col(signs), k + 1)))
 
 
-def train_models(texts: DataFrame, text_col: str, id_col: str, seed: int = 23) -> list[float]:
+def train_models(texts: DataFrame, text_col: str, seed: int = 23) -> list[float]:
     """Log-ratio of the next character under the two models, for each pair.
 
     Random strings are drawn here, in base 16, 36 and 64; ordinary identifiers
-    are the words of a bounded sample of texts, alone, joined by ``_`` and in
+    are the words of all texts, alone, joined by ``_`` to the next and in
     capitals.
     """
     spark = texts.sparkSession
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), "id"), 512)
     strings = F.array(F.substring(digest, 1, 40), F.base64(F.unhex(F.substring(digest, 1, 60))), F.upper(F.conv(F.substring(digest, 1, 15), 16, 36)), F.base64(F.unhex(F.substring(digest, 61, 60))))
-    random = spark.range(RANDOM_STRINGS).select(F.explode(strings).alias("word"), F.lit(1).alias("random"))
-    sample = texts.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("text is not null").orderBy(F.xxhash64(F.lit(seed), "id", "text")).limit(ORDINARY_TEXTS)
-    words = F.filter(F.split("text", r"[^A-Za-z]+"), lambda w: F.length(w) > 1)
-    plain = sample.select(words.alias("words")).where(F.size("words") > 0)
-    joined = F.transform("words", lambda w, k: F.concat_ws("_", w, F.get("words", k + 1)))
-    usual = plain.select(F.explode(F.concat("words", joined, F.transform("words", F.upper))).alias("word"), F.lit(0).alias("random"))
-    pairs = random.unionByName(usual).where(F.length("word") > 1).select("random", F.explode(_pairs("word")).alias("pair"))
+    random = spark.range(RANDOM_STRINGS).select(F.lit(1).alias("random"), F.explode(strings).alias("word"), F.lit(1).alias("times"))
+    words = F.filter(F.split(F.col(text_col).cast("string"), r"[^A-Za-z]+"), lambda w: F.length(w) > 1)
+    used = texts.select(words.alias("words")).select(F.size("words").alias("size"), F.posexplode("words").alias("at", "word"))
+    # Equal words are counted before they are taken apart; the first and the last of a text are joined on one side only.
+    used = used.groupBy("word").agg(F.count("*").alias("n"), F.count_if(F.col("at") == 0).alias("first"), F.count_if(F.col("at") == F.col("size") - 1).alias("last"))
+    form = lambda word, times: F.struct(word.alias("word"), times.alias("times"))
+    word, n, first, last = map(F.col, ("word", "n", "first", "last"))
+    forms = F.array(form(word, 3 * n - first), form(F.upper(word), n), form(F.concat(F.substring(word, -1, 1), F.lit("_")), n - last), form(F.concat(F.lit("_"), F.substring(word, 1, 1)), n - first))
+    usual = used.select(F.lit(0).alias("random"), F.inline(forms))
+    signs = random.unionByName(usual).where(F.length("word") > 1).select("random", "times", F.split("word", "").alias("signs"))
+    pairs = signs.select("random", "times", F.explode(_pairs("signs")).alias("pair"))
     counts = [[0] * _SIGNS**2, [0] * _SIGNS**2]
-    for kind, pair, n in pairs.groupBy("random", "pair").count().collect():  # at most two rows per pair of signs
+    for kind, pair, n in pairs.groupBy("random", "pair").agg(F.sum("times")).collect():  # at most two rows per pair of signs
         counts[kind][pair] = n
 
     def chances(count: list[int]) -> list[float]:
@@ -82,7 +86,7 @@ def train_models(texts: DataFrame, text_col: str, id_col: str, seed: int = 23) -
     return [math.log(a) - math.log(b) for a, b in zip(drawn, usual, strict=True)]
 
 
-def find_secrets(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``secrets``, an array of (start, kind, end, by_rule) by start and then
     kind, to every row; a column of that name is replaced.
 
@@ -91,7 +95,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id"
     have hexadecimal digits only, else as ``assign``.  Offsets count code points, ends
     are exclusive.  Null and empty texts hold nothing.
     """
-    ratios = F.split(F.lit(",".join(f"{x:.4f}" for x in train_models(docs, text_col, id_col))), ",").cast("array<double>")
+    ratios = F.split(F.lit(",".join(f"{x:.4f}" for x in train_models(docs, text_col))), ",").cast("array<double>")
     docs = docs.drop("secrets").withColumn("_text", F.coalesce(F.col(text_col).cast("string"), F.lit("")))
     rules = F.concat(_matches(F.col("_text"), ASSIGN, 0, 12), _matches(F.col("_text"), ACCESS, 1), _matches(F.col("_text"), HEX, 2))
     found = docs.withColumn("_rules", rules).withColumn("_keys", _matches(F.col("_text"), KEY, 0))

@@ -125,6 +125,13 @@ def test_secrets(spark):
     assert not any(found[k] for k in (2, 3, 1000, 1001, 1002, 1004, 10))
 
 
+def test_ordinary_identifiers_are_learned_from_every_text(spark):
+    rare = ["zx", "qj", "vk", "jx", "wq", "xz", "kq", "vj", "qz", "jv", "zq", "xk"]
+    texts = [(k, "the ordinary words and names") for k in range(400)] + [(400 + k, f"{pair * 40} " * 9) for k, pair in enumerate(rare)]
+    ratios = secrets.train_models(table(spark, texts + ODD), "text")
+    assert all(ratios[(ord(a) - 32) * 96 + ord(b) - 32] < 0 for a, b in rare)
+
+
 def test_toxicity_weighs_every_telling_word(spark):
     draw = random.Random(11)
     telling = [[f"vile{chr(97 + g)}{chr(97 + k)}{'x' * (k // 26)}" for k in range(30)] for g in range(11)]
