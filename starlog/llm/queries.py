@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage, frees_tables
 from . import personal_data, secrets
+from .centroids import cluster_vectors
 from .decontamination import find_leaks
+from .fill_in_middle import fill_in_middle, restored
+from .jaccard_join import similar_groups
 from .mixing import capped_targets, mix_sources
 from .near_duplicates import near_duplicates
 from .neighbours import nearest
@@ -114,3 +117,22 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda k: F.size(F.filter("ruled", lambda s: s["kind"] == k)).cast("long").alias(f"n_{secrets.KINDS[k]}")
     digest = F.sha2(F.array_join(F.transform("ruled", show), ","), 256)
     return found.select("doc_id", *map(count, range(3)), digest.alias("base_sha256"), F.array_join(F.transform("secrets", show), ",").alias("spans"))
+
+
+@frees_tables
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster after ten rounds over eight centroids."""
+    return cluster_vectors(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+
+
+@frees_tables
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by runs of five words at 80 %."""
+    return similar_groups(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as fill-in-the-middle examples: how each was cut, and digests of the example and of the text read back."""
+    examples = fill_in_middle(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(), 256).alias("restored_sha256")
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
