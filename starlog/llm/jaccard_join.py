@@ -9,8 +9,9 @@ cost, and a pair is held to the smaller ``k`` of its two texts.
 1. **Sets.** Texts are hashed once; texts with equal sets form one class.
 2. **Counts.** Holders of each run are counted over all texts in a fixed number
    of hashed counters.  They set the order and the costs, never the result.
-3. **Stars.** All classes that share a run are compared with one of them.
-   This joins most groups of near copies without pairing their members.
+3. **Stars.** Each class is compared with the first holder of most of its runs,
+   then, while many pairs are left, with some drawn holders.  This joins most
+   near copies without pairing them all.
 4. **Pairs.** Only classes of different groups are paired, within the runs they
    share, counted per pair and compared in full.
 """
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,10 @@ MOST_MATCHES = 8
 COMPARISON = 4.0
 #: Holders of one run that are paired in one task; more are dealt over blocks.
 BLOCK = 2048
+#: Drawn holders that a class is compared with in a further round of stars.
+TRIES = 8
+#: Pairs left for every prefix run from which on a further round pays.
+CROWDED = 16
 
 
 def _set_key(runs: np.ndarray) -> bytes:
@@ -45,24 +51,26 @@ def _set_key(runs: np.ndarray) -> bytes:
 
 
 def _hashed(size: int):
-    """Each text's set size and key, and the set itself where a task first meets it."""
+    """Each text's set size and key.  Where a task first meets a set, also the set and its place."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met: set[bytes] = set()
+        met: set[bytes | None] = {None}
+        task = TaskContext.get().partitionId() << 33
         for batch in batches:
             for start, data, rows in slices(batch.column(1)):
                 hashes, bounds = words(data, rows)
-                counts, keys, sets = [], [], []
+                counts, keys, sets, places = [], [], [], []
                 for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                     runs = shingles(hashes[a:b], size)
                     key = _set_key(runs) if len(runs) else None
                     counts.append(len(runs))
                     keys.append(key)
-                    sets.append(None if key is None or key in met else runs.view(np.int64))
+                    sets.append(None if key in met else runs.view(np.int64))
+                    places.append(None if key in met else task + len(met))
                     met.add(key)
                 ids = batch.column(0).slice(start, len(counts))
-                columns = [ids, pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(sets, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "key", "runs"])
+                columns = [ids, pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(sets, pa.list_(pa.int64())), pa.array(places, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "key", "runs", "place"])
 
     return run
 
@@ -145,28 +153,61 @@ def _prefixes(levels: np.ndarray, percent: int):
     return run
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _with_set(pairs: DataFrame, sets: DataFrame, classes: DataFrame, side: str) -> DataFrame:
+    """Add the set of one side; a set with many partners is repeated once per block of them."""
+    other = "b" if side == "a" else "a"
+    wanted = pairs.groupBy(side).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    wanted = cut_lineage(lookup(wanted, classes.select(F.col("key").alias(side), "place"), side))
+    busy = cut_lineage(wanted.where("blocks > 1").select(side, "blocks"))
+    left = lookup(pairs, busy, side).withColumn("block", F.pmod(F.xxhash64(other), F.coalesce("blocks", F.lit(1))).cast("int")).drop("blocks")
+    right = lookup(sets.select("place", F.col("runs").alias(f"{side}_runs")), wanted, "place", "inner")
+    right = right.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks", "place")
+    return left.join(right, [side, "block"]).drop("block")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Those ``pairs(a, b)`` whose full sets are alike enough."""
-    pairs = cut_lineage(pairs)
-    wanted = pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))).distinct()
-    full = cut_lineage(lookup(sets, cut_lineage(wanted), "key", "inner").dropDuplicates(["key"]))
-    both = lookup(pairs, full.withColumnsRenamed({"key": "a", "runs": "a_runs"}), "a", "inner")
-    both = lookup(both, full.withColumnsRenamed({"key": "b", "runs": "b_runs"}), "b", "inner")
+    both = _with_set(_with_set(cut_lineage(pairs), sets, classes, "a"), sets, classes, "b")
     common = F.size(F.array_intersect("a_runs", "b_runs"))
     return cut_lineage(both.where(100 * common >= percent * (F.size("a_runs") + F.size("b_runs") - common)).select("a", "b"))
 
 
-def _across(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes of different groups that share as many prefix runs as they must."""
-    rows = lookup(shared, groups.withColumnsRenamed({"node": "key", "root": "group"}), "key")
-    rows = cut_lineage(rows.withColumn("group", F.coalesce("group", "key")))
-    # A run's largest group need not be paired with itself: every pair has a member outside of it.
+def _stars(shared: DataFrame) -> DataFrame:
+    """Each class with the first holder of most of its runs."""
+    first = cut_lineage(shared.groupBy("run").agg(F.min("key").alias("first")))
+    met = lookup(shared.select("run", "key"), first, "run").where("first < key").groupBy("key", "first").count()
+    return met.groupBy("key").agg(F.max_by("first", F.struct("count", "first")).alias("a")).select("a", F.col("key").alias("b"))
+
+
+def _further_stars(apart: DataFrame) -> DataFrame:
+    """Each class with up to ``TRIES`` holders of its runs, drawn from other groups."""
+    draw = F.xxhash64("run", "group", "key")  # differs from run to run, and from round to round as groups grow
+    drawn = apart.groupBy("run").agg(F.min_by(F.struct("key", "group"), draw).alias("drawn"))
+    met = lookup(apart.select("run", "key", "group"), cut_lineage(drawn), "run").where("group <> drawn.group")
+    met = met.select("key", F.col("drawn.key").alias("other")).distinct()
+    tried = met.groupBy("key").agg(F.slice(F.array_sort(F.collect_list(F.struct(F.xxhash64("key", "other").alias("draw"), "other"))), 1, TRIES).alias("tried"))
+    tried = tried.select("key", F.explode("tried.other").alias("other"))
+    return tried.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+
+
+def _apart(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """The runs that classes of different groups share, with their holders.
+
+    A run's largest group need not be paired with itself: every pair has a
+    member outside of it.
+    """
+    groups = cut_lineage(components(links)).withColumnsRenamed({"node": "key", "root": "group"})
+    rows = cut_lineage(lookup(shared, groups, "key").withColumn("group", F.coalesce("group", "key")))
     largest = rows.groupBy("run", "group").count().groupBy("run")
-    largest = largest.agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.sum("count").alias("held"), F.count("*").alias("groups"))
-    rows = lookup(rows, cut_lineage(largest.where("groups > 1").drop("groups")), "run", "inner")
+    largest = largest.agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.max("count").alias("inside"), F.sum("count").alias("held"))
+    return cut_lineage(lookup(rows, cut_lineage(largest.where("inside < held")), "run", "inner"))
+
+
+def _pairs(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes of different groups that share as many prefix runs as they must."""
     blocks = F.ceil(F.col("held") / BLOCK).cast("int")
-    all_ = rows.withColumn("block", F.pmod(F.xxhash64("key"), blocks).cast("int"))
-    few = rows.where("group <> largest").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    all_ = apart.withColumn("block", F.pmod(F.xxhash64("key"), blocks).cast("int"))
+    few = apart.where("group <> largest").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     a, b = few.alias("a"), all_.alias("b")
     once = (F.col("b.group") == F.col("b.largest")) | (F.col("a.key") < F.col("b.key"))
     alike = 100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")
@@ -191,23 +232,30 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    hashed = cut_lineage(texts.mapInArrow(_hashed(words_per_shingle), f"id {kind}, n_shingles long, key binary, runs array<long>"))
-    sets = hashed.where("runs is not null").select("key", "runs")
+    hashed = cut_lineage(texts.mapInArrow(_hashed(words_per_shingle), f"id {kind}, n_shingles long, key binary, runs array<long>, place long"))
+    sets = hashed.where("place is not null").select("key", "runs", "place")
+    classes = cut_lineage(hashed.where("key is not null").groupBy("key").agg(F.min("id").alias("least"), F.min("place").alias("place")))
 
-    prefixes = sets.mapInArrow(_prefixes(count_holders(sets), percent), "run long, key binary, size int, matches int, match int")
+    prefixes = sets.drop("place").mapInArrow(_prefixes(count_holders(sets), percent), "run long, key binary, size int, matches int, match int")
     prefixes = cut_lineage(prefixes)
-    held = prefixes.groupBy("run").agg(F.min("key").alias("first"), F.max("key").alias("last"))
-    held = cut_lineage(held.where("first < last").drop("last"))
-    shared = cut_lineage(lookup(prefixes, held, "run", "inner").distinct())
-
-    stars = shared.where("key > first").select(F.col("first").alias("a"), F.col("key").alias("b")).distinct()
-    links = _linked(stars, sets, percent)
-    pairs = _across(shared.drop("first"), cut_lineage(components(links)), percent)
-    links = links.unionByName(_linked(pairs, sets, percent))
+    # Most runs have one holder.  Hashes of the keys tell, in half the bytes.
+    holder = F.xxhash64("key")
+    held = prefixes.groupBy("run").agg(F.min(holder).alias("least"), F.max(holder).alias("most")).where("least < most")
+    shared = cut_lineage(lookup(prefixes, cut_lineage(held.select("run")), "run", "inner").distinct())
+
+    links = _linked(_stars(shared), sets, classes, percent)
+    apart, before = _apart(shared, links), None
+    while True:
+        left = apart.agg(F.sum(F.when(F.col("group") != F.col("largest"), F.col("held"))), F.count("*")).first()
+        left = (left[0] or 0) / max(left[1], 1)
+        if left < CROWDED or (before and left > before / 2):
+            break
+        links = cut_lineage(links.unionByName(_linked(_further_stars(apart), sets, classes, percent)))
+        apart, before = _apart(shared, links), left
+    links = links.unionByName(_linked(_pairs(apart, percent), sets, classes, percent))
 
     roots = cut_lineage(components(links)).withColumnRenamed("node", "key")
-    classes = cut_lineage(hashed.where("key is not null").groupBy("key").agg(F.min("id").alias("least")))
-    named = cut_lineage(lookup(classes, roots, "key").withColumn("root", F.coalesce("root", "key")))
+    named = cut_lineage(lookup(classes.drop("place"), roots, "key").withColumn("root", F.coalesce("root", "key")))
     least = cut_lineage(named.groupBy("root").agg(F.min("least").alias("component_id")))
     named = cut_lineage(lookup(named, least, "root").select("key", "component_id"))
     out = lookup(hashed.select("id", "n_shingles", "key"), named, "key")
