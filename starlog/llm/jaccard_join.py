@@ -9,10 +9,10 @@ cost, and a pair is held to the smaller ``k`` of its two texts.
 1. **Sets.** Texts are hashed once; texts with equal sets form one class.
 2. **Counts.** Holders of each run are counted over all texts in a fixed number
    of hashed counters.  They set the order and the costs, never the result.
-3. **Stars.** Each class is compared with the first holder of most of its runs,
-   then, while many pairs are left, with some drawn holders.  This joins most
-   near copies without pairing them all.
-4. **Pairs.** Only classes of different groups are paired, within the runs they
+3. **Families.** Each class joins the family of the first holder of most of its
+   runs, if they share enough.  Its members are compared in one task, or in one for every two of its
+   blocks, so that a large group of near copies makes no rows of pairs.
+4. **Pairs.** Classes of different families are paired within the runs they
    share, counted per pair and compared in full.
 """
 
@@ -39,10 +39,8 @@ MOST_MATCHES = 8
 COMPARISON = 4.0
 #: Holders of one run that are paired in one task; more are dealt over blocks.
 BLOCK = 2048
-#: Drawn holders that a class is compared with in a further round of stars.
-TRIES = 8
-#: Pairs left for every prefix run from which on a further round pays.
-CROWDED = 16
+#: Runs of a family's sets that are compared in one task; larger families are dealt over blocks.
+FAMILY_RUNS = 1 << 20
 
 
 def _set_key(runs: np.ndarray) -> bytes:
@@ -126,33 +124,103 @@ def least_common(size, percent: int):
     return (percent * size + 99) // 100
 
 
+def prefix_of(runs: np.ndarray, levels: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """A set's prefix, the shortest ``k``-prefix that each of its runs belongs to, and the ``k`` it takes."""
+    level = levels[_counter(runs)]
+    order = np.lexsort((runs, level))
+    least = int(least_common(len(runs), percent))
+    matches = choose_matches(np.maximum(2.0 ** (level[order] / 8) - usual, 1), least)
+    prefix = runs[order[: len(runs) - least + matches]]
+    return prefix, np.maximum(np.arange(1, len(prefix) + 1) - (len(runs) - least), 1).astype(np.int32), matches
+
+
+def _usual(levels: np.ndarray) -> float:
+    """Runs that only happen to share a counter."""
+    return 2.0 ** (levels.mean() / 8)
+
+
 def _prefixes(levels: np.ndarray, percent: int):
-    """The runs of each set's prefix; ``match`` is the shortest prefix that a run belongs to."""
-    usual = 2.0 ** (levels.mean() / 8)  # runs that only happen to share a counter
+    usual = _usual(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for key, runs in zip(batch.column(0), batch.column(1), strict=True):
-                runs = runs.values.to_numpy()
-                level = levels[_counter(runs)]
-                order = np.lexsort((runs, level))
-                least = int(least_common(len(runs), percent))
-                matches = choose_matches(np.maximum(2.0 ** (level[order] / 8) - usual, 1), least)
-                prefix = runs[order[: len(runs) - least + matches]]
-                match = np.maximum(np.arange(1, len(prefix) + 1) - (len(runs) - least), 1)
-                out.append((key.as_py(), len(runs), matches, prefix, match))
-            for start in range(0, len(out), 256):
-                part = out[start : start + 256]
-                times = [len(x[3]) for x in part]
-                repeat = lambda k, kind: pa.array(np.repeat(np.array([x[k] for x in part], kind), times))
-                keys = pa.array([x[0] for x in part], pa.binary()).take(pa.array(np.repeat(np.arange(len(part)), times)))
-                columns = [pa.array(np.concatenate([x[3] for x in part])), keys, repeat(1, np.int32), repeat(2, np.int32), pa.array(np.concatenate([x[4] for x in part]).astype(np.int32))]
+            for start in range(0, len(batch), 256):
+                part = batch.slice(start, 256)
+                sets = [x.values.to_numpy() for x in part.column(1)]
+                found = [prefix_of(x, levels, usual, percent) for x in sets]
+                times = [len(x[0]) for x in found]
+                repeat = lambda values: pa.array(np.repeat(np.array(values, np.int32), times))
+                keys = part.column(0).take(pa.array(np.repeat(np.arange(len(part)), times)))
+                columns = [pa.array(np.concatenate([x[0] for x in found])), keys, repeat([len(x) for x in sets]), repeat([x[2] for x in found]), pa.array(np.concatenate([x[1] for x in found]))]
                 yield pa.RecordBatch.from_arrays(columns, ["run", "key", "size", "matches", "match"])
 
     return run
 
 
+def linked_members(sets: list[np.ndarray], levels: np.ndarray, usual: float, percent: int) -> np.ndarray:
+    """For each set a set of its component, all being compared that share as many prefix runs as they must."""
+    found = [prefix_of(x, levels, usual, percent) for x in sets]
+    matches, bounds = np.array([x[2] for x in found]), np.cumsum([0, *(len(x[0]) for x in found)])
+    _, run = np.unique(np.concatenate([x[0] for x in found]), return_inverse=True)
+    match, owner = np.concatenate([x[1] for x in found]), np.repeat(np.arange(len(sets)), np.diff(bounds))
+    held = np.argsort(run, kind="stable")  # the holders of each run, in order
+    starts = np.searchsorted(run[held], np.arange(run.max() + 2))
+    place = np.empty(len(held), np.int64)
+    place[held] = np.arange(len(held))
+
+    sizes = np.array([len(x) for x in sets])
+    _, columns = np.unique(np.concatenate(sets), return_inverse=True)
+    columns = np.split(columns, np.cumsum(sizes)[:-1])
+    mark, root = np.zeros(sizes.sum(), bool), np.arange(len(sets))
+    for a in range(len(sets)):
+        own = slice(bounds[a], bounds[a + 1])
+        first, last = place[own] + 1, starts[run[own] + 1]  # holders after this set
+        many = last - first
+        at = held[np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())]
+        asked = np.minimum(matches[a], matches[owner[at]])
+        met = owner[at[np.maximum(np.repeat(match[own], many), match[at]) <= asked]]
+        count = np.bincount(met, minlength=len(sets))
+        others = np.flatnonzero((count >= np.minimum(matches[a], matches)) & (root != root[a]))
+        if not len(others):
+            continue
+        mark[columns[a]] = True
+        common = np.add.reduceat(mark[np.concatenate([columns[b] for b in others])], np.cumsum([0, *sizes[others][:-1]]), dtype=np.int64)
+        mark[columns[a]] = False
+        joined = root[others[100 * common >= percent * (sizes[a] + sizes[others] - common)]]
+        root[np.isin(root, joined)] = root[a]
+    return root
+
+
+def _families(shared: DataFrame) -> DataFrame:
+    """``node, root`` of the classes that share as many prefix runs as they ask for with the first holder of most of them."""
+    first = cut_lineage(shared.groupBy("run").agg(F.min("key").alias("first")))
+    met = lookup(shared, first, "run").where("first < key").groupBy("key", "first").agg(F.count("*").alias("count"), F.first("matches").alias("matches"))
+    most = met.groupBy("key", "matches").agg(F.max(F.struct("count", "first")).alias("most"))
+    kin = most.where("most.count >= matches")
+    return cut_lineage(components(kin.select(F.col("most.first").alias("a"), F.col("key").alias("b"))))
+
+
+def _within(families: DataFrame, sets: DataFrame, classes: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
+    """Links between members of one family."""
+    usual = _usual(levels)
+    members = cut_lineage(lookup(families.withColumnRenamed("node", "key"), classes.select("key", "place", "size"), "key"))
+    blocks = members.groupBy("root").agg(F.ceil(F.sum("size") / FAMILY_RUNS).cast("int").alias("blocks"))
+    members = lookup(members, cut_lineage(blocks), "root").withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
+    # Every two blocks meet in one task.
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != F.col("block")) | (F.col("blocks") == 1))
+    cells = F.explode(F.transform(others, lambda k: F.struct(F.least("block", k).alias("i"), F.greatest("block", k).alias("j"))))
+    members = cut_lineage(members.select("key", "place", "root", F.struct("blocks", "block").alias("at")))
+    full = lookup(sets.select("place", "runs"), members, "place", "inner").select("key", "runs", "root", "at.*")
+    full = full.select("key", "runs", "root", cells.alias("cell")).select("key", "runs", "root", "cell.i", "cell.j")
+
+    def link(table: pa.Table) -> pa.Table:
+        keys = table.column("key").combine_chunks()
+        root = linked_members([x.values.to_numpy() for x in table.column("runs")], levels, usual, percent)
+        return pa.table({"a": keys, "b": keys.take(pa.array(root))})
+
+    return cut_lineage(full.groupBy("root", "i", "j").applyInArrow(link, "a binary, b binary").where("a <> b"))
+
+
 def _with_set(pairs: DataFrame, sets: DataFrame, classes: DataFrame, side: str) -> DataFrame:
     """Add the set of one side; a set with many partners is repeated once per block of them."""
     other = "b" if side == "a" else "a"
@@ -172,47 +240,29 @@ def _linked(pairs: DataFrame, sets: DataFrame, classes: DataFrame, percent: int)
     return cut_lineage(both.where(100 * common >= percent * (F.size("a_runs") + F.size("b_runs") - common)).select("a", "b"))
 
 
-def _stars(shared: DataFrame) -> DataFrame:
-    """Each class with the first holder of most of its runs."""
-    first = cut_lineage(shared.groupBy("run").agg(F.min("key").alias("first")))
-    met = lookup(shared.select("run", "key"), first, "run").where("first < key").groupBy("key", "first").count()
-    return met.groupBy("key").agg(F.max_by("first", F.struct("count", "first")).alias("a")).select("a", F.col("key").alias("b"))
-
-
-def _further_stars(apart: DataFrame) -> DataFrame:
-    """Each class with up to ``TRIES`` holders of its runs, drawn from other groups."""
-    draw = F.xxhash64("run", "group", "key")  # differs from run to run, and from round to round as groups grow
-    drawn = apart.groupBy("run").agg(F.min_by(F.struct("key", "group"), draw).alias("drawn"))
-    met = lookup(apart.select("run", "key", "group"), cut_lineage(drawn), "run").where("group <> drawn.group")
-    met = met.select("key", F.col("drawn.key").alias("other")).distinct()
-    tried = met.groupBy("key").agg(F.slice(F.array_sort(F.collect_list(F.struct(F.xxhash64("key", "other").alias("draw"), "other"))), 1, TRIES).alias("tried"))
-    tried = tried.select("key", F.explode("tried.other").alias("other"))
-    return tried.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
-
-
-def _apart(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """The runs that classes of different groups share, with their holders.
+def _apart(shared: DataFrame, families: DataFrame) -> DataFrame:
+    """The runs that classes of different families share, with their holders.
 
-    A run's largest group need not be paired with itself: every pair has a
+    A run's largest family need not be paired with itself: every pair has a
     member outside of it.
     """
-    groups = cut_lineage(components(links)).withColumnsRenamed({"node": "key", "root": "group"})
-    rows = cut_lineage(lookup(shared, groups, "key").withColumn("group", F.coalesce("group", "key")))
-    largest = rows.groupBy("run", "group").count().groupBy("run")
-    largest = largest.agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.max("count").alias("inside"), F.sum("count").alias("held"))
+    rows = lookup(shared, families.withColumnsRenamed({"node": "key", "root": "family"}), "key")
+    rows = cut_lineage(rows.withColumn("family", F.coalesce("family", "key")))
+    largest = rows.groupBy("run", "family").count().groupBy("run")
+    largest = largest.agg(F.max_by("family", F.struct("count", "family")).alias("largest"), F.max("count").alias("inside"), F.sum("count").alias("held"))
     return cut_lineage(lookup(rows, cut_lineage(largest.where("inside < held")), "run", "inner"))
 
 
 def _pairs(apart: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes of different groups that share as many prefix runs as they must."""
+    """Pairs of classes of different families that share as many prefix runs as they must."""
     blocks = F.ceil(F.col("held") / BLOCK).cast("int")
     all_ = apart.withColumn("block", F.pmod(F.xxhash64("key"), blocks).cast("int"))
-    few = apart.where("group <> largest").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    few = apart.where("family <> largest").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     a, b = few.alias("a"), all_.alias("b")
-    once = (F.col("b.group") == F.col("b.largest")) | (F.col("a.key") < F.col("b.key"))
+    once = (F.col("b.family") == F.col("b.largest")) | (F.col("a.key") < F.col("b.key"))
     alike = 100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")
     asked = F.least("a.matches", "b.matches")
-    met = (F.col("a.run") == F.col("b.run")) & (F.col("a.block") == F.col("b.block")) & (F.col("a.group") != F.col("b.group"))
+    met = (F.col("a.run") == F.col("b.run")) & (F.col("a.block") == F.col("b.block")) & (F.col("a.family") != F.col("b.family"))
     pairs = a.join(b, met & once & alike & (F.greatest("a.match", "b.match") <= asked))
     pairs = pairs.select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b"), asked.alias("asked"))
     return pairs.groupBy("a", "b", "asked").count().where("count >= asked").select("a", "b")
@@ -234,28 +284,22 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     hashed = cut_lineage(texts.mapInArrow(_hashed(words_per_shingle), f"id {kind}, n_shingles long, key binary, runs array<long>, place long"))
     sets = hashed.where("place is not null").select("key", "runs", "place")
-    classes = cut_lineage(hashed.where("key is not null").groupBy("key").agg(F.min("id").alias("least"), F.min("place").alias("place")))
+    classes = cut_lineage(hashed.where("key is not null").groupBy("key").agg(F.min("id").alias("least"), F.min("place").alias("place"), F.first("n_shingles").alias("size")))
 
-    prefixes = sets.drop("place").mapInArrow(_prefixes(count_holders(sets), percent), "run long, key binary, size int, matches int, match int")
+    levels = count_holders(sets)
+    prefixes = sets.select("key", "runs").mapInArrow(_prefixes(levels, percent), "run long, key binary, size int, matches int, match int")
     prefixes = cut_lineage(prefixes)
     # Most runs have one holder.  Hashes of the keys tell, in half the bytes.
     holder = F.xxhash64("key")
     held = prefixes.groupBy("run").agg(F.min(holder).alias("least"), F.max(holder).alias("most")).where("least < most")
     shared = cut_lineage(lookup(prefixes, cut_lineage(held.select("run")), "run", "inner").distinct())
 
-    links = _linked(_stars(shared), sets, classes, percent)
-    apart, before = _apart(shared, links), None
-    while True:
-        left = apart.agg(F.sum(F.when(F.col("group") != F.col("largest"), F.col("held"))), F.count("*")).first()
-        left = (left[0] or 0) / max(left[1], 1)
-        if left < CROWDED or (before and left > before / 2):
-            break
-        links = cut_lineage(links.unionByName(_linked(_further_stars(apart), sets, classes, percent)))
-        apart, before = _apart(shared, links), left
-    links = links.unionByName(_linked(_pairs(apart, percent), sets, classes, percent))
+    families = _families(shared)
+    links = _within(families, sets, classes, levels, percent)
+    links = links.unionByName(_linked(_pairs(_apart(shared, families), percent), sets, classes, percent))
 
     roots = cut_lineage(components(links)).withColumnRenamed("node", "key")
-    named = cut_lineage(lookup(classes.drop("place"), roots, "key").withColumn("root", F.coalesce("root", "key")))
+    named = cut_lineage(lookup(classes.select("key", "least"), roots, "key").withColumn("root", F.coalesce("root", "key")))
     least = cut_lineage(named.groupBy("root").agg(F.min("least").alias("component_id")))
     named = cut_lineage(lookup(named, least, "root").select("key", "component_id"))
     out = lookup(hashed.select("id", "n_shingles", "key"), named, "key")

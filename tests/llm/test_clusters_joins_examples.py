@@ -93,9 +93,11 @@ def groups_of(spark, texts, size, percent):
     return sorted(tuple(r) for r in similar_groups(table, words_per_shingle=size, percent=percent).collect())
 
 
-@pytest.mark.parametrize(("size", "percent", "block"), [(5, 80, 2048), (1, 50, 3), (2, 65, 7)])
-def test_groups_equal_brute_force(spark, monkeypatch, size, percent, block):
-    monkeypatch.setattr(jaccard_join, "BLOCK", block)  # small blocks deal frequent runs over several tasks
+@pytest.mark.parametrize(("size", "percent", "block", "family_runs"), [(5, 80, 2048, 1 << 20), (1, 50, 3, 1 << 20), (2, 65, 7, 200)])
+def test_groups_equal_brute_force(spark, monkeypatch, size, percent, block, family_runs):
+    # Small blocks deal frequent runs and large families over several tasks.
+    monkeypatch.setattr(jaccard_join, "BLOCK", block)
+    monkeypatch.setattr(jaccard_join, "FAMILY_RUNS", family_runs)
     draw = random.Random(size)
     common = [f"c{k}" for k in range(30)]
     texts = []
