@@ -3,8 +3,9 @@
 A seed is a fixed mask over a run of words.  Words at its open positions may
 differ, so a passage is still hit after some words were replaced.  Hits give
 the alignment of a document with a benchmark item; the aligned words are then
-compared one by one.  Items shorter than a seed are found by the hash of all
-their words.  Everything runs as DataFrame expressions.
+joined by their places and compared one by one, so no text is ever copied for
+an alignment.  Items shorter than a seed are found by the hash of all their
+words and signs.  Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -20,12 +21,23 @@ SEEDS = ("11011011", "11110011")
 BROADCAST_HASHES = 1_000_000
 #: A passage counts from this many agreeing words on, each differing word taking two off; all words of a shorter item.
 LEAST_WORDS = 12
+#: Words and signs that a shorter item needs to be told from an ordinary phrase.
+LEAST_TOKENS = 4
+#: A word, or one other sign.
+TOKEN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+|[^\x00-\x20\x7F]"
 
 
 def _words(text: str):
-    """The text's runs of letters, lower-cased."""
+    """The text's runs of letters and digits, lower-cased."""
     # A text that begins or ends with another sign is split into an empty string there.
-    return F.array_remove(F.split(F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))), r"[\x00-\x60\x7B-\x7F]+"), "")
+    return F.array_remove(F.split(F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
+
+
+def _tokens(text: str, inner: bool = False):
+    """The text's words and signs, lower-cased; ``inner``: without the spaces and punctuation around it."""
+    text = F.lower(F.coalesce(F.col(text).cast("string"), F.lit("")))
+    edges = r"""\A[\s.,;:!?"'()]++|[\s.,;:!?"'()]++\z"""
+    return F.regexp_extract_all(F.regexp_replace(text, edges, "") if inner else text, F.lit(TOKEN), F.lit(0))
 
 
 def _pairs(words: str):
@@ -45,7 +57,7 @@ def _seeds(pairs: str):
 
 
 def _runs(words: str, lengths: list[int]):
-    """Hashes of all runs of so many words, each once."""
+    """Hashes of all runs of so many words or signs, each once."""
     run = lambda n: F.transform(F.sequence(F.lit(1), F.size(words) - n + 1), lambda p: F.xxhash64(F.slice(F.col(words), p, F.lit(n))))
     return F.array_distinct(F.flatten(F.array(*[F.when(F.size(words) >= n, run(n)).otherwise(F.array().cast("array<bigint>")) for n in lengths])))
 
@@ -54,11 +66,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """Return one row per document and benchmark item found in it: the ids, and
     ``words`` (the score of the longest agreeing stretch).
 
-    Words are runs of letters, lower-cased.  A stretch scores one for every
-    agreeing word and minus two for every differing one.  An item is found if
-    its best stretch scores ``LEAST_WORDS``, or all its words if it has fewer:
-    an item of one word is found wherever that word stands.  Null and empty
-    texts hold nothing; repeated rows and documents of one id give one row.
+    Words are runs of letters and digits, lower-cased.  A stretch scores one for
+    every agreeing word and minus two for every differing one.  An item is found
+    if its best stretch scores ``LEAST_WORDS``, or all its words if it has fewer.
+    Items shorter than a seed must also agree in their signs, as in "17 + 25",
+    but for punctuation around them.  With fewer than ``LEAST_TOKENS`` words and
+    signs, that counts too; with too few even so, an item could be any phrase and is
+    found only as a whole text.  Null and empty texts hold nothing, and items
+    without words are in none; repeated rows and documents of one id give one row.
     """
     every = cut_lineage(benchmark.select(F.col(item_col).alias("item"), _words(item_text_col).alias("item_words")).distinct())
     items = every.where(F.size("item_words") >= len(SEEDS[0])).withColumn("pairs", _pairs("item_words"))
@@ -69,26 +84,42 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     few = wanted.count() <= BROADCAST_HASHES
     hits = found.join(F.broadcast(wanted) if few else wanted, "hash")
     shifts = cut_lineage(hits.select("row", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
-    lines = shifts.groupBy("row").agg(F.collect_set(F.struct("item", "shift")).alias("lines"))
-    if shifts.count() <= BROADCAST_HASHES:
-        lines = F.broadcast(lines)
-    leaks = _verified(texts, lines, items)
-    short = every.where(F.size("item_words").between(1, len(SEEDS[0]) - 1)).select("item", F.size("item_words").alias("words"), F.xxhash64("item_words").alias("hash"))
-    lengths = sorted(r["words"] for r in short.select("words").distinct().collect())  # fewer than a seed has words
-    if lengths:
-        whole = short if short.count() > BROADCAST_HASHES else F.broadcast(short)
-        runs = texts.select("doc", F.explode(_runs("words", lengths)).alias("hash"))
-        leaks = leaks.unionByName(runs.join(whole, "hash").select("doc", "item", "words"))
+    leaks = _verified(docs.select(F.col(id_col).alias("doc"), F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).alias("text")), shifts, items)
+    leaks = leaks.unionByName(_short_leaks(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")), benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))))
     return leaks.groupBy("doc", "item").agg(F.max("words").alias("words")).withColumnsRenamed({"doc": id_col, "item": item_col})
 
 
-def _verified(texts: DataFrame, lines: DataFrame, items: DataFrame) -> DataFrame:
-    """Compare the words along each alignment."""
-    aligned = texts.join(lines, "row").select("doc", "words", F.explode("lines").alias("l")).select("doc", "words", "l.item", "l.shift")
-    own = F.transform(F.sequence(F.lit(0), F.size("item_words") - 1), lambda k: F.get("words", k + F.col("shift")))
-    aligned = aligned.join(items.drop("pairs"), "item").withColumn("own", own)
+def _verified(texts: DataFrame, shifts: DataFrame, items: DataFrame) -> DataFrame:
+    """Compare the words along each alignment, joined by their places."""
+    hit = shifts.select("row").distinct()
+    hit = F.broadcast(hit) if shifts.count() <= BROADCAST_HASHES else hit
+    texts = texts.join(hit, "row", "left_semi")
+    own = texts.dropDuplicates(["row"]).select("row", F.posexplode(_words("text")).alias("place", "own"))
+    words = items.select("item", F.posexplode("item_words").alias("k", "word"))
+    aligned = shifts.join(words, "item").withColumn("place", (F.col("k") + F.col("shift")).cast("int"))
+    agree = F.when(F.col("own") == F.col("word"), 1).otherwise(-2)
+    lines = aligned.join(own, ["row", "place"], "left").groupBy("row", "item", "shift").agg(F.array_sort(F.collect_list(F.struct("k", agree.alias("x")))).alias("line"))
     step = lambda now, best: F.struct(now.alias("now"), F.greatest(best, now).alias("best"))
-    agree = F.zip_with("item_words", "own", lambda a, b: F.when(a == b, 1).otherwise(-2))
-    score = F.aggregate(agree, F.struct(F.lit(0).alias("now"), F.lit(0).alias("best")), lambda s, x: step(F.greatest(s["now"] + x, F.lit(0)), s["best"]), lambda s: s["best"])
-    scored = aligned.select("doc", "item", score.alias("words"), F.least(F.size("item_words"), F.lit(LEAST_WORDS)).alias("least"))
-    return scored.where("words >= least").select("doc", "item", "words")
+    score = F.aggregate("line", F.struct(F.lit(0).alias("now"), F.lit(0).alias("best")), lambda s, x: step(F.greatest(s["now"] + x["x"], F.lit(0)), s["best"]), lambda s: s["best"])
+    best = lines.select("row", "item", score.alias("words"), F.least(F.size("line"), F.lit(LEAST_WORDS)).alias("least"))
+    best = best.where("words >= least").groupBy("row", "item").agg(F.max("words").alias("words"))
+    return texts.select("row", "doc").join(best, "row").select("doc", "item", "words")
+
+
+def _short_leaks(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Find items with fewer words than a seed."""
+    short = benchmark.select("item", F.size(_words("text")).alias("words"), _tokens("text", inner=True).alias("inner"), _tokens("text").alias("all"))
+    short = short.where(F.col("words").between(1, len(SEEDS[0]) - 1))
+    run = F.when(F.size("inner") >= LEAST_TOKENS, F.col("inner")).when(F.size("all") >= LEAST_TOKENS, F.col("all"))
+    whole = F.xxhash64(F.lit("whole"), "inner")
+    short = short.select("item", "words", F.size(run).alias("length"), F.explode(F.array(F.when(run.isNotNull(), F.xxhash64(run)), whole)).alias("hash"))
+    short = cut_lineage(short.where("hash is not null").distinct())
+    lengths = sorted(r["length"] for r in short.where("length > 0").select("length").distinct().collect())  # few: items are short
+    if not short.count():
+        return short.select(F.lit(None).cast(texts.schema["doc"].dataType).alias("doc"), "item", "words")
+    texts = texts.select("doc", _tokens("text").alias("tokens"), F.xxhash64(F.lit("whole"), _tokens("text", inner=True)).alias("whole"))
+    held = F.array("whole")
+    if lengths:
+        held = F.array_union(held, _runs("tokens", lengths))
+    runs = texts.select("doc", F.explode(held).alias("hash"))
+    return runs.join(short if short.count() > BROADCAST_HASHES else F.broadcast(short), "hash").select("doc", "item", "words")

@@ -32,7 +32,7 @@ from .graph import components
 from .text import mix, shingles, slices, words
 
 #: Hashed counters, and how many are summed as one row.
-COUNTERS, STRIPE = 1 << 22, 1 << 16
+COUNTERS, STRIPE = 1 << 20, 1 << 16
 #: Longest prefix extension that is considered.
 MOST_MATCHES = 8
 #: Estimated cost of comparing two sets, in looked-up runs.
@@ -289,9 +289,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     levels = count_holders(sets)
     prefixes = sets.select("key", "runs").mapInArrow(_prefixes(levels, percent), "run long, key binary, size int, matches int, match int")
     prefixes = cut_lineage(prefixes)
-    # Most runs have one holder.  Hashes of the keys tell, in half the bytes.
-    holder = F.xxhash64("key")
-    held = prefixes.groupBy("run").agg(F.min(holder).alias("least"), F.max(holder).alias("most")).where("least < most")
+    # Most runs have one holder.  Copies met in several tasks may count twice, which does no harm.
+    held = prefixes.groupBy("run").count().where("count > 1")
     shared = cut_lineage(lookup(prefixes, cut_lineage(held.select("run")), "run", "inner").distinct())
 
     families = _families(shared)

@@ -191,6 +191,32 @@ def test_short_items_are_found_whole(spark):
     assert found == {(1, 1, 6), (2, 2, 4), (3, 3, 9), (4, 4, 10), (5, 5, 1), (11, 2, 4), (12, 5, 1)}
 
 
+def test_short_sums_are_told_from_ordinary_phrases(spark):
+    items = [(1, "What is 17 + 25?"), (2, "12 * 34 = ?"), (3, "What is"), (4, "Why?")]
+    texts = [(1, "Tell me what is going on here"), (2, "so what is 17 + 25, then"), (3, "what is 17 - 25"), (4, "we know 12 * 34 = 408"), (5, "rows 12 34 56"), (6, "why, oh why?"), (7, "What is ..."), *ODD]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+
+    def run(text):
+        return re.findall(r"[^\W_]+|[^\w\s]", text.lower())
+
+    def holds(text, item):
+        item = run(item.strip(" ?."))
+        held = run(text or "")
+        return len(item) > 3 and any(held[k : k + len(item)] == item for k in range(len(held)))
+
+    expected = {(k, i) for k, t in texts for i, item in items if holds(t, item)} | {(7, 3)}
+    assert {(r.doc_id, r.item_id) for r in find_leaks(table(spark, texts), benchmark).collect()} == expected == {(2, 1), (4, 2), (7, 3)}
+
+
+def test_leaks_in_repetitive_texts(spark):
+    draw = random.Random(12)
+    item = words(draw, 20)
+    benchmark = spark.createDataFrame([(1, "la " * 12), (2, " ".join(item))], "item_id bigint, text string")
+    texts = [(1, "la " * 1_000_000), (2, " ".join(item * 10_000)), (3, "la " * 11), (4, " ".join(words(draw, 500)))]
+    got = find_leaks(table(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.words) for r in got} == {(1, 1, 12), (2, 2, 20)}
+
+
 def test_null_and_repeated_ids(spark, scratch_dir):
     draw = random.Random(10)
     base, item, other = words(draw, 60), words(draw, 30), words(draw, 40)
