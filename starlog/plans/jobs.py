@@ -25,6 +25,7 @@ from starlog.operators.joins import keep_known, rows_not_in
 from starlog.operators.recommend import best_unrated
 from starlog.operators.smoothing import trend_curve
 from starlog.plans.base import RatingData
+from starlog.plans import tastes
 from starlog.plans.retraining import retrain
 from starlog.session import cut_lineage, frees_tables, new_run_dir, publish
 from starlog.sources.clean import clean_ratings as clean_rows
@@ -700,3 +701,21 @@ def retraining_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error in every later year of the model fitted on the ratings before each year."""
     rows = RatingData(spark, data_dir).clean().select("user_id", "movie_id", "rating", F.year(rated_at("ts")).alias("year"))
     return yearly_backtest(cut_lineage(rows), LAM)
+
+
+# ---------------------------------------------------------------- tastes
+
+
+@frees_tables
+def latent_factor_model(spark: SparkSession, data_dir: str, lam: float = LAM) -> DataFrame:
+    """Eight factors per user and movie that explain what their shrunk effects leave over.
+
+    Writes the factors and the errors with and without them, on the log and on the new export.
+    """
+    return tastes.factor_model(RatingData(spark, data_dir), lam)
+
+
+@frees_tables
+def similar_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each movie, the ``k`` others that the same users like and dislike with it."""
+    return tastes.similar_movies(RatingData(spark, data_dir), k)
