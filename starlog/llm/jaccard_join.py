@@ -6,7 +6,8 @@ their ``k``-prefixes, for every ``k``.  Longer prefixes cost more lookups but
 ask for more shared runs, so each text takes the ``k`` of the least estimated
 cost, and a pair is held to the smaller ``k`` of its two texts.
 
-1. **Sets.** Texts are hashed once; texts with equal sets form one class.
+1. **Sets.** Texts with equal sets form one class.  Sets take more room than
+   texts, so they are not saved but hashed anew where they are needed.
 2. **Counts.** Holders of each run are counted over all texts in a fixed number
    of hashed counters.  They set the order and the costs, never the result.
 3. **Families.** Each class joins the family of the first holder of most of its
@@ -22,7 +23,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,44 +45,55 @@ FAMILY_RUNS = 1 << 20
 
 def _set_key(runs: np.ndarray) -> bytes:
     """128 bits that depend on the whole set."""
-    return np.array([mix(runs ^ np.uint64(k)).sum(dtype=np.uint64) for k in (0x51ED27, 0xC2B2AE3D)], np.uint64).tobytes()
+    return np.array([mix(runs.view(np.uint64) ^ np.uint64(k)).sum(dtype=np.uint64) for k in (0x51ED27, 0xC2B2AE3D)], np.uint64).tobytes()
 
 
-def _hashed(size: int):
-    """Each text's set size and key.  Where a task first meets a set, also the set and its place."""
+def _with_runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Batches whose first column is a text, in slices, with the texts' sets."""
+    for batch in batches:
+        for start, data, rows in slices(batch.column(0)):
+            hashes, bounds = words(data, rows)
+            yield batch.slice(start, len(rows) - 1), [shingles(hashes[a:b], size).view(np.int64) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
+def _keys(size: int):
+    """Each text's set size and key."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met: set[bytes | None] = {None}
-        task = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            for start, data, rows in slices(batch.column(1)):
-                hashes, bounds = words(data, rows)
-                counts, keys, sets, places = [], [], [], []
-                for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                    runs = shingles(hashes[a:b], size)
-                    key = _set_key(runs) if len(runs) else None
-                    counts.append(len(runs))
-                    keys.append(key)
-                    sets.append(None if key in met else runs.view(np.int64))
-                    places.append(None if key in met else task + len(met))
-                    met.add(key)
-                ids = batch.column(0).slice(start, len(counts))
-                columns = [ids, pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(sets, pa.list_(pa.int64())), pa.array(places, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "key", "runs", "place"])
+        for part, sets in _with_runs(batches, size):
+            keys = pa.array([_set_key(x) if len(x) else None for x in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array([len(x) for x in sets], pa.int64()), keys], ["id", "row", "n_shingles", "key"])
 
     return run
 
 
+def _sets(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """The sets, as ``runs``, of the ``wanted(key, row, ...)`` classes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, sets in _with_runs(batches, size):
+            own = [_set_key(x) == k for x, k in zip(sets, part.column("key").to_pylist(), strict=True)]  # another text may have the row's hash
+            runs = pa.array(sets, pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*part.columns[1:], runs], [*part.schema.names[1:], "runs"]).filter(pa.array(own, pa.bool_()))
+
+    found = lookup(texts.select("text", "row"), wanted, "row", "inner").select("text", *[c for c in wanted.columns if c != "row"])
+    kinds = [f"{f.name} {f.dataType.simpleString()}" for f in found.schema.fields[1:]]
+    return found.mapInArrow(run, ", ".join([*kinds, "runs array<bigint>"]))
+
+
 def _counter(runs: np.ndarray) -> np.ndarray:
     return (runs.view(np.uint64) & np.uint64(COUNTERS - 1)).astype(np.int64)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(COUNTERS, np.int64)
-    for batch in batches:
-        total += np.bincount(_counter(batch.column(0).flatten().to_numpy()), minlength=COUNTERS)
-    stripes = [x.astype(np.int32).tobytes() for x in total.reshape(-1, STRIPE)]
-    yield pa.RecordBatch.from_arrays([pa.array(range(len(stripes)), pa.int32()), pa.array(stripes, pa.binary())], ["stripe", "counts"])
+def _count(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for _, sets in _with_runs(batches, size):
+            total += np.bincount(_counter(np.concatenate(sets)), minlength=COUNTERS)
+        stripes = [x.astype(np.int32).tobytes() for x in total.reshape(-1, STRIPE)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(stripes)), pa.int32()), pa.array(stripes, pa.binary())], ["stripe", "counts"])
+
+    return run
 
 
 def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,9 +109,9 @@ def _levels(counts: np.ndarray) -> np.ndarray:
     return np.minimum(8 * np.log2(counts + 1.0), 255).astype(np.uint8)
 
 
-def count_holders(sets: DataFrame) -> np.ndarray:
-    """Holders of the runs of each hashed counter, over all ``sets(runs)``, as levels."""
-    parts = sets.select("runs").mapInArrow(_count, "stripe int, counts binary")
+def count_holders(texts: DataFrame, size: int) -> np.ndarray:
+    """Holders of the runs of each hashed counter, over all ``texts(text)``, as levels."""
+    parts = texts.select("text").mapInArrow(_count(size), "stripe int, counts binary")
     stripes = parts.repartition("stripe").mapInArrow(_add, "stripe int, counts binary").collect()  # COUNTERS bytes in all
     levels = np.zeros((COUNTERS // STRIPE, STRIPE), np.uint8)
     for r in stripes:
@@ -139,20 +150,20 @@ def _usual(levels: np.ndarray) -> float:
     return 2.0 ** (levels.mean() / 8)
 
 
-def _prefixes(levels: np.ndarray, percent: int):
+def _prefixes(levels: np.ndarray, percent: int, size: int):
     usual = _usual(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                sets = [x.values.to_numpy() for x in part.column(1)]
-                found = [prefix_of(x, levels, usual, percent) for x in sets]
+        for part, sets in _with_runs(batches, size):
+            some = [k for k, x in enumerate(sets) if len(x)]
+            for start in range(0, len(some), 256):
+                at = some[start : start + 256]
+                found = [prefix_of(sets[k], levels, usual, percent) for k in at]
                 times = [len(x[0]) for x in found]
                 repeat = lambda values: pa.array(np.repeat(np.array(values, np.int32), times))
-                keys = part.column(0).take(pa.array(np.repeat(np.arange(len(part)), times)))
-                columns = [pa.array(np.concatenate([x[0] for x in found])), keys, repeat([len(x) for x in sets]), repeat([x[2] for x in found]), pa.array(np.concatenate([x[1] for x in found]))]
-                yield pa.RecordBatch.from_arrays(columns, ["run", "key", "size", "matches", "match"])
+                rows = part.column(1).take(pa.array(np.repeat(at, times)))
+                columns = [pa.array(np.concatenate([x[0] for x in found])), rows, repeat([len(sets[k]) for k in at]), repeat([x[2] for x in found]), pa.array(np.concatenate([x[1] for x in found]))]
+                yield pa.RecordBatch.from_arrays(columns, ["run", "row", "size", "matches", "match"])
 
     return run
 
@@ -200,18 +211,17 @@ def _families(shared: DataFrame) -> DataFrame:
     return cut_lineage(components(kin.select(F.col("most.first").alias("a"), F.col("key").alias("b"))))
 
 
-def _within(families: DataFrame, sets: DataFrame, classes: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
+def _within(families: DataFrame, texts: DataFrame, classes: DataFrame, levels: np.ndarray, percent: int, size: int) -> DataFrame:
     """Links between members of one family."""
     usual = _usual(levels)
-    members = cut_lineage(lookup(families.withColumnRenamed("node", "key"), classes.select("key", "place", "size"), "key"))
+    members = cut_lineage(lookup(families.withColumnRenamed("node", "key"), classes.select("key", "row", "size"), "key"))
     blocks = members.groupBy("root").agg(F.ceil(F.sum("size") / FAMILY_RUNS).cast("int").alias("blocks"))
     members = lookup(members, cut_lineage(blocks), "root").withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
     # Every two blocks meet in one task.
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != F.col("block")) | (F.col("blocks") == 1))
     cells = F.explode(F.transform(others, lambda k: F.struct(F.least("block", k).alias("i"), F.greatest("block", k).alias("j"))))
-    members = cut_lineage(members.select("key", "place", "root", F.struct("blocks", "block").alias("at")))
-    full = lookup(sets.select("place", "runs"), members, "place", "inner").select("key", "runs", "root", "at.*")
-    full = full.select("key", "runs", "root", cells.alias("cell")).select("key", "runs", "root", "cell.i", "cell.j")
+    members = cut_lineage(members.select("key", "row", "root", "blocks", "block"))
+    full = _sets(texts, members, size).select("key", "runs", "root", cells.alias("cell")).select("key", "runs", "root", "cell.i", "cell.j")
 
     def link(table: pa.Table) -> pa.Table:
         keys = table.column("key").combine_chunks()
@@ -221,21 +231,20 @@ def _within(families: DataFrame, sets: DataFrame, classes: DataFrame, levels: np
     return cut_lineage(full.groupBy("root", "i", "j").applyInArrow(link, "a binary, b binary").where("a <> b"))
 
 
-def _with_set(pairs: DataFrame, sets: DataFrame, classes: DataFrame, side: str) -> DataFrame:
+def _with_set(pairs: DataFrame, texts: DataFrame, classes: DataFrame, side: str, size: int) -> DataFrame:
     """Add the set of one side; a set with many partners is repeated once per block of them."""
     other = "b" if side == "a" else "a"
-    wanted = pairs.groupBy(side).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    wanted = cut_lineage(lookup(wanted, classes.select(F.col("key").alias(side), "place"), side))
-    busy = cut_lineage(wanted.where("blocks > 1").select(side, "blocks"))
+    wanted = pairs.groupBy(F.col(side).alias("key")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    wanted = cut_lineage(lookup(wanted, classes.select("key", "row"), "key"))
+    busy = cut_lineage(wanted.where("blocks > 1").select(F.col("key").alias(side), "blocks"))
     left = lookup(pairs, busy, side).withColumn("block", F.pmod(F.xxhash64(other), F.coalesce("blocks", F.lit(1))).cast("int")).drop("blocks")
-    right = lookup(sets.select("place", F.col("runs").alias(f"{side}_runs")), wanted, "place", "inner")
-    right = right.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks", "place")
+    right = _sets(texts, wanted, size).select(F.col("key").alias(side), F.col("runs").alias(f"{side}_runs"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     return left.join(right, [side, "block"]).drop("block")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, texts: DataFrame, classes: DataFrame, percent: int, size: int) -> DataFrame:
     """Those ``pairs(a, b)`` whose full sets are alike enough."""
-    both = _with_set(_with_set(cut_lineage(pairs), sets, classes, "a"), sets, classes, "b")
+    both = _with_set(_with_set(cut_lineage(pairs), texts, classes, "a", size), texts, classes, "b", size)
     common = F.size(F.array_intersect("a_runs", "b_runs"))
     return cut_lineage(both.where(100 * common >= percent * (F.size("a_runs") + F.size("b_runs") - common)).select("a", "b"))
 
@@ -280,22 +289,23 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     the smallest id reachable by links (null only if all ids there are null).
     Repeated rows get equal results; an empty table gives an empty result.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    hashed = cut_lineage(texts.mapInArrow(_hashed(words_per_shingle), f"id {kind}, n_shingles long, key binary, runs array<long>, place long"))
-    sets = hashed.where("place is not null").select("key", "runs", "place")
-    classes = cut_lineage(hashed.where("key is not null").groupBy("key").agg(F.min("id").alias("least"), F.min("place").alias("place"), F.first("n_shingles").alias("size")))
-
-    levels = count_holders(sets)
-    prefixes = sets.select("key", "runs").mapInArrow(_prefixes(levels, percent), "run long, key binary, size int, matches int, match int")
-    prefixes = cut_lineage(prefixes)
-    # Most runs have one holder.  Copies met in several tasks may count twice, which does no harm.
-    held = prefixes.groupBy("run").count().where("count > 1")
-    shared = cut_lineage(lookup(prefixes, cut_lineage(held.select("run")), "run", "inner").distinct())
+    kind, size = docs.schema[id_col].dataType.simpleString(), words_per_shingle
+    # Ids may be null or repeated, so a text is known by the hash of both.
+    texts = docs.select(F.col(text_col).cast("string").alias("text"), F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row"))
+    hashed = cut_lineage(texts.mapInArrow(_keys(size), f"id {kind}, row long, n_shingles long, key binary"))
+    classes = hashed.where("key is not null").groupBy("key").agg(F.min("id").alias("least"), F.min("row").alias("row"), F.first("n_shingles").alias("size"))
+    classes = cut_lineage(classes)
+
+    levels = count_holders(texts, size)
+    prefixes = texts.select("text", "row").mapInArrow(_prefixes(levels, percent, size), "run long, row long, size int, matches int, match int")
+    prefixes = cut_lineage(lookup(prefixes, classes.select("row"), "row", "left_semi"))  # each class once
+    held = cut_lineage(prefixes.groupBy("run").count().where("count > 1").select("run"))
+    shared = lookup(lookup(prefixes, held, "run", "left_semi").distinct(), classes.select("row", "key"), "row", "inner")
+    shared = cut_lineage(shared.drop("row"))
 
     families = _families(shared)
-    links = _within(families, sets, classes, levels, percent)
-    links = links.unionByName(_linked(_pairs(_apart(shared, families), percent), sets, classes, percent))
+    links = _within(families, texts, classes, levels, percent, size)
+    links = links.unionByName(_linked(_pairs(_apart(shared, families), percent), texts, classes, percent, size))
 
     roots = cut_lineage(components(links)).withColumnRenamed("node", "key")
     named = cut_lineage(lookup(classes.select("key", "least"), roots, "key").withColumn("root", F.coalesce("root", "key")))
