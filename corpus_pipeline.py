@@ -78,7 +78,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 @frees_tables
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add each document's shard of near-equal bytes, and its place there."""
-    return even_shards(docs.withColumn("size", F.octet_length(F.coalesce("text", F.lit(""))).cast("long")), SHARDS).drop("size")
+    return even_shards(docs.withColumn("_size", F.octet_length(F.coalesce("text", F.lit(""))).cast("long")), SHARDS, size_col="_size").drop("_size")
 
 
 STAGES = [

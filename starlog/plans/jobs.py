@@ -19,6 +19,7 @@ from starlog.operators import topk as tk
 from starlog.operators import tuning as tu
 from starlog.functions import rated_at, rating_date
 from starlog.operators.backtest import yearly_backtest
+from starlog.operators.drift import value_drift
 from starlog.operators.features import first_activity_table, with_item_age, with_tenure
 from starlog.operators.features import first_activity as user_starts
 from starlog.operators.joins import keep_known, rows_not_in
@@ -703,6 +704,14 @@ def retraining_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_backtest(cut_lineage(rows), LAM)
 
 
+@frees_tables
+def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the new export has moved from the log in ratings, ages, tenures, genres and movies, to decide whether to retrain."""
+    d = RatingData(spark, data_dir)
+    whole = {name: F.col(name).cast("long") for name in ("item_age", "tenure", "movie_id")}
+    return value_drift(d.train(), d.new_features(), {"rating": F.col("rating"), "genres": F.col("genres"), **whole})
+
+
 # ---------------------------------------------------------------- tastes
 
 
