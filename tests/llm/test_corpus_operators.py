@@ -239,6 +239,13 @@ def test_null_and_repeated_ids(spark, scratch_dir):
     assert once.columns == clean.columns == mixed.columns == docs.columns
 
 
+def test_shard_stage_keeps_every_column(spark):
+    docs = table(spark, [(k, "text " * k) for k in range(90)])
+    placed = corpus_pipeline.shard(spark, docs.drop("shard"), "").collect()
+    assert sorted((r.doc_id, r.text, r.size) for r in placed) == [(k, "text " * k, 1) for k in range(90)]
+    assert len({(r.shard, r.slot) for r in placed}) == 90
+
+
 def test_minimax_cuts_equal_brute_force(spark):
     draw = random.Random(7)
     for _ in range(200):
