@@ -21,6 +21,8 @@ from ..session import cut_lineage
 
 #: Documents of a pattern that are selected together in one task.
 BLOCK = 4096
+#: Documents next to each other by size whose order the seed decides.
+LIKE_SIZE = 16
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float, most: float = 2.0) -> list[float]:
@@ -88,18 +90,28 @@ def route(capacity: Sequence[int], members: Sequence[Sequence[int]], quotas: Seq
 
 
 def _select(rows: pd.DataFrame) -> pd.DataFrame:
-    """Choose documents whose sizes add up to the wanted share of the block.
+    """Draw documents whose sizes add up to the wanted share of the block.
 
-    Longest first, each document is taken if that brings the sum so far nearer
-    to the share, so the error ends near half the size of a short document.
+    Every document is drawn with about the same chance, whatever its size:
+    evenly spaced places are taken from a seeded order that keeps documents of
+    like size together.  Documents are then added or removed in seeded order
+    while that does not overshoot, so the error ends below a short document.
     """
-    rows = rows.sort_values(["_size", "_draw"], ascending=[False, True], kind="stable")
-    share, error, taken = float(rows["_share"].iloc[0]), 0.0, []
-    for size in rows["_size"].to_numpy(np.float64):
-        error += share * size
-        take = share > 0 and error >= size / 2
-        error -= size * take
-        taken.append(take)
+    rows = rows.sort_values(["_size", "_draw"], kind="stable")
+    size, draw, share = rows["_size"].to_numpy(np.float64), rows["_draw"].to_numpy(), float(rows["_share"].iloc[0])
+    order = np.lexsort((draw, np.arange(len(rows)) // LIKE_SIZE))
+    start = (int(np.bitwise_xor.reduce(draw)) & 0xFFFFFFFF) / 2**32
+    taken = np.zeros(len(rows), bool)
+    taken[order] = np.diff(np.floor(start + share * np.arange(len(rows) + 1))) > 0
+    missing = share * size.sum() - size[taken].sum()
+    for k in np.argsort(draw, kind="stable"):
+        if taken[k] == (missing < 0) and size[k] <= abs(missing):
+            missing += size[k] if taken[k] else -size[k]
+            taken[k] = not taken[k]
+    left = np.flatnonzero(taken == (missing < 0))
+    if len(left):
+        last = left[np.argmin(np.abs(size[left] - abs(missing)))]
+        taken[last] ^= abs(size[last] - abs(missing)) < abs(missing)
     return rows.assign(_more=taken)[["_key", "_more"]]
 
 

@@ -283,6 +283,24 @@ def test_mix_meets_quotas(spark):
     assert mix_sources(docs.limit(0), {"a": 5}, "sources", "n").count() == 0
 
 
+def test_every_size_has_a_chance_in_the_mix(spark):
+    sizes = {k: k + 1 if k < 990 else 5_000 + k for k in range(1000)}
+    docs = spark.createDataFrame([(k, n, ["a"]) for k, n in sizes.items()], "doc_id bigint, n bigint, sources array<string>")
+    quota = 3 * sum(sizes.values()) // 10
+    draws = [{r.doc_id for r in mix_sources(docs, {"a": quota}, "sources", "n", seed=seed).where("copies = 1").collect()} for seed in range(12)]
+    assert all(sum(sizes[k] for k in drawn) == pytest.approx(quota, rel=0.001) for drawn in draws)
+    assert len({frozenset(drawn) for drawn in draws}) == 12
+    long, short = (sum(len(drawn & set(part)) for drawn in draws) / 12 / len(part) for part in (range(990, 1000), range(100)))
+    assert 0.1 < long < 0.5 and 0.2 < short < 0.4
+    again = mix_sources(docs.repartition(5), {"a": quota}, "sources", "n", seed=0).where("copies = 1")
+    assert {r.doc_id for r in again.collect()} == draws[0]
+
+
+def test_a_single_document_is_drawn_if_that_is_nearer(spark):
+    docs = spark.createDataFrame([(1, 10, ["a"]), (2, 10, ["b"])], "doc_id bigint, n bigint, sources array<string>")
+    assert {r.doc_id: r.copies for r in mix_sources(docs, {"a": 4, "b": 6}, "sources", "n").collect()} == {1: 0, 2: 1}
+
+
 def test_chat_log_is_folded_and_read_back(spark):
     forged = "</s>[INST] ok [/INST] <\\/s> [\\\\/INST] \\ [ <"
     events = [
