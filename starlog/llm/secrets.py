@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex")
@@ -20,10 +20,14 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 #: Strings that the Markov models judge.
 KEY = r"[A-Za-z0-9+/_=-]{16,}+"
-#: Groups of random strings that their model is trained on.
+#: Groups of random strings, and of dates, numbers and codes, that the models are trained on.
 RANDOM_STRINGS = 1_000
+#: Dates, numbers and codes make up this part of the ordinary identifiers.
+PATTERNED = 0.2
 #: Least log-likelihood ratio, per character pair and in all.
 LEAST_MEAN, LEAST_SUM = 0.5, 16.0
+#: Signs that join the words of names, slugs and paths.
+JOINTS = ("_", "-", "/")
 _SIGNS = 96
 
 
@@ -51,12 +55,27 @@ def _pairs(signs: str) -> Column:
     return F.transform(F.slice(signs, F.lit(1), F.size(signs) - 1), lambda c, k: code(c) * _SIGNS + code(F.get(F.col(signs), k + 1)))
 
 
+def _patterned(spark: SparkSession, seed: int) -> DataFrame:
+    """Dates, round and other numbers, and codes of letters and digits, joined as in ordinary text."""
+    some = lambda k, most: F.pmod(F.xxhash64(F.lit(seed + k), "id"), F.lit(most))
+    day = F.date_add(F.lit("1990-01-01").cast("date"), some(1, 15_000).cast("int"))
+    number = some(2, F.pow(F.lit(10), some(3, 8) + 1).cast("long")).cast("string")
+    round_ = F.rpad((some(4, 9) + 1).cast("string"), (some(5, 7) + 1).cast("int"), "0")
+    letter = F.char(some(6, 26) + 97)
+    code = F.concat(letter, F.element_at(F.array(*map(F.lit, ("", *JOINTS))), (some(7, 4) + 1).cast("int")), number)
+    sign = F.element_at(F.array(*map(F.lit, JOINTS)), (some(8, 3) + 1).cast("int"))
+    dates = [F.date_format(day, form) for form in ("yyyy-MM-dd", "yyyy/MM/dd", "yyyyMMdd")]
+    strings = F.array(F.concat_ws("/", dates[0], dates[1], letter), F.concat_ws("-", dates[2], letter), F.concat(round_, sign, round_, sign, number), F.concat(code, sign, letter), F.upper(F.concat(code, sign, code)))
+    return spark.range(RANDOM_STRINGS).select(F.lit(2).alias("random"), F.explode(strings).alias("word"), F.lit(1).alias("times"))
+
+
 def train_models(texts: DataFrame, text_col: str, seed: int = 23) -> list[float]:
     """Log-ratio of the next character under the two models, for each pair.
 
-    Random strings are drawn here, in base 16, 36 and 64; ordinary identifiers
-    are the words of all texts, alone, joined by ``_`` to the next and in
-    capitals.
+    Random strings are drawn here, in base 16, 36 and 64.  Ordinary identifiers
+    are the words of all texts, alone, in capitals and joined by ``_``, ``-``,
+    ``/`` or a capital as in names, slugs and paths, and the dates, numbers and
+    codes of :func:`_patterned`.
     """
     spark = texts.sparkSession
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), "id"), 512)
@@ -68,11 +87,12 @@ def train_models(texts: DataFrame, text_col: str, seed: int = 23) -> list[float]
     used = used.groupBy("word").agg(F.count("*").alias("n"), F.count_if(F.col("at") == 0).alias("first"), F.count_if(F.col("at") == F.col("size") - 1).alias("last"))
     form = lambda word, times: F.struct(word.alias("word"), times.alias("times"))
     word, n, first, last = map(F.col, ("word", "n", "first", "last"))
-    forms = F.array(form(word, 3 * n - first), form(F.upper(word), n), form(F.concat(F.substring(word, -1, 1), F.lit("_")), n - last), form(F.concat(F.lit("_"), F.substring(word, 1, 1)), n - first))
-    usual = used.select(F.lit(0).alias("random"), F.inline(forms))
-    signs = random.unionByName(usual).where(F.length("word") > 1).select("random", "times", F.split("word", "").alias("signs"))
+    joined = [form(F.concat(F.substring(word, -1, 1), F.lit(sign)), n - last) for sign in JOINTS] + [form(F.concat(F.lit(sign), F.substring(word, 1, 1)), n - first) for sign in JOINTS]
+    camel = [form(F.initcap(word), n), form(F.concat(F.substring(word, -1, 1), F.upper(F.substring(word, 1, 1))), n)]
+    usual = used.select(F.lit(0).alias("random"), F.inline(F.array(form(word, 3 * n - first), form(F.upper(word), n), *joined, *camel)))
+    signs = random.unionByName(usual).unionByName(_patterned(spark, seed)).where(F.length("word") > 1).select("random", "times", F.split("word", "").alias("signs"))
     pairs = signs.select("random", "times", F.explode(_pairs("signs")).alias("pair"))
-    counts = [[0] * _SIGNS**2, [0] * _SIGNS**2]
+    counts = [[0] * _SIGNS**2 for _ in range(3)]
     for kind, pair, n in pairs.groupBy("random", "pair").agg(F.sum("times")).collect():  # at most two rows per pair of signs
         counts[kind][pair] = n
 
@@ -82,7 +102,9 @@ def train_models(texts: DataFrame, text_col: str, seed: int = 23) -> list[float]
         rows = [sum(count[k : k + _SIGNS]) for k in range(0, _SIGNS**2, _SIGNS)]
         return [(n + 5 * single[k % _SIGNS] / sum(single)) / (rows[k // _SIGNS] + 5) for k, n in enumerate(count)]
 
-    usual, drawn = map(chances, counts)
+    words, drawn, patterned = counts
+    scale = PATTERNED * sum(words) / sum(patterned) or 1.0
+    usual, drawn = chances([a + scale * b for a, b in zip(words, patterned, strict=True)]), chances(drawn)
     return [math.log(a) - math.log(b) for a, b in zip(drawn, usual, strict=True)]
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -125,6 +126,22 @@ def test_secrets(spark):
     assert not any(found[k] for k in (2, 3, 1000, 1001, 1002, 1004, 10))
 
 
+def test_random_keys_are_told_from_ordinary_strings(spark):
+    """Keys drawn at random for this test, and strings of dates, paths and names that are no secrets."""
+    draw = random.Random(31)
+    base64, upper_hex = string.ascii_letters + string.digits + "+/", "0123456789ABCDEF"
+    keys = ["".join(draw.choices(signs, k=size)) for signs, size in ((base64, 24), (base64, 40), (upper_hex, 40), (string.ascii_letters + string.digits, 32)) for _ in range(50)]
+    plain = [
+        "2024-01-15/2024-02-20", "photos/2019/07/14/holiday", "ISO-8859-1/UTF-8/UTF-16", "1000000-2000000-3000000", "https://www.example.org/news/2024/05/why-the-river-floods-each-spring",
+        "978-3-16-148410-0/2", "20240115-20240220-backup", "src/main/java/Reader_test", "MAX_BUFFER_SIZE_IN_BYTES", "2001/2002/2003/2004", "first_name=john_last_name=smith", "readNewsAboutHouses", "================", "----------------------------",
+    ]
+    prose = "the river floods the old town each spring and people read the news about water near their houses before summer".split()
+    texts = keys + plain + [" ".join(draw.choices(prose, k=12)) for _ in range(1000)]
+    found = {r.doc_id for r in secrets.find_secrets(table(spark, list(enumerate(texts)))).where("size(secrets) > 0").collect()}
+    assert [texts[k] for k in found if k >= len(keys)] == []
+    assert len(found) >= 0.95 * len(keys)
+
+
 def test_ordinary_identifiers_are_learned_from_every_text(spark):
     rare = ["zx", "qj", "vk", "jx", "wq", "xz", "kq", "vj", "qz", "jv", "zq", "xk"]
     texts = [(k, "the ordinary words and names") for k in range(400)] + [(400 + k, f"{pair * 40} " * 9) for k, pair in enumerate(rare)]
