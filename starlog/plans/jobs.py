@@ -28,6 +28,7 @@ from starlog.operators.smoothing import trend_curve
 from starlog.plans.base import RatingData
 from starlog.plans import tastes
 from starlog.plans.retraining import retrain
+from starlog.plans.validation import validate_recommendations as recommendation_places
 from starlog.session import cut_lineage, frees_tables, new_run_dir, publish
 from starlog.sources.clean import clean_ratings as clean_rows
 from starlog.sources.clean import quarantined_ratings
@@ -728,3 +729,18 @@ def latent_factor_model(spark: SparkSession, data_dir: str, lam: float = LAM) ->
 def similar_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For each movie, the ``k`` others that the same users like and dislike with it."""
     return tastes.similar_movies(RatingData(spark, data_dir), k)
+
+
+@frees_tables
+def neighbour_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the new ratings from how the same user rated similar movies.
+
+    Writes the predictions and the errors with and without the similar movies.
+    """
+    return tastes.neighbour_predictions(RatingData(spark, data_dir))
+
+
+@frees_tables
+def validate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether recommendations find what users rate next, beside plain popularity."""
+    return recommendation_places(RatingData(spark, data_dir), LAM)

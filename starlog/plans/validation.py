@@ -17,10 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlog.functions import rating_date, release_year
+from starlog.operators import effects as fx
 from starlog.operators import model as md
 from starlog.operators import sampling as sp
 from starlog.operators import tuning as tu
 from starlog.operators.features import first_activity, with_item_age, with_tenure
+from starlog.operators.joins import lookup
+from starlog.operators.recommend import latest_ratings, places_of_hidden
 from starlog.plans.base import RatingData
 from starlog.session import cut_lineage, new_run_dir, publish
 
@@ -95,3 +99,33 @@ def validate_given_penalty(d: RatingData, lam: float = md.DEFAULT_LAM) -> DataFr
     preds = scored.select("split", *RATING_COLS, F.inline(F.array(*both)))
     errors = md.rmse(publish(preds, f"{out}/predictions").groupBy("split", "model"))
     return errors.select("split", "model", F.lit(float(lam)).alias("lam"), "n", "n_unscored", "rmse", "rmse_scored")
+
+
+def validate_recommendations(d: RatingData, lam: float, k: int = 10) -> DataFrame:
+    """Hide each user's latest movie, fit on the rest, and see where the model and plain popularity rank it.
+
+    One row per ``ranker`` and score of the hidden rating: ``n`` users,
+    ``n_unranked`` whose movie the catalogue or the other ratings lack,
+    ``hits`` within the first ``k`` places and ``mean_place``.
+    """
+    hidden = latest_ratings(d.clean()).select("user_id", "movie_id", "rating", F.year(rating_date("ts")).alias("year"))
+    hidden = cut_lineage(hidden)
+    rows = lookup(d.aged().select("user_id", "movie_id", "rating", "item_age"), hidden.select("user_id", F.col("movie_id").alias("_hidden")), "user_id")
+    train = cut_lineage(rows.where("_hidden is null or movie_id <> _hidden").drop("_hidden"))
+
+    totals = cut_lineage(fx.key_totals(train))
+    mu = fx.totals_mean(totals)
+    b_item = fx.movie_effect(totals, mu, lam)
+    b_user = cut_lineage(fx.user_effect(train, mu, fx.movie_effect(totals, mu)))
+    b_age = cut_lineage(fx.movie_age_effect(train, mu, b_item, b_user))
+
+    years = [r["year"] for r in hidden.select("year").distinct().collect()]  # bounded by the calendar
+    movies = lookup(d.movies().select("movie_id", "title"), b_item, "movie_id", "inner")
+    movies = movies.withColumn("year", F.explode(F.array(*map(F.lit, years)).cast("array<int>")))
+    movies = movies.withColumn("item_age", (F.col("year") - release_year("title")).cast("int"))
+    movies = fx.null_safe_attach(movies, b_age, "item_age", "b_age").where("b_age is not null")
+    rankings = {"model": F.round(F.col("b_item") + F.col("b_age"), 9), "popular": F.col("n")}
+    places = places_of_hidden(hidden, movies, train, rankings)
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("ranker"), F.col(name).alias("place")) for name in rankings])).alias("r")
+    found = places.select("rating", each).select("r.ranker", "rating", "r.place").groupBy("ranker", "rating")
+    return found.agg(F.count("*").alias("n"), F.count_if(F.col("place").isNull()).alias("n_unranked"), F.count_if(F.col("place") <= k).alias("hits"), F.avg("place").alias("mean_place"))

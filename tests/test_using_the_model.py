@@ -46,6 +46,35 @@ def test_recommendations(spark, request, folder):
         assert np.allclose(rows["prediction"], scores[left] + user[u], atol=1e-8)
 
 
+@pytest.mark.parametrize("folder", ["sf0001", "odd_dir"])
+def test_places_of_hidden_movies(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    got = jobs.validate_recommendations(spark, data_dir).toPandas()
+    log = jobs.clean_ratings(spark, data_dir).toPandas()
+    movies = spark.read.parquet(f"{data_dir}/movies.parquet").toPandas()
+    last = log.sort_values(["ts", "movie_id", "rating"]).groupby("user_id").tail(1).set_index("user_id")
+    last = last[log.groupby("user_id")["movie_id"].nunique().loc[last.index] > 1]
+    train = log[log["movie_id"] != log["user_id"].map(last["movie_id"])]
+    train = _featured(train, movies)
+    fit, seen, n = brute._ladder(train), train.groupby("user_id")["movie_id"].agg(set), train.groupby("movie_id").size()
+    movies = movies[movies["movie_id"].isin(n.index)]
+    orders, rows = {}, []
+    for user, held in last.iterrows():
+        year = brute._year_month(pd.Series([held["ts"]]))[0][0]
+        if year not in orders:
+            age = (year - brute._release_year(movies["title"])).fillna(-(10**9)).map(fit["b_age"])
+            all_ = movies.assign(model=(movies["movie_id"].map(fit["b_shr"]) + age).round(9), popular=movies["movie_id"].map(n)).dropna(subset="model")
+            orders[year] = {r: all_.sort_values([r, "movie_id"], ascending=[False, True])["movie_id"].tolist() for r in ("model", "popular")}
+        for ranker, order in orders[year].items():
+            left = [m for m in order if m not in seen[user]]
+            rows.append((ranker, held["rating"], left.index(held["movie_id"]) + 1 if held["movie_id"] in left else None))
+    places = pd.DataFrame(rows, columns=["ranker", "rating", "place"]).astype({"place": float}).groupby(["ranker", "rating"])["place"]
+    want = pd.DataFrame({"n": places.size(), "n_unranked": places.size() - places.count(), "hits": places.agg(lambda p: (p <= 10).sum()), "mean_place": places.mean()})
+    got = got.set_index(["ranker", "rating"]).sort_index()
+    assert got.index.equals(want.index) and (got[["n", "n_unranked"]] == want[["n", "n_unranked"]]).all(axis=None)
+    assert (got["hits"] == want["hits"]).all() and np.allclose(got["mean_place"], want["mean_place"], equal_nan=True)
+
+
 def test_picks_run_out_and_skip_rated_movies(spark):
     users = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, 3.0)], "user_id bigint, user_score double")
     movies = spark.createDataFrame([(k, None, float(k // 2)) for k in range(6)] + [(9, "x", None)], "movie_id bigint, title string, movie_score double")
