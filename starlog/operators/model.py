@@ -18,7 +18,7 @@ Models, from the baseline to the final one (``lam`` shrinks movie effects):
 The user effect is fitted against the unshrunk movie effect and then paired
 with the shrunk one; later effects are fitted against raw, not smoothed,
 earlier ones.  Every effect table is saved once fitted, so the plan of
-each stage starts from saved tables instead of the whole chain before it.
+each later stage starts from saved tables instead of the whole chain before it.
 A missing term gives a null prediction; predictions are not clamped.
 In ``genre`` a row of unknown age takes the unsmoothed effect of that group.
 """
@@ -26,7 +26,7 @@ In ``genre`` a row of unknown age takes the unsmoothed effect of that group.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,81 +45,102 @@ TENURE_SPAN = 0.5
 
 @dataclass(frozen=True)
 class LadderFit:
-    """Fitted tables of every model in the ladder."""
+    """Effect tables of every model in the ladder, each fitted when first read.
+
+    The two large lookups, by movie and by user, are joined to the training
+    rows once each: both movie effects arrive in one join, the user effect in
+    a second, and the rows carrying them are saved.  The age, tenure and last
+    stages read those rows and add only the age and tenure effects, whose
+    tables are bounded by the calendar and are broadcast.
+    """
 
     mu: float
     lam: float
-    movie: DataFrame  # movie_id, b_item, n (unshrunk)
-    movie_shrunk: DataFrame  # movie_id, b_item, n
-    user: DataFrame  # user_id, b_user, n (against the unshrunk movie effect)
-    user_shrunk: DataFrame | None  # user_id, b_user, n (against the shrunk one)
-    age: DataFrame  # item_age, b_age, n
-    tenure: DataFrame  # tenure, b_tenure, n
-    last: DataFrame  # last_key, b_last, n
+    totals: DataFrame  # movie_id, total, n
+    rows: DataFrame  # training rows with both movie effects, _b_raw and b_item
     last_key: str
-    age_points: DataFrame  # trimmed age effect, the smoother's points
+    age_below: float
     age_span: float
     tenure_span: float
-    genre: DataFrame | None = None  # genres, b_genre, n
+
+    @cached_property
+    def movie(self) -> DataFrame:
+        """``movie_id, b_item, n``, unshrunk."""
+        return fx.movie_effect(self.totals, self.mu)
+
+    @cached_property
+    def movie_shrunk(self) -> DataFrame:
+        """``movie_id, b_item, n``, shrunk by ``lam``."""
+        return fx.movie_effect(self.totals, self.mu, self.lam)
+
+    @cached_property
+    def user(self) -> DataFrame:
+        """``user_id, b_user, n``, against the unshrunk movie effect."""
+        return self._effect(self.rows, "user_id", "b_user", "_b_raw")
+
+    @cached_property
+    def user_shrunk(self) -> DataFrame:
+        """``user_id, b_user, n``, shrunk and against the shrunk movie effect."""
+        return self._effect(self.rows, "user_id", "b_user", "b_item", lam=self.lam)
+
+    @cached_property
+    def age(self) -> DataFrame:
+        """``item_age, b_age, n``."""
+        return self._effect(self._with_user, "item_age", "b_age", "b_item", "b_user")
+
+    @cached_property
+    def age_points(self) -> DataFrame:
+        """The trimmed age effect, the points of its smoother."""
+        return fx.trim_effect(self.age, "item_age", self.age_below)
+
+    @cached_property
+    def tenure(self) -> DataFrame:
+        """``tenure, b_tenure, n``."""
+        return self._effect(self._with_age, "tenure", "b_tenure", "b_item", "b_user", "b_age")
+
+    @cached_property
+    def last(self) -> DataFrame:
+        """``last_key, b_last, n``."""
+        return self._effect(self._with_tenure, self.last_key, "b_last", "b_item", "b_user", "b_age", "b_tenure")
+
+    @cached_property
+    def genre(self) -> DataFrame:
+        """``genres, b_genre, n``; the ladder must have been given the genres."""
+        return self._effect(self._with_tenure, "genres", "b_genre", "b_item", "b_user", "b_age", "b_tenure")
+
+    def _effect(self, rows: DataFrame, key: str, name: str, *earlier: str, lam: float = 0.0) -> DataFrame:
+        return cut_lineage(fx.group_effect(rows, key, fx.residual(self.mu, *earlier), name, lam))
+
+    @cached_property
+    def _with_user(self) -> DataFrame:
+        return cut_lineage(lookup(self.rows.drop("_b_raw"), self.user.select("user_id", "b_user"), "user_id"))
+
+    @cached_property
+    def _with_age(self) -> DataFrame:
+        return fx.null_safe_attach(self._with_user, self.age, "item_age", "b_age")
+
+    @cached_property
+    def _with_tenure(self) -> DataFrame:
+        return fx.null_safe_attach(self._with_age, self.tenure, "tenure", "b_tenure")
 
 
 def fit_ladder(
     train: DataFrame,
     lam: float = DEFAULT_LAM,
     last_key: str = "user_id",
-    with_joint: bool = True,
     with_genres: bool = False,
     age_below: float = AGE_BELOW,
     age_span: float = AGE_SPAN,
     tenure_span: float = TENURE_SPAN,
 ) -> LadderFit:
-    """Fit every effect of the ladder on ``train`` (rows of rating features).
-
-    The two large lookups, by movie and by user, are joined to the training
-    rows once each: both movie effects arrive in one join, the user effect
-    in a second, and the rows carrying them are saved.  The age, tenure and
-    last stages read those rows and add only the age and tenure effects,
-    whose tables are bounded by the calendar and are broadcast.
-    """
+    """The ladder over ``train`` (rows of rating features); ``with_genres`` keeps the column that ``genre`` needs."""
     mu = fx.mean_value(train)
     totals = cut_lineage(fx.key_totals(train))
-    movie, movie_shrunk = fx.movie_effect(totals, mu), fx.movie_effect(totals, mu, lam)
     both = totals.select("movie_id", fx.shrunk_mean(mu).alias("_b_raw"), fx.shrunk_mean(mu, lam).alias("b_item"))
     keep = ["user_id", "movie_id", "rating", "item_age", "tenure"]
     keep += [k for k in [last_key, *(["genres"] if with_genres else [])] if k not in keep]
-    rows = lookup(train.select(*keep), both, "movie_id")
-    user = cut_lineage(fx.group_effect(rows, "user_id", fx.residual(mu, "_b_raw"), "b_user"))
-    user_shrunk = (
-        cut_lineage(fx.group_effect(rows, "user_id", fx.residual(mu, "b_item"), "b_user", lam))
-        if with_joint
-        else None
-    )
-    rows = cut_lineage(lookup(rows.drop("_b_raw"), user.select("user_id", "b_user"), "user_id"))
-    age = cut_lineage(fx.group_effect(rows, "item_age", fx.residual(mu, "b_item", "b_user"), "b_age"))
-    rows = fx.null_safe_attach(rows, age, "item_age", "b_age")
-    tenure = cut_lineage(
-        fx.group_effect(rows, "tenure", fx.residual(mu, "b_item", "b_user", "b_age"), "b_tenure")
-    )
-    rows = fx.null_safe_attach(rows, tenure, "tenure", "b_tenure")
-    left = fx.residual(mu, "b_item", "b_user", "b_age", "b_tenure")
-    last = cut_lineage(fx.group_effect(rows, last_key, left, "b_last"))
-    genre = cut_lineage(fx.group_effect(rows, "genres", left, "b_genre")) if with_genres else None
-    return LadderFit(
-        mu=mu,
-        lam=lam,
-        movie=movie,
-        movie_shrunk=movie_shrunk,
-        user=user,
-        user_shrunk=user_shrunk,
-        age=age,
-        tenure=tenure,
-        last=last,
-        last_key=last_key,
-        age_points=fx.trim_effect(age, "item_age", age_below),
-        age_span=age_span,
-        tenure_span=tenure_span,
-        genre=genre,
-    )
+    rows = lookup(train.select(*dict.fromkeys(keep)), both, "movie_id")
+    return LadderFit(mu, lam, totals, rows, last_key, age_below, age_span, tenure_span)
 
 
 def smoothed_age(fit: LadderFit, at: DataFrame) -> DataFrame:
@@ -165,16 +186,16 @@ def attach_terms(rows: DataFrame, fit: LadderFit, models=MODELS) -> DataFrame:
         movie.append(fit.movie_shrunk.select("movie_id", F.col("b_item").alias("t_item_s")))
     if need & {"m2", "m4", "m5", "m6", "m7", "genre"}:
         user.append(fit.user.select("user_id", F.col("b_user").alias("t_user")))
-    if "m4_joint" in need and fit.user_shrunk is not None:
+    if "m4_joint" in need:
         user.append(fit.user_shrunk.select("user_id", F.col("b_user").alias("t_user_s")))
-    last = fit.last.select(fit.last_key, F.col("b_last").alias("t_last"))
-    if "m7" in need and fit.last_key == "user_id":
+    last = fit.last.select(fit.last_key, F.col("b_last").alias("t_last")) if "m7" in need else None
+    if last is not None and fit.last_key == "user_id":
         user.append(last)
     out = rows
     for key, tables in (("movie_id", movie), ("user_id", user)):
         if tables:
             out = lookup(out, _one_table(tables, key), key)
-    if "m7" in need and fit.last_key != "user_id":
+    if last is not None and fit.last_key != "user_id":
         out = _nullable_lookup(out, last, fit.last_key, "t_last")
     if "genre" in need:
         out = _nullable_lookup(out, fit.genre.select("genres", F.col("b_genre").alias("t_genre")), "genres", "t_genre")

@@ -18,6 +18,9 @@ from starlog.sources.clean import clean_ratings
 from starlog.sources.lines import parse_rating_lines
 from starlog.sources.tables import read_rating_lines, read_movies_table, read_ratings_table
 
+#: What the model jobs read of a training row; titles are left behind once they gave the age.
+TRAIN_COLUMNS = ("user_id", "movie_id", "rating", "ts", "genres", "item_age", "tenure")
+
 
 @dataclass
 class RatingData:
@@ -53,12 +56,9 @@ class RatingData:
         """Clean ratings with title and genres."""
         return self._get("enriched", lambda: attach_movies(self.clean(), self.movies()))
 
-    def features(self, materialise: bool = False) -> DataFrame:
-        """Enriched ratings with time features; saved once when ``materialise``."""
-        df = self._get("features", lambda: rating_features(self.enriched()))
-        if materialise:
-            df = self._get("features_saved", lambda: cut_lineage(df))
-        return df
+    def features(self) -> DataFrame:
+        """Enriched ratings with time features."""
+        return self._get("features", lambda: rating_features(self.enriched()))
 
     def aged(self) -> DataFrame:
         """Enriched ratings with the movie's age at rating."""
@@ -69,8 +69,8 @@ class RatingData:
         return self._get("movie_totals", lambda: cut_lineage(key_totals(self.clean())))
 
     def train(self) -> DataFrame:
-        """The training rows of the model jobs: every featured rating, saved once."""
-        return self.features(materialise=True)
+        """The training rows of the model jobs: every rating with the features they read, saved once."""
+        return self._get("train", lambda: cut_lineage(self.features().select(*TRAIN_COLUMNS)))
 
     def new_rows(self) -> DataFrame:
         """Valid lines of the new rating export, typed."""

@@ -375,8 +375,8 @@ def shrunk_user_effect(spark: SparkSession, data_dir: str, lam: float = LAM) ->
     return fx.user_effect(d.clean(), mu, fx.movie_effect(totals, mu, lam), lam)
 
 
-def _ladder(d: RatingData, last_key: str = "user_id", with_joint: bool = False) -> md.LadderFit:
-    return md.fit_ladder(d.train(), LAM, last_key=last_key, with_joint=with_joint)
+def _ladder(d: RatingData, last_key: str = "user_id") -> md.LadderFit:
+    return md.fit_ladder(d.train(), LAM, last_key=last_key)
 
 
 @frees_tables
@@ -496,7 +496,7 @@ def largest_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of every model of the ladder on the new rating export."""
     d = RatingData(spark, data_dir)
-    fit = _ladder(d, with_joint=True)
+    fit = _ladder(d)
     return md.compare_models(d.new_features(), fit)
 
 

@@ -61,5 +61,5 @@ def retrain(d: RatingData, lam: float = md.DEFAULT_LAM) -> DataFrame:
     log = d.clean().unionByName(new.select(*RATING_COLUMNS)).dropDuplicates(RATING_COLUMNS)
     log = publish(log, f"{out}/ratings")
     train = cut_lineage(rating_features(attach_movies(log, movies)))
-    fit = md.fit_ladder(train, lam, with_joint=False)
+    fit = md.fit_ladder(train, lam)
     return publish(model_table(fit, train), f"{out}/model")

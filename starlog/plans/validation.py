@@ -64,7 +64,7 @@ def validate_model(d: RatingData, last_key: str = "user_id", job: str = "validat
     lam = float(chosen.first()["lam"])
 
     feats = _features(split)
-    fit = md.fit_ladder(_rows_of(feats, "train"), lam, last_key=last_key, with_joint=False)
+    fit = md.fit_ladder(_rows_of(feats, "train"), lam, last_key=last_key)
     _write_effects(fit, feats, out)
 
     scored = md.predict(_rows_of(feats, "validation"), fit, "m7")
@@ -89,7 +89,7 @@ def validate_given_penalty(d: RatingData, lam: float = md.DEFAULT_LAM) -> DataFr
     out = new_run_dir(d.spark, "validate_given_penalty")
     split = publish(sp.train_test_validation(cut_lineage(d.enriched()), materialise=cut_lineage), f"{out}/split")
     feats = _features(split)
-    fit = md.fit_ladder(_rows_of(feats, "train"), lam, with_joint=False, with_genres=True)
+    fit = md.fit_ladder(_rows_of(feats, "train"), lam, with_genres=True)
     _write_effects(fit, feats, out)
     publish(fit.genre, f"{out}/effects/genre")
     publish(md.smoothed_age(fit, feats.select("item_age")), f"{out}/effects/age_smoothed")

@@ -8,7 +8,9 @@ import io
 
 import pytest
 
+from starlog.operators import model
 from starlog.plans import jobs
+from starlog.plans.base import RatingData
 
 
 def _plan(df) -> str:
@@ -45,3 +47,15 @@ def test_no_subquery_rescans_the_input(spark, sf0001, name):
     # Each scan node is printed twice (tree and details).  A holdout reads its
     # input for the bucket counts and for its two branches, in place and cut.
     assert plan.count("Scan ") // 2 <= 4
+
+
+def test_only_the_stages_read_are_fitted(spark, sf0001):
+    train = RatingData(spark, sf0001).train()
+    assert not {"title", "first_rated_at"} & set(train.columns)
+    fit = model.fit_ladder(train)
+    fitted = lambda: {"user", "user_shrunk", "age", "tenure", "last", "genre"} & set(vars(fit))
+    assert fitted() == set()
+    model.smoothed_age(fit, train.select("item_age"))
+    assert fitted() == {"user", "age"}
+    model.attach_terms(train, fit, ["m6"])
+    assert fitted() == {"user", "age", "tenure"}
