@@ -725,6 +725,21 @@ def latent_factor_model(spark: SparkSession, data_dir: str, lam: float = LAM) ->
     return tastes.factor_model(RatingData(spark, data_dir), lam)
 
 
+@frees_tables
+def least_squares_effects(spark: SparkSession, data_dir: str, lam: float = LAM) -> DataFrame:
+    """Movie and user effects fitted together instead of one after the other.
+
+    Writes the effects and the errors of both ways on the new export.
+    """
+    return tastes.least_squares_effects(RatingData(spark, data_dir), lam)
+
+
+@frees_tables
+def taste_components(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` hidden tastes that explain most of what the effects leave over, and the movies that mark them."""
+    return tastes.taste_components(RatingData(spark, data_dir), k)
+
+
 @frees_tables
 def similar_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For each movie, the ``k`` others that the same users like and dislike with it."""
