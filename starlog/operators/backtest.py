@@ -1,9 +1,9 @@
 """How a model fitted on the past scores later years.
 
 Every year but the first is a cutoff: the movie and user effects are fitted on
-all earlier ratings and score the ratings from that year on.  Each movie and
-user carries its effects for all cutoffs in one map, so the ratings meet each
-table once, however many cutoffs there are.
+all earlier ratings and score the ratings from that year on.  A movie's effects
+for all cutoffs are one map, which a rating meets and leaves at once: what goes
+on, to its user, is one number per cutoff.
 """
 
 from __future__ import annotations
@@ -35,14 +35,14 @@ def yearly_backtest(ratings: DataFrame, lam: float) -> DataFrame:
     shrunk = (F.col("total") - F.col("n") * mu) / (F.col("n") + F.lit(lam))
     entry = F.struct("cutoff", F.struct(raw.alias("raw"), shrunk.alias("shrunk")))
     movies = cut_lineage(past.groupBy("movie_id").agg(F.map_from_entries(F.collect_list(entry)).alias("b_item")))
-    rows = cut_lineage(lookup(ratings, movies, "movie_id"))
+    rows = lookup(ratings, movies, "movie_id")
 
     left = F.col("rating") - mu - F.try_element_at("b_item", F.col("cutoff"))["raw"]
-    users = rows.select("user_id", "rating", "b_item", later).groupBy("user_id", "cutoff").agg(F.avg(left).alias("b"))
-    users = cut_lineage(users.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("cutoff", "b"))).alias("b_user")))
+    users = rows.select("user_id", "rating", "b_item", later).groupBy("user_id", "cutoff").agg(F.avg(left).alias("b_user"))
     known = F.explode(F.filter(cutoffs, lambda c: c <= F.col("year"))).alias("cutoff")
-    scored = lookup(rows, users, "user_id").select("year", "rating", "b_item", "b_user", known)
-    error = F.col("rating") - mu - F.try_element_at("b_item", F.col("cutoff"))["shrunk"] - F.try_element_at("b_user", F.col("cutoff"))
-    return scored.select("cutoff", "year", error.alias("error")).groupBy("cutoff", "year").agg(
+    left = F.col("rating") - mu - F.try_element_at("b_item", F.col("cutoff"))["shrunk"]
+    later_rows = rows.select("user_id", "year", "rating", "b_item", known).select("user_id", "cutoff", "year", left.alias("left"))
+    scored = lookup(later_rows, cut_lineage(users), ["user_id", "cutoff"])
+    return scored.select("cutoff", "year", (F.col("left") - F.col("b_user")).alias("error")).groupBy("cutoff", "year").agg(
         F.count("*").alias("n"), F.count_if(F.col("error").isNull()).alias("n_cold"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse")
     )

@@ -9,6 +9,8 @@ attached to the training rows by :func:`starlog.operators.joins.lookup`.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,13 @@ def global_mean(train: DataFrame, value: str = "rating") -> DataFrame:
     return train.agg(F.avg(value).alias("mu"), F.count(F.lit(1)).alias("n"))
 
 
+def _number(mean: float | None) -> float:
+    return math.nan if mean is None else float(mean)
+
+
 def mean_value(train: DataFrame, value: str = "rating") -> float:
-    """The training mean as a number, for use as a literal in later plans."""
-    return float(train.agg(F.avg(value)).first()[0])
+    """The training mean as a number, for use as a literal in later plans; NaN without rows."""
+    return _number(train.agg(F.avg(value)).first()[0])
 
 
 def key_totals(train: DataFrame, key: str = "movie_id") -> DataFrame:
@@ -37,8 +43,8 @@ def key_totals(train: DataFrame, key: str = "movie_id") -> DataFrame:
 
 
 def totals_mean(totals: DataFrame) -> float:
-    """The mean rating of all rows behind a totals table."""
-    return float(totals.agg(F.sum("total") / F.sum("n")).first()[0])
+    """The mean rating of all rows behind a totals table; NaN without rows."""
+    return _number(totals.agg(F.sum("total") / F.sum("n")).first()[0])
 
 
 def residual_stats(totals: DataFrame, mu: float, key: str = "movie_id") -> DataFrame:

@@ -637,14 +637,14 @@ def best_joint_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     d = RatingData(spark, data_dir)
     out = new_run_dir(spark, "best_joint_penalty")
     curve = publish(tu.cv_curve(cv_joint_penalty(spark, data_dir)), f"{out}/curve")
-    lam, mean_rmse = tu.best_penalty(curve).first()
+    lam, mean_rmse = tu.chosen_or(tu.best_penalty(curve), LAM)
     totals = d.movie_totals()
     mu = fx.totals_mean(totals)
     b_item = publish(fx.movie_effect(totals, mu, lam), f"{out}/effects/movie")
     b_user = publish(fx.user_effect(d.clean(), mu, b_item, lam), f"{out}/effects/user")
     scored = fx.attach(fx.attach(d.new_rows(), b_item, "movie_id", "b_item"), b_user, "user_id", "b_user")
     error = md.rmse(scored.withColumn("prediction", F.lit(mu) + F.col("b_item") + F.col("b_user")))
-    return error.select(F.lit(lam).alias("lam"), F.lit(mean_rmse).alias("mean_rmse"), "n", "n_unscored", "rmse", "rmse_scored")
+    return error.select(F.lit(lam).alias("lam"), F.lit(mean_rmse).cast("double").alias("mean_rmse"), "n", "n_unscored", "rmse", "rmse_scored")
 
 
 @frees_tables

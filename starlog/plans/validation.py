@@ -1,6 +1,6 @@
 """End-to-end validation of the final model.
 
-1. Split the enriched ratings into train, test and validation, with no
+1. Split the clean ratings into train, test and validation, with no
    cold-start rows in test or validation; write the split table.
 2. Tune the movie penalty by ten-fold cross-validation on the train rows;
    write the penalty grid, its curve and the chosen penalty.
@@ -22,19 +22,26 @@ from starlog.operators import effects as fx
 from starlog.operators import model as md
 from starlog.operators import sampling as sp
 from starlog.operators import tuning as tu
-from starlog.operators.features import first_activity, with_item_age, with_tenure
+from starlog.operators.features import attach_movies, first_activity, with_item_age, with_tenure
 from starlog.operators.joins import lookup
 from starlog.operators.recommend import latest_ratings, places_of_hidden
-from starlog.plans.base import RatingData
+from starlog.plans.base import TRAIN_COLUMNS, RatingData
 from starlog.session import cut_lineage, new_run_dir, publish
 
 RATING_COLS = ["user_id", "movie_id", "rating", "ts"]
 
 
-def _features(split: DataFrame) -> DataFrame:
+def _split(d: RatingData, out: str) -> DataFrame:
+    """Write and return the rating columns with their split."""
+    base = cut_lineage(d.clean().select(*RATING_COLS))
+    return publish(sp.train_test_validation(base, materialise=cut_lineage), f"{out}/split")
+
+
+def _features(split: DataFrame, movies: DataFrame) -> DataFrame:
     """Features of every split row; tenure counts from the first rating in train or test."""
     first = first_activity(split.filter(F.col("split").isin("train", "test")))
-    return cut_lineage(with_tenure(with_item_age(split), first))
+    rows = with_tenure(with_item_age(attach_movies(split, movies)), first)
+    return cut_lineage(rows.select(*TRAIN_COLUMNS, "split"))
 
 
 def _rows_of(feats: DataFrame, split: str) -> DataFrame:
@@ -52,8 +59,7 @@ def validate_model(d: RatingData, last_key: str = "user_id", job: str = "validat
     """One row: ``lam, n_validation, n_unscored, rmse, rmse_scored``."""
     spark = d.spark
     out = new_run_dir(spark, job)
-    base = cut_lineage(d.enriched())
-    split = publish(sp.train_test_validation(base, materialise=cut_lineage), f"{out}/split")
+    split = _split(d, out)
 
     train_rows = split.filter(F.col("split") == "train")
     folded = sp.stratified_folds(cut_lineage(train_rows.select(*RATING_COLS)), 10, 87)
@@ -61,9 +67,9 @@ def validate_model(d: RatingData, last_key: str = "user_id", job: str = "validat
     grid = publish(tu.cv_item_penalty(warm), f"{out}/penalty_grid")
     curve = tu.cv_curve(grid)
     chosen = publish(tu.best_penalty(curve), f"{out}/chosen_penalty")
-    lam = float(chosen.first()["lam"])
+    lam, _ = tu.chosen_or(chosen, md.DEFAULT_LAM)
 
-    feats = _features(split)
+    feats = _features(split, d.movies())
     fit = md.fit_ladder(_rows_of(feats, "train"), lam, last_key=last_key)
     _write_effects(fit, feats, out)
 
@@ -87,8 +93,7 @@ def validate_given_penalty(d: RatingData, lam: float = md.DEFAULT_LAM) -> DataFr
     ``split, model, lam, n, n_unscored, rmse, rmse_scored``.
     """
     out = new_run_dir(d.spark, "validate_given_penalty")
-    split = publish(sp.train_test_validation(cut_lineage(d.enriched()), materialise=cut_lineage), f"{out}/split")
-    feats = _features(split)
+    feats = _features(_split(d, out), d.movies())
     fit = md.fit_ladder(_rows_of(feats, "train"), lam, with_genres=True)
     _write_effects(fit, feats, out)
     publish(fit.genre, f"{out}/effects/genre")

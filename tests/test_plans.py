@@ -8,7 +8,8 @@ import io
 
 import pytest
 
-from starlog.operators import model
+from starlog.operators import model, tuning
+from starlog.operators.joins import BROADCAST_CONF
 from starlog.plans import jobs
 from starlog.plans.base import RatingData
 
@@ -59,3 +60,17 @@ def test_only_the_stages_read_are_fitted(spark, sf0001):
     assert fitted() == {"user", "age"}
     model.attach_terms(train, fit, ["m6"])
     assert fitted() == {"user", "age", "tenure"}
+
+
+def test_joint_search_shuffles_by_user_without_arrays(spark):
+    rows = spark.createDataFrame([(u, 0, m, 3.0, 1, True) for u in range(6) for m in range(4)], "user_id long, _salt int, movie_id long, rating double, fold int, is_warm boolean")
+    sums = spark.createDataFrame([(m, 6, 18.0, [1, 2], [3.0, float(m)]) for m in range(4)], "movie_id long, N_i long, T_i double, m_f array<int>, S_f array<double>")
+    small = tuning._by_user(rows, sums)
+    shuffle = next(part for part in _plan(small).split("\n\n") if "Exchange\n" in part and "hashpartitioning(user_id" in part)
+    assert "rating" in shuffle and "S_f" not in shuffle and "m_f" not in shuffle
+    spark.conf.set(BROADCAST_CONF, "1")
+    try:
+        large = tuning._by_user(rows, sums)
+    finally:
+        spark.conf.unset(BROADCAST_CONF)
+    assert sorted(large.collect()) == sorted(small.collect()) and small.count() == 24

@@ -20,11 +20,12 @@ def tables_dir(spark, scratch_dir):
     spark.conf.set(OUTPUT_CONF, before)
 
 
-def _predictions(spark, tables_dir, lam, monkeypatch):
+def _predictions(spark, data_dir, tables_dir, lam, monkeypatch):
     """Split rows with both models' predictions, and the fitted effects."""
     monkeypatch.setattr(brute, "LAM", lam)
     [path] = glob.glob(f"{tables_dir}/*/*/split")
-    rows = spark.read.parquet(path).toPandas()
+    movies = spark.read.parquet(f"{data_dir}/movies.parquet").toPandas()
+    rows = spark.read.parquet(path).toPandas().merge(movies, on="movie_id", how="left")
     first = rows[rows["split"] != "validation"].groupby("user_id")["ts"].min()
     rows["item_age"] = brute._year_month(rows["ts"])[0] - brute._release_year(rows["title"])
     rows["tenure"] = brute._tenure(rows["ts"], rows["user_id"].map(first))
@@ -42,8 +43,9 @@ def _predictions(spark, tables_dir, lam, monkeypatch):
 
 @pytest.mark.parametrize("folder", ["sf0001", "odd_dir"])
 def test_errors_for_a_given_penalty(spark, request, tables_dir, monkeypatch, folder):
-    got = jobs.validate_given_penalty(spark, request.getfixturevalue(folder), lam=3.5).toPandas()
-    rows = _predictions(spark, tables_dir, 3.5, monkeypatch)
+    data_dir = request.getfixturevalue(folder)
+    got = jobs.validate_given_penalty(spark, data_dir, lam=3.5).toPandas()
+    rows = _predictions(spark, data_dir, tables_dir, 3.5, monkeypatch)
     assert sorted(zip(got["split"], got["model"])) == [(s, m) for s in ("test", "validation") for m in ("coded", "stated")]
     for r in got.itertuples():
         part = rows[rows["split"] == r.split]
@@ -54,7 +56,7 @@ def test_errors_for_a_given_penalty(spark, request, tables_dir, monkeypatch, fol
 
 def test_error_with_the_tuned_penalty(spark, sf0001, tables_dir, monkeypatch):
     r = jobs.validate_final_model(spark, sf0001).first()
-    rows = _predictions(spark, tables_dir, r["lam"], monkeypatch)
+    rows = _predictions(spark, sf0001, tables_dir, r["lam"], monkeypatch)
     part = rows[rows["split"] == "validation"]
     assert (r["n_validation"], r["n_unscored"]) == (len(part), part["coded"].isna().sum())
     assert np.isclose(r["rmse_scored"], np.sqrt(((part["coded"] - part["rating"]) ** 2).mean()), rtol=1e-9)
