@@ -201,6 +201,15 @@ def salt_large_keys(
     return tagged.withColumn(SALT, salt.cast("int")).drop("_parts")
 
 
+def laid_by_user(rows: DataFrame, rows_per_task: int) -> DataFrame:
+    """``rows`` dealt by user, one shuffle for all later sums by user; persist them to keep that.
+
+    For tables with a user and a movie once at most: no user has more rows than there are movies.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // rows_per_task + 1)
+    return rows.repartition(tasks, "user_id")
+
+
 def null_safe_equal(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
     """Join condition equal on every column, with null equal to null."""
     cond = None

@@ -5,8 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from starlog.operators.components import principal_components
+from starlog.operators.joins import laid_by_user
 from starlog.operators.least_squares import joint_effects
 from starlog.plans import jobs
 from starlog.plans.base import RatingData
@@ -88,3 +91,15 @@ def test_components_of_small_grids(spark):
     assert_components(principal_components(spark.createDataFrame(cells, CELLS)).toPandas(), cells, 5)
     for nothing in ([], [(1, 1, 0.0), (2, 1, 0.0)], [(1, 1, 2.0), (2, 1, 2.0)], [(1, 1, 1.5), (1, 2, -1.0)]):
         assert principal_components(spark.createDataFrame(nothing, CELLS)).count() == 0
+
+
+def test_sums_by_user_shuffle_nothing_once_laid_out(spark):
+    rows = spark.createDataFrame([(u, m, 1.0) for u in range(9) for m in range(4)], CELLS)
+    laid = laid_by_user(rows, 10).sortWithinPartitions("user_id").persist()
+    movies = F.broadcast(rows.select("movie_id").distinct())
+    met = laid.join(movies, "movie_id").select("user_id", F.sum("d").over(Window.partitionBy("user_id")).alias("total"))
+    assert {(r.user_id, r.total) for r in met.collect()} == {(u, 4.0) for u in range(9)}
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    own = [line for line in plan.split("InMemoryRelation")[0].splitlines() if "Exchange hashpartitioning(user_id" in line]
+    assert "InMemoryRelation" in plan and not own
+    laid.unpersist()
