@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starlog.operators import components
 from starlog.operators.components import principal_components
 from starlog.operators.joins import laid_by_user
 from starlog.operators.least_squares import joint_effects
@@ -103,3 +105,17 @@ def test_sums_by_user_shuffle_nothing_once_laid_out(spark):
     own = [line for line in plan.split("InMemoryRelation")[0].splitlines() if "Exchange hashpartitioning(user_id" in line]
     assert "InMemoryRelation" in plan and not own
     laid.unpersist()
+
+
+def test_users_that_go_on_in_the_next_batch(monkeypatch):
+    monkeypatch.setattr(components, "_CHUNK", 8)
+    draw = np.random.default_rng(2)
+    users = np.repeat(np.arange(12), draw.integers(1, 20, 12))
+    movies, d = np.concatenate([np.arange((users == u).sum()) for u in range(12)]), draw.normal(size=len(users))
+    block, grid = draw.normal(size=(20, 2)), np.zeros((12, 20))
+    grid[users, movies] = d
+    whole = pa.table({"user_id": users, "movie_id": movies, "d": d, "v": list(block[movies])})
+    got = np.zeros((20, 2))
+    for batch in components._to_users_and_back(2)(iter(whole.to_batches(max_chunksize=5))):
+        np.add.at(got, batch["movie_id"].to_numpy(), np.stack(batch["image"].to_pylist()))
+    assert np.allclose(got, grid.T @ (grid @ block))
