@@ -38,6 +38,14 @@ def attach_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def attach_aged_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """As :func:`with_item_age` over :func:`attach_movies`, reading each title once instead of once per rating."""
+    catalogue = movies.select("movie_id", "title", "genres", release_year("title").alias("release_year"))
+    rows = lookup(ratings, catalogue, "movie_id").withColumn("rated_at", rated_at("ts"))
+    rows = rows.withColumn("item_age", item_age("ts", "release_year"))
+    return rows.select(*ratings.columns, "title", "genres", "rated_at", "release_year", "item_age")
+
+
 def first_activity(ratings: DataFrame) -> DataFrame:
     """Per user: earliest rating time and its calendar year."""
     return (
@@ -93,6 +101,14 @@ def rating_features(enriched: DataFrame, first: DataFrame | None = None) -> Data
     return out.select(*FEATURE_COLUMNS)
 
 
+def log_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """:func:`rating_features` of ratings without titles, which join after the rows have met their users.
+
+    ``ratings`` are read several times, so they should be saved.
+    """
+    return attach_aged_movies(with_tenure(ratings, first_activity(ratings)), movies).select(*FEATURE_COLUMNS)
+
+
 def score_features(rows: DataFrame, movies: DataFrame, first: DataFrame) -> DataFrame:
     """Features of new rows: title from ``movies``, ages, tenure against ``first``."""
     enriched = attach_movies(rows, movies)

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from starlog.operators.effects import key_totals
-from starlog.operators.features import attach_movies, first_activity, rating_features, score_features, with_item_age
+from starlog.operators.features import attach_aged_movies, attach_movies, first_activity, log_features, score_features
 from starlog.session import cut_lineage, use_utc
 from starlog.sources.clean import clean_ratings
 from starlog.sources.lines import parse_rating_lines
@@ -58,11 +58,11 @@ class RatingData:
 
     def features(self) -> DataFrame:
         """Enriched ratings with time features."""
-        return self._get("features", lambda: rating_features(self.enriched()))
+        return self._get("features", lambda: log_features(cut_lineage(self.clean()), self.movies()))
 
     def aged(self) -> DataFrame:
         """Enriched ratings with the movie's age at rating."""
-        return self._get("aged", lambda: with_item_age(self.enriched()))
+        return self._get("aged", lambda: attach_aged_movies(self.clean(), self.movies()))
 
     def movie_totals(self) -> DataFrame:
         """Per movie: the sum and number of its clean ratings, saved once."""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlog.operators import model as md
-from starlog.operators.features import attach_movies, rating_features
-from starlog.plans.base import RatingData
+from starlog.operators.features import log_features
+from starlog.plans.base import TRAIN_COLUMNS, RatingData
 from starlog.session import cut_lineage, new_run_dir, publish
 from starlog.sources.clean import RATING_COLUMNS, quarantined_ratings
 from starlog.sources.lines import parse_movie_lines, parse_rating_lines
@@ -60,6 +60,6 @@ def retrain(d: RatingData, lam: float = md.DEFAULT_LAM) -> DataFrame:
     movies = publish(updated_catalogue(d.movies(), new_movies), f"{out}/movies")
     log = d.clean().unionByName(new.select(*RATING_COLUMNS)).dropDuplicates(RATING_COLUMNS)
     log = publish(log, f"{out}/ratings")
-    train = cut_lineage(rating_features(attach_movies(log, movies)))
+    train = cut_lineage(log_features(log, movies).select(*TRAIN_COLUMNS))
     fit = md.fit_ladder(train, lam)
     return publish(model_table(fit, train), f"{out}/model")

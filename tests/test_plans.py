@@ -74,3 +74,13 @@ def test_joint_search_shuffles_by_user_without_arrays(spark):
     finally:
         spark.conf.unset(BROADCAST_CONF)
     assert sorted(large.collect()) == sorted(small.collect()) and small.count() == 24
+
+
+def test_titles_join_after_ratings_have_met_their_users(spark, sf0001):
+    """With more users than can be broadcast, no title is shuffled."""
+    spark.conf.set("spark.starlog.broadcast.maxBytes", "20000")
+    try:
+        plan = RatingData(spark, sf0001).features()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.starlog.broadcast.maxBytes")
+    assert plan.index("BroadcastHashJoin [movie_id") < plan.index("SortMergeJoin [user_id")
