@@ -84,3 +84,11 @@ def test_titles_join_after_ratings_have_met_their_users(spark, sf0001):
     finally:
         spark.conf.unset("spark.starlog.broadcast.maxBytes")
     assert plan.index("BroadcastHashJoin [movie_id") < plan.index("SortMergeJoin [user_id")
+
+
+def test_the_age_effect_cleans_the_log_once(spark, sf0001, monkeypatch):
+    seen = []
+    effect = jobs.fx.movie_age_effect
+    monkeypatch.setattr(jobs.fx, "movie_age_effect", lambda rows, *rest: seen.append(_plan(rows)) or effect(rows, *rest))
+    assert jobs.movie_age_effect(spark, sf0001).count() > 0
+    assert "starlog-saved" in seen[0] and "In(rating" not in seen[0]
