@@ -88,3 +88,16 @@ def test_bucket_count_grows_with_the_table():
     assert bucket_count(BUCKETS * ROWS_PER_BUCKET) == BUCKETS
     assert bucket_count(BUCKETS * ROWS_PER_BUCKET + 1) == BUCKETS + 1
     assert bucket_count(10**15) == MAX_BUCKETS
+
+
+def test_keys_counted_before_are_not_counted_again(spark, monkeypatch):
+    from starlog.operators import joins
+
+    fact = spark.createDataFrame([(1, i) for i in range(9)] + [(2, 0), (None, 1)], "k bigint, v bigint")
+    table = spark.createDataFrame([(1, "one", 9), (2, "two", 1), (None, "none", 1)], "k bigint, name string, n bigint")
+    want = sorted(fact.join(table.drop("n"), "k", "left").collect(), key=str)
+    monkeypatch.setattr(joins, "hot_keys", lambda *_: pytest.fail("counted the rows"))
+    assert sorted(lookup(fact, table, "k", broadcast_bytes=1, counts="n").collect(), key=str) == want
+    monkeypatch.setattr(joins, "ROWS_PER_GROUP", 5)
+    spread = lookup(fact, table, "k", broadcast_bytes=1, counts="n")
+    assert "_starlog_hot" in _plan(spread) and sorted(spread.collect(), key=str) == want

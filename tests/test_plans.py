@@ -92,3 +92,12 @@ def test_the_age_effect_cleans_the_log_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(jobs.fx, "movie_age_effect", lambda rows, *rest: seen.append(_plan(rows)) or effect(rows, *rest))
     assert jobs.movie_age_effect(spark, sf0001).count() > 0
     assert "starlog-saved" in seen[0] and "In(rating" not in seen[0]
+
+
+def test_folds_are_ranked_once(spark, sf0001, monkeypatch):
+    """The marking of warm rows reads the folds several times, so it is given saved ones."""
+    seen = []
+    warm = jobs.sp.warm_fold_rows
+    monkeypatch.setattr(jobs.sp, "warm_fold_rows", lambda folded: seen.append(_plan(folded)) or warm(folded))
+    assert jobs.cv_joint_penalty(spark, sf0001).count() == 510
+    assert "starlog-saved" in seen[0] and "Window" not in seen[0]
