@@ -107,6 +107,16 @@ def test_backtest_of_no_ratings(spark):
     assert yearly_backtest(spark.createDataFrame([], "user_id bigint, movie_id bigint, rating double, year int"), 2.2).count() == 0
 
 
+def test_backtest_reads_users_in_parts(spark, sf0001, monkeypatch):
+    """Cutting a user's ratings anywhere changes nothing, and no rating is repeated for each cutoff."""
+    rows = jobs.clean_ratings(spark, sf0001).selectExpr("user_id % 7 as user_id", "movie_id", "rating", "year(timestamp_seconds(ts)) as year")
+    whole = yearly_backtest(rows, 2.2)
+    assert "Generate" not in whole._jdf.queryExecution().toString()
+    monkeypatch.setattr("starlog.operators.backtest._CELLS_PER_CHUNK", 500)
+    parts = yearly_backtest(rows, 2.2).toPandas().set_index(["cutoff", "year"]).sort_index()
+    assert np.allclose(parts.to_numpy(float), whole.toPandas().set_index(["cutoff", "year"]).sort_index().to_numpy(float), equal_nan=True)
+
+
 def test_retraining(spark, sf0001, scratch_dir):
     before = spark.conf.get(OUTPUT_CONF)
     spark.conf.set(OUTPUT_CONF, scratch_dir)
