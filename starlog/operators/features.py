@@ -47,15 +47,16 @@ def attach_aged_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def first_activity(ratings: DataFrame) -> DataFrame:
-    """Per user: earliest rating time and its calendar year."""
+    """Per user: earliest rating time, its calendar year, and the number of ratings ``n``."""
     return (
         ratings.groupBy("user_id")
-        .agg(F.min("ts").alias("first_ts"))
+        .agg(F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("n"))
         .select(
             "user_id",
             rated_at("first_ts").alias("first_rated_at"),
             F.year(rated_at("first_ts")).alias("first_year"),
             "first_ts",
+            "n",
         )
     )
 
@@ -83,8 +84,9 @@ def with_tenure(df: DataFrame, first: DataFrame) -> DataFrame:
     """
     # Saved once, so measuring it for the join and joining it read the
     # per-user table instead of aggregating the rating rows twice.
-    firsts = cut_lineage(first.select("user_id", "first_rated_at", "first_year", "first_ts"))
-    joined = lookup(df, firsts, "user_id")
+    # Users with very many ratings in it are taken to have many in the rows.
+    firsts = cut_lineage(first.select("user_id", "first_rated_at", "first_year", "first_ts", F.col("n").alias("_rated")))
+    joined = lookup(df, firsts, "user_id", counts="_rated")
     return joined.withColumn(
         "tenure",
         F.when(F.col("first_ts").isNotNull(), tenure_years("ts", "first_ts")),

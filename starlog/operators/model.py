@@ -113,7 +113,7 @@ class LadderFit:
 
     @cached_property
     def _with_user(self) -> DataFrame:
-        return cut_lineage(lookup(self.rows.drop("_b_raw"), self.user.select("user_id", "b_user"), "user_id"))
+        return cut_lineage(lookup(self.rows.drop("_b_raw"), self.user.select("user_id", "b_user", "n"), "user_id", counts="n"))
 
     @cached_property
     def _with_age(self) -> DataFrame:
@@ -136,10 +136,10 @@ def fit_ladder(
     """The ladder over ``train`` (rows of rating features); ``with_genres`` keeps the column that ``genre`` needs."""
     mu = fx.mean_value(train)
     totals = cut_lineage(fx.key_totals(train))
-    both = totals.select("movie_id", fx.shrunk_mean(mu).alias("_b_raw"), fx.shrunk_mean(mu, lam).alias("b_item"))
+    both = totals.select("movie_id", fx.shrunk_mean(mu).alias("_b_raw"), fx.shrunk_mean(mu, lam).alias("b_item"), "n")
     keep = ["user_id", "movie_id", "rating", "item_age", "tenure"]
     keep += [k for k in [last_key, *(["genres"] if with_genres else [])] if k not in keep]
-    rows = lookup(train.select(*dict.fromkeys(keep)), both, "movie_id")
+    rows = lookup(train.select(*dict.fromkeys(keep)), both, "movie_id", counts="n")
     return LadderFit(mu, lam, totals, rows, last_key, age_below, age_span, tenure_span)
 
 

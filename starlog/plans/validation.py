@@ -22,7 +22,7 @@ from starlog.operators import effects as fx
 from starlog.operators import model as md
 from starlog.operators import sampling as sp
 from starlog.operators import tuning as tu
-from starlog.operators.features import attach_movies, first_activity, with_item_age, with_tenure
+from starlog.operators.features import attach_aged_movies, first_activity, with_tenure
 from starlog.operators.joins import lookup
 from starlog.operators.recommend import latest_ratings, places_of_hidden
 from starlog.plans.base import TRAIN_COLUMNS, RatingData
@@ -38,9 +38,12 @@ def _split(d: RatingData, out: str) -> DataFrame:
 
 
 def _features(split: DataFrame, movies: DataFrame) -> DataFrame:
-    """Features of every split row; tenure counts from the first rating in train or test."""
+    """Features of every split row; tenure counts from the first rating in train or test.
+
+    Titles join last, so that the rows meet their users without them.
+    """
     first = first_activity(split.filter(F.col("split").isin("train", "test")))
-    rows = with_tenure(with_item_age(attach_movies(split, movies)), first)
+    rows = attach_aged_movies(with_tenure(split, first), movies)
     return cut_lineage(rows.select(*TRAIN_COLUMNS, "split"))
 
 
@@ -62,7 +65,7 @@ def validate_model(d: RatingData, last_key: str = "user_id", job: str = "validat
     split = _split(d, out)
 
     train_rows = split.filter(F.col("split") == "train")
-    folded = sp.stratified_folds(cut_lineage(train_rows.select(*RATING_COLS)), 10, 87)
+    folded = cut_lineage(sp.stratified_folds(cut_lineage(train_rows.select(*RATING_COLS)), 10, 87))
     warm = cut_lineage(sp.warm_fold_rows(folded))
     grid = publish(tu.cv_item_penalty(warm), f"{out}/penalty_grid")
     curve = tu.cv_curve(grid)

@@ -10,7 +10,7 @@ import pytest
 
 from starlog.operators import model, tuning
 from starlog.operators.joins import BROADCAST_CONF
-from starlog.plans import jobs
+from starlog.plans import base, jobs, validation
 from starlog.plans.base import RatingData
 
 
@@ -101,3 +101,11 @@ def test_folds_are_ranked_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(jobs.sp, "warm_fold_rows", lambda folded: seen.append(_plan(folded)) or warm(folded))
     assert jobs.cv_joint_penalty(spark, sf0001).count() == 510
     assert "starlog-saved" in seen[0] and "Window" not in seen[0]
+
+
+def test_validation_features_meet_their_users_without_titles(spark, sf0001, monkeypatch):
+    d, seen = RatingData(spark, sf0001), []
+    tenure = validation.with_tenure
+    monkeypatch.setattr(validation, "with_tenure", lambda rows, first: seen.append(rows.columns) or tenure(rows, first))
+    feats = validation._features(d.clean().selectExpr("*", "'train' as split"), d.movies())
+    assert seen and "title" not in seen[0] and feats.where("item_age is not null").count() > 0
