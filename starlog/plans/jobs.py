@@ -454,11 +454,12 @@ def effect_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They show the effects' shape, and where thinly supported ages bend them.
     """
-    age = cut_lineage(movie_age_effect(spark, data_dir).where("item_age is not null"))
+    fit = _ladder(RatingData(spark, data_dir))
+    age = fit.age.where("item_age is not null")
     curves = [
         ("age", trend_curve(age, "item_age", "b_age", 0.2, 80)),
         ("age_trimmed", trend_curve(fx.trim_effect(age, "item_age", 87), "item_age", "b_age", 0.2, 80)),
-        ("tenure", trend_curve(tenure_effect(spark, data_dir), "tenure", "b_tenure", 0.5, 80)),
+        ("tenure", trend_curve(fit.tenure, "tenure", "b_tenure", 0.5, 80)),
     ]
     named = [c.select(F.lit(name).alias("curve"), "pos", "x", "fit") for name, c in curves]
     return named[0].unionByName(named[1]).unionByName(named[2])

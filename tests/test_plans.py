@@ -109,3 +109,10 @@ def test_validation_features_meet_their_users_without_titles(spark, sf0001, monk
     monkeypatch.setattr(validation, "with_tenure", lambda rows, first: seen.append(rows.columns) or tenure(rows, first))
     feats = validation._features(d.clean().selectExpr("*", "'train' as split"), d.movies())
     assert seen and "title" not in seen[0] and feats.where("item_age is not null").count() > 0
+
+
+def test_effect_curves_fit_one_model(spark, sf0001, monkeypatch):
+    cleaned = []
+    clean = base.clean_ratings
+    monkeypatch.setattr(base, "clean_ratings", lambda rows: cleaned.append(1) or clean(rows))
+    assert jobs.effect_curves(spark, sf0001).count() == 240 and len(cleaned) == 1
