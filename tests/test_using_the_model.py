@@ -83,6 +83,18 @@ def test_picks_run_out_and_skip_rated_movies(spark):
     assert sorted(got) == [(1, 1, 5, 3.0), (1, 2, 3, 2.0), (1, 3, 0, 1.0), (2, 1, 5, 4.0), (3, 1, 4, 5.0), (3, 2, 5, 5.0), (3, 3, 2, 4.0)]
 
 
+def test_ratings_far_down_the_order_are_left_out_early(spark, monkeypatch):
+    from starlog.operators import recommend
+
+    joined, lookup = [], recommend.lookup
+    monkeypatch.setattr(recommend, "lookup", lambda rows, table, *rest: joined.append(table) or lookup(rows, table, *rest))
+    users = spark.createDataFrame([(1, 0.0)], "user_id bigint, user_score double")
+    movies = spark.range(100).selectExpr("id as movie_id", "'' as title", "double(-id) as movie_score")
+    rated = spark.createDataFrame([(1, 0), (1, 2), (1, 99)], "user_id bigint, movie_id bigint")
+    assert sorted(r.movie_id for r in best_unrated(users, movies, rated, 3).collect()) == [1, 3, 4]
+    assert joined[0].count() == 5
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd_dir"])
 def test_yearly_backtest(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
