@@ -49,7 +49,7 @@ class LadderFit:
 
     The two large lookups, by movie and by user, are joined to the training
     rows once each: both movie effects arrive in one join, the user effect in
-    a second, and the rows carrying them are saved.  The age, tenure and last
+    a second, and what they leave of each rating is saved.  The age, tenure and last
     stages read those rows and add only the age and tenure effects, whose
     tables are bounded by the calendar and are broadcast.
     """
@@ -86,7 +86,7 @@ class LadderFit:
     @cached_property
     def age(self) -> DataFrame:
         """``item_age, b_age, n``."""
-        return self._effect(self._with_user, "item_age", "b_age", "b_item", "b_user")
+        return self._later_effect(self._with_user, "item_age", "b_age")
 
     @cached_property
     def age_points(self) -> DataFrame:
@@ -96,24 +96,31 @@ class LadderFit:
     @cached_property
     def tenure(self) -> DataFrame:
         """``tenure, b_tenure, n``."""
-        return self._effect(self._with_age, "tenure", "b_tenure", "b_item", "b_user", "b_age")
+        return self._later_effect(self._with_age, "tenure", "b_tenure", "b_age")
 
     @cached_property
     def last(self) -> DataFrame:
         """``last_key, b_last, n``."""
-        return self._effect(self._with_tenure, self.last_key, "b_last", "b_item", "b_user", "b_age", "b_tenure")
+        return self._later_effect(self._with_tenure, self.last_key, "b_last", "b_age", "b_tenure")
 
     @cached_property
     def genre(self) -> DataFrame:
         """``genres, b_genre, n``; the ladder must have been given the genres."""
-        return self._effect(self._with_tenure, "genres", "b_genre", "b_item", "b_user", "b_age", "b_tenure")
+        return self._later_effect(self._with_tenure, "genres", "b_genre", "b_age", "b_tenure")
 
     def _effect(self, rows: DataFrame, key: str, name: str, *earlier: str, lam: float = 0.0) -> DataFrame:
         return cut_lineage(fx.group_effect(rows, key, fx.residual(self.mu, *earlier), name, lam))
 
+    def _later_effect(self, rows: DataFrame, key: str, name: str, *earlier: str) -> DataFrame:
+        left = reduce(lambda r, e: r - F.col(e), earlier, F.col("_left"))
+        return cut_lineage(fx.group_effect(rows, key, left, name))
+
     @cached_property
     def _with_user(self) -> DataFrame:
-        return cut_lineage(lookup(self.rows.drop("_b_raw"), self.user.select("user_id", "b_user", "n"), "user_id", counts="n"))
+        """The keys of the later effects and ``_left``, what the movie and user effects leave of each rating."""
+        rows = lookup(self.rows.drop("_b_raw"), self.user.select("user_id", "b_user", "n"), "user_id", counts="n")
+        keys = [c for c in rows.columns if c not in ("rating", "b_item", "b_user")]
+        return cut_lineage(rows.select(*keys, fx.residual(self.mu, "b_item", "b_user").alias("_left")))
 
     @cached_property
     def _with_age(self) -> DataFrame:

@@ -13,13 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starlog.operators.effects import key_totals
 from starlog.operators.features import attach_aged_movies, attach_movies, first_activity, log_features, score_features
-from starlog.session import cut_lineage, use_utc
+from starlog.session import cut_lineage, save_by_key, use_utc
 from starlog.sources.clean import clean_ratings
 from starlog.sources.lines import parse_rating_lines
 from starlog.sources.tables import read_rating_lines, read_movies_table, read_ratings_table
 
 #: What the model jobs read of a training row; titles are left behind once they gave the age.
 TRAIN_COLUMNS = ("user_id", "movie_id", "rating", "ts", "genres", "item_age", "tenure")
+# Ratings that a task reads of tables laid by user.
+ROWS_PER_TASK = 1_000_000
+
+
+def by_user_tasks(rows: DataFrame) -> int:
+    """Tasks to lay a table of ratings in; with fewer than the shuffle has, a join would shuffle it again."""
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() // ROWS_PER_TASK + 1)
 
 
 @dataclass
@@ -52,10 +59,20 @@ class RatingData:
         """Valid ratings, each distinct row once."""
         return self._get("clean", lambda: clean_ratings(self.ratings()))
 
+    def tasks(self) -> int:
+        """Tasks that tables of about the log's size are laid in."""
+        return self._get("tasks", lambda: by_user_tasks(self.ratings()))
+
+    def by_user(self, rows: DataFrame) -> DataFrame:
+        """Save rows of about the log's size laid by user, so that later sums and joins by user don't shuffle them."""
+        return save_by_key(rows, "user_id", self.tasks())
+
     def saved_clean(self) -> DataFrame:
-        """:meth:`clean`, saved for jobs that read it several times; from now on every view reads the saved rows."""
+        """:meth:`clean`, saved by user for jobs that read it several times; from now on every view reads the saved rows."""
         if "saved_clean" not in self._cache:
-            self._cache["clean"] = self._cache["saved_clean"] = cut_lineage(self.clean())
+            # Equal ratings have the same user, so they meet in the one shuffle that lays the rows.
+            laid = self.ratings().repartition(self.tasks(), "user_id")
+            self._cache["clean"] = self._cache["saved_clean"] = self.by_user(clean_ratings(laid))
         return self._cache["saved_clean"]
 
     def enriched(self) -> DataFrame:
@@ -76,7 +93,7 @@ class RatingData:
 
     def train(self) -> DataFrame:
         """The training rows of the model jobs: every rating with the features they read, saved once."""
-        return self._get("train", lambda: cut_lineage(self.features().select(*TRAIN_COLUMNS)))
+        return self._get("train", lambda: self.by_user(self.features().select(*TRAIN_COLUMNS)))
 
     def new_rows(self) -> DataFrame:
         """Valid lines of the new rating export, typed."""

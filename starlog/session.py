@@ -99,6 +99,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def save_by_key(df: DataFrame, key: str, tasks: int) -> DataFrame:
+    """As :func:`cut_lineage`, with the rows laid by ``key`` in ``tasks`` buckets.
+
+    Sums and joins by the key then read the rows where they lie instead of
+    shuffling them again.  All rows of a key value are in one bucket.
+    """
+    spark = df.sparkSession
+    name = uuid.uuid4().hex
+    path = f"{checkpoint_dir(spark).rstrip('/')}/starlog-saved/{name}"
+    # Only a catalogue entry tells the reader of the buckets; the rows stay when it is dropped.
+    table = f"starlog_{name}"
+    df.repartition(tasks, key).write.bucketBy(tasks, key).format("parquet").option("path", path).saveAsTable(table)
+    if _saved.get() is not None:
+        _saved.get().append(path)
+    saved = spark.table(table).select("*")
+    spark.sql(f"DROP TABLE {table}")
+    return saved
+
+
 def free_tables(spark: SparkSession, folders: list[str], result: DataFrame | None = None) -> list[str]:
     """Delete saved tables that ``result`` does not read; return the folders left."""
     if not folders:

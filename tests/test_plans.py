@@ -116,3 +116,13 @@ def test_effect_curves_fit_one_model(spark, sf0001, monkeypatch):
     clean = base.clean_ratings
     monkeypatch.setattr(base, "clean_ratings", lambda rows: cleaned.append(1) or clean(rows))
     assert jobs.effect_curves(spark, sf0001).count() == 240 and len(cleaned) == 1
+
+
+def test_saved_ratings_lie_by_user(spark, sf0001):
+    """Sums by user, and a join with a large user table, leave the saved ratings where they are."""
+    d = RatingData(spark, sf0001)
+    for rows in (d.saved_clean(), d.train()):
+        sums = rows.groupBy("user_id").count()
+        assert "Exchange" not in _plan(sums) and sums.count() == d.ratings().where("user_id is not null").join(rows, "user_id", "left_semi").select("user_id").distinct().count()
+    assert d.saved_clean().count() == base.clean_ratings(d.ratings()).count() == d.train().count()
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("starlog_")]
