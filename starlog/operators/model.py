@@ -174,7 +174,8 @@ def _nullable_lookup(df: DataFrame, table: DataFrame, key: str, name: str) -> Da
 
 
 def _one_table(tables: list[DataFrame], key: str) -> DataFrame:
-    """Several effect tables of one key as one, so that the rows to score are joined to it once."""
+    """Several effect tables of one key as one, so that the rows to score are joined to it once; only the first keeps ``n``."""
+    tables = [tables[0], *[t.drop("n") for t in tables[1:]]]
     if len(tables) == 1:
         return tables[0]
     return cut_lineage(reduce(lambda a, b: a.join(b, key, "full"), tables))
@@ -188,20 +189,21 @@ def attach_terms(rows: DataFrame, fit: LadderFit, models=MODELS) -> DataFrame:
     need = set(models)
     movie, user = [], []
     if need & {"m1", "m2"}:
-        movie.append(fit.movie.select("movie_id", F.col("b_item").alias("t_item")))
+        movie.append(fit.movie.select("movie_id", F.col("b_item").alias("t_item"), "n"))
     if need & {"m3", "m4", "m4_joint", "m5", "m6", "m7", "genre"}:
-        movie.append(fit.movie_shrunk.select("movie_id", F.col("b_item").alias("t_item_s")))
+        movie.append(fit.movie_shrunk.select("movie_id", F.col("b_item").alias("t_item_s"), "n"))
     if need & {"m2", "m4", "m5", "m6", "m7", "genre"}:
-        user.append(fit.user.select("user_id", F.col("b_user").alias("t_user")))
+        user.append(fit.user.select("user_id", F.col("b_user").alias("t_user"), "n"))
     if "m4_joint" in need:
-        user.append(fit.user_shrunk.select("user_id", F.col("b_user").alias("t_user_s")))
+        user.append(fit.user_shrunk.select("user_id", F.col("b_user").alias("t_user_s"), "n"))
     last = fit.last.select(fit.last_key, F.col("b_last").alias("t_last")) if "m7" in need else None
     if last is not None and fit.last_key == "user_id":
         user.append(last)
     out = rows
     for key, tables in (("movie_id", movie), ("user_id", user)):
         if tables:
-            out = lookup(out, _one_table(tables, key), key)
+            # Keys with very many training rows are taken to have many in the rows to score.
+            out = lookup(out, _one_table(tables, key), key, counts="n")
     if last is not None and fit.last_key != "user_id":
         out = _nullable_lookup(out, last, fit.last_key, "t_last")
     if "genre" in need:

@@ -126,3 +126,16 @@ def test_saved_ratings_lie_by_user(spark, sf0001):
         assert "Exchange" not in _plan(sums) and sums.count() == d.ratings().where("user_id is not null").join(rows, "user_id", "left_semi").select("user_id").distinct().count()
     assert d.saved_clean().count() == base.clean_ratings(d.ratings()).count() == d.train().count()
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("starlog_")]
+
+
+def test_training_rows_are_scored_without_a_shuffle(spark, sf0001):
+    d = RatingData(spark, sf0001)
+    fit = model.fit_ladder(d.train())
+    spark.conf.set(BROADCAST_CONF, "30000")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = [p for p in _plan(model.predict(d.train(), fit, "m4")).split("\n\n") if "Exchange\n" in p and "rating" in p]
+    finally:
+        spark.conf.unset(BROADCAST_CONF)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not shuffled
