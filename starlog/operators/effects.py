@@ -97,7 +97,8 @@ def user_effect(train: DataFrame, mu: float, b_item: DataFrame, lam: float = 0.0
 
 def movie_age_effect(train: DataFrame, mu: float, b_item: DataFrame, b_user: DataFrame) -> DataFrame:
     """Per movie age (null as one group): mean of ``rating - mu - b_item - b_user``."""
-    rows = attach(attach(train, b_item, "movie_id", "b_item"), b_user, "user_id", "b_user")
+    rows = lookup(train, b_item.select("movie_id", "b_item", "n"), "movie_id", counts="n")
+    rows = lookup(rows, b_user.select("user_id", "b_user", "n"), "user_id", counts="n")
     return group_effect(rows, "item_age", residual(mu, "b_item", "b_user"), "b_age")
 
 

@@ -139,3 +139,15 @@ def test_training_rows_are_scored_without_a_shuffle(spark, sf0001):
         spark.conf.unset(BROADCAST_CONF)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert not shuffled
+
+
+def _lies_by_user(rows) -> bool:
+    return "Exchange" not in _plan(rows.groupBy("user_id").count())
+
+
+def test_the_age_effect_reads_ratings_by_user(spark, sf0001, monkeypatch):
+    """Large users are known from the user effects, so the ratings aren't counted again."""
+    seen = []
+    effect = jobs.fx.movie_age_effect
+    monkeypatch.setattr(jobs.fx, "movie_age_effect", lambda rows, *rest: seen.append(_lies_by_user(rows)) or effect(rows, *rest))
+    assert jobs.trimmed_age_effect(spark, sf0001).count() > 0 and seen == [True]
