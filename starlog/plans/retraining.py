@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from starlog.operators import model as md
 from starlog.operators.features import log_features
 from starlog.plans.base import TRAIN_COLUMNS, RatingData
-from starlog.session import cut_lineage, new_run_dir, publish
-from starlog.sources.clean import RATING_COLUMNS, quarantined_ratings
+from starlog.session import new_run_dir, publish
+from starlog.sources.clean import RATING_COLUMNS, is_valid_rating, quarantined_ratings
 from starlog.sources.lines import parse_movie_lines, parse_rating_lines
 from starlog.sources.tables import read_movie_lines
 
@@ -58,8 +58,10 @@ def retrain(d: RatingData, lam: float = md.DEFAULT_LAM) -> DataFrame:
     publish(bad_lines, f"{out}/quarantine/rating_lines")
     publish(bad_movies, f"{out}/quarantine/movie_lines")
     movies = publish(updated_catalogue(d.movies(), new_movies), f"{out}/movies")
-    log = d.clean().unionByName(new.select(*RATING_COLUMNS)).dropDuplicates(RATING_COLUMNS)
-    log = publish(log, f"{out}/ratings")
-    train = cut_lineage(log_features(log, movies).select(*TRAIN_COLUMNS))
+    # Equal ratings have the same user, so they meet in the one shuffle that lays the log by user.
+    log = d.ratings().filter(is_valid_rating()).select(*RATING_COLUMNS).unionByName(new.select(*RATING_COLUMNS))
+    log = d.by_user(log.repartition(d.tasks(), "user_id").dropDuplicates(RATING_COLUMNS))
+    publish(log, f"{out}/ratings")
+    train = d.by_user(log_features(log, movies).select(*TRAIN_COLUMNS))
     fit = md.fit_ladder(train, lam)
     return publish(model_table(fit, train), f"{out}/model")

@@ -10,7 +10,7 @@ import pytest
 
 from starlog.operators import model, tuning
 from starlog.operators.joins import BROADCAST_CONF
-from starlog.plans import base, jobs, validation
+from starlog.plans import base, jobs, retraining, validation
 from starlog.plans.base import RatingData
 
 
@@ -151,3 +151,10 @@ def test_the_age_effect_reads_ratings_by_user(spark, sf0001, monkeypatch):
     effect = jobs.fx.movie_age_effect
     monkeypatch.setattr(jobs.fx, "movie_age_effect", lambda rows, *rest: seen.append(_lies_by_user(rows)) or effect(rows, *rest))
     assert jobs.trimmed_age_effect(spark, sf0001).count() > 0 and seen == [True]
+
+
+def test_retraining_lays_the_merged_log_by_user(spark, sf0001, monkeypatch):
+    seen = []
+    fit = retraining.md.fit_ladder
+    monkeypatch.setattr(retraining.md, "fit_ladder", lambda train, *rest: seen.append(_lies_by_user(train)) or fit(train, *rest))
+    assert jobs.retrain_final_model(spark, sf0001).count() > 0 and seen == [True]
