@@ -25,16 +25,15 @@ from starlog.operators import tuning as tu
 from starlog.operators.features import attach_aged_movies, first_activity, with_tenure
 from starlog.operators.joins import lookup
 from starlog.operators.recommend import latest_ratings, places_of_hidden
-from starlog.plans.base import TRAIN_COLUMNS, RatingData
-from starlog.session import cut_lineage, new_run_dir, publish
+from starlog.plans.base import TRAIN_COLUMNS, RatingData, by_user_tasks
+from starlog.session import cut_lineage, new_run_dir, publish, save_by_key
 
 RATING_COLS = ["user_id", "movie_id", "rating", "ts"]
 
 
 def _split(d: RatingData, out: str) -> DataFrame:
     """Write and return the rating columns with their split."""
-    base = cut_lineage(d.clean().select(*RATING_COLS))
-    return publish(sp.train_test_validation(base, materialise=cut_lineage), f"{out}/split")
+    return publish(sp.train_test_validation(d.saved_clean(), materialise=d.by_user), f"{out}/split")
 
 
 def _features(split: DataFrame, movies: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def _features(split: DataFrame, movies: DataFrame) -> DataFrame:
     """
     first = first_activity(split.filter(F.col("split").isin("train", "test")))
     rows = attach_aged_movies(with_tenure(split, first), movies)
-    return cut_lineage(rows.select(*TRAIN_COLUMNS, "split"))
+    return save_by_key(rows.select(*TRAIN_COLUMNS, "split"), "user_id", by_user_tasks(split))
 
 
 def _rows_of(feats: DataFrame, split: str) -> DataFrame:
@@ -65,7 +64,7 @@ def validate_model(d: RatingData, last_key: str = "user_id", job: str = "validat
     split = _split(d, out)
 
     train_rows = split.filter(F.col("split") == "train")
-    folded = cut_lineage(sp.stratified_folds(cut_lineage(train_rows.select(*RATING_COLS)), 10, 87))
+    folded = d.by_user(sp.stratified_folds(cut_lineage(train_rows.select(*RATING_COLS)), 10, 87))
     warm = cut_lineage(sp.warm_fold_rows(folded))
     grid = publish(tu.cv_item_penalty(warm), f"{out}/penalty_grid")
     curve = tu.cv_curve(grid)
@@ -116,10 +115,10 @@ def validate_recommendations(d: RatingData, lam: float, k: int = 10) -> DataFram
     ``n_unranked`` whose movie the catalogue or the other ratings lack,
     ``hits`` within the first ``k`` places and ``mean_place``.
     """
-    hidden = latest_ratings(d.clean()).select("user_id", "movie_id", "rating", F.year(rating_date("ts")).alias("year"))
+    hidden = latest_ratings(d.saved_clean()).select("user_id", "movie_id", "rating", F.year(rating_date("ts")).alias("year"))
     hidden = cut_lineage(hidden)
     rows = lookup(d.aged().select("user_id", "movie_id", "rating", "item_age"), hidden.select("user_id", F.col("movie_id").alias("_hidden")), "user_id")
-    train = cut_lineage(rows.where("_hidden is null or movie_id <> _hidden").drop("_hidden"))
+    train = d.by_user(rows.where("_hidden is null or movie_id <> _hidden").drop("_hidden"))
 
     totals = cut_lineage(fx.key_totals(train))
     mu = fx.totals_mean(totals)

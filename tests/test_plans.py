@@ -158,3 +158,8 @@ def test_retraining_lays_the_merged_log_by_user(spark, sf0001, monkeypatch):
     fit = retraining.md.fit_ladder
     monkeypatch.setattr(retraining.md, "fit_ladder", lambda train, *rest: seen.append(_lies_by_user(train)) or fit(train, *rest))
     assert jobs.retrain_final_model(spark, sf0001).count() > 0 and seen == [True]
+
+
+def test_validation_features_lie_by_user(spark, sf0001):
+    d = RatingData(spark, sf0001)
+    assert _lies_by_user(validation._features(d.clean().selectExpr("*", "'train' as split"), d.movies()))
