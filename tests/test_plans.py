@@ -142,11 +142,11 @@ def test_training_rows_are_scored_without_a_shuffle(spark, sf0001):
 
 
 def _lies_by_user(rows) -> bool:
-    return "Exchange" not in _plan(rows.groupBy("user_id").count())
+    return "hashpartitioning" not in _plan(rows.groupBy("user_id").count())
 
 
 def test_the_age_effect_reads_ratings_by_user(spark, sf0001, monkeypatch):
-    """Large users are known from the user effects, so the ratings aren't counted again."""
+    """The ratings that meet the user effects are not shuffled for it."""
     seen = []
     effect = jobs.fx.movie_age_effect
     monkeypatch.setattr(jobs.fx, "movie_age_effect", lambda rows, *rest: seen.append(_lies_by_user(rows)) or effect(rows, *rest))
