@@ -115,9 +115,9 @@ def validate_recommendations(d: RatingData, lam: float, k: int = 10) -> DataFram
     ``n_unranked`` whose movie the catalogue or the other ratings lack,
     ``hits`` within the first ``k`` places and ``mean_place``.
     """
-    hidden = latest_ratings(d.saved_clean()).select("user_id", "movie_id", "rating", F.year(rating_date("ts")).alias("year"))
-    hidden = cut_lineage(hidden)
-    rows = lookup(d.aged().select("user_id", "movie_id", "rating", "item_age"), hidden.select("user_id", F.col("movie_id").alias("_hidden")), "user_id")
+    hidden = latest_ratings(d.saved_clean()).select("user_id", "movie_id", "rating", F.year(rating_date("ts")).alias("year"), "n_rated")
+    hidden = d.by_user(hidden)
+    rows = lookup(d.aged().select("user_id", "movie_id", "rating", "item_age"), hidden.select("user_id", F.col("movie_id").alias("_hidden"), "n_rated"), "user_id", counts="n_rated")
     train = d.by_user(rows.where("_hidden is null or movie_id <> _hidden").drop("_hidden"))
 
     totals = cut_lineage(fx.key_totals(train))
@@ -127,12 +127,18 @@ def validate_recommendations(d: RatingData, lam: float, k: int = 10) -> DataFram
     b_age = cut_lineage(fx.movie_age_effect(train, mu, b_item, b_user))
 
     years = [r["year"] for r in hidden.select("year").distinct().collect()]  # bounded by the calendar
-    movies = lookup(d.movies().select("movie_id", "title"), b_item, "movie_id", "inner")
-    movies = movies.withColumn("year", F.explode(F.array(*map(F.lit, years)).cast("array<int>")))
-    movies = movies.withColumn("item_age", (F.col("year") - release_year("title")).cast("int"))
-    movies = fx.null_safe_attach(movies, b_age, "item_age", "b_age").where("b_age is not null")
+    movies = lookup(d.movies().select("movie_id", release_year("title").alias("release_year")), b_item, "movie_id", "inner")
+    movies = cut_lineage(movies)
+
+    def candidates(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("item_age", (F.col("year") - F.col("release_year")).cast("int"))
+        return fx.null_safe_attach(rows, b_age, "item_age", "b_age").where("b_age is not null")
+
+    in_years = candidates(movies.withColumn("year", F.explode(F.array(*map(F.lit, years)).cast("array<int>"))))
+    rated = lookup(train.select("user_id", "movie_id").distinct(), hidden.select("user_id", "year", "n_rated"), "user_id", "inner", counts="n_rated")
+    rated = candidates(lookup(rated, movies, "movie_id", "inner"))
     rankings = {"model": F.round(F.col("b_item") + F.col("b_age"), 9), "popular": F.col("n")}
-    places = places_of_hidden(hidden, movies, train, rankings)
+    places = places_of_hidden(hidden, in_years, rated, rankings)
     each = F.explode(F.array(*[F.struct(F.lit(name).alias("ranker"), F.col(name).alias("place")) for name in rankings])).alias("r")
     found = places.select("rating", each).select("r.ranker", "rating", "r.place").groupBy("ranker", "rating")
     return found.agg(F.count("*").alias("n"), F.count_if(F.col("place").isNull()).alias("n_unranked"), F.count_if(F.col("place") <= k).alias("hits"), F.avg("place").alias("mean_place"))

@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from starlog.operators import model, tuning
+from starlog.operators import model, recommend, tuning
 from starlog.operators.joins import BROADCAST_CONF
 from starlog.plans import base, jobs, retraining, validation
 from starlog.plans.base import RatingData
@@ -163,3 +163,11 @@ def test_retraining_lays_the_merged_log_by_user(spark, sf0001, monkeypatch):
 def test_validation_features_lie_by_user(spark, sf0001):
     d = RatingData(spark, sf0001)
     assert _lies_by_user(validation._features(d.clean().selectExpr("*", "'train' as split"), d.movies()))
+
+
+def test_rated_movies_are_ranked_where_they_lie(spark, sf0001, monkeypatch):
+    """Only the hidden ratings, one per user, are dealt by movie to find their places."""
+    keys, lookup = [], recommend.lookup
+    monkeypatch.setattr(recommend, "lookup", lambda rows, table, on, *rest, **more: keys.append(on) or lookup(rows, table, on, *rest, **more))
+    assert jobs.validate_recommendations(spark, sf0001).count() > 0
+    assert keys == [["year", "movie_id"], "user_id", "user_id"]
