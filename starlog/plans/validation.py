@@ -39,11 +39,12 @@ def _split(d: RatingData, out: str) -> DataFrame:
 def _features(split: DataFrame, movies: DataFrame) -> DataFrame:
     """Features of every split row; tenure counts from the first rating in train or test.
 
-    Titles join last, so that the rows meet their users without them.
+    Rows are laid by user first and titles join last, so that no feature is shuffled.
     """
+    tasks = by_user_tasks(split)
     first = first_activity(split.filter(F.col("split").isin("train", "test")))
-    rows = attach_aged_movies(with_tenure(split, first), movies)
-    return save_by_key(rows.select(*TRAIN_COLUMNS, "split"), "user_id", by_user_tasks(split))
+    rows = attach_aged_movies(with_tenure(split.repartition(tasks, "user_id"), first), movies)
+    return save_by_key(rows.select(*TRAIN_COLUMNS, "split"), "user_id", tasks)
 
 
 def _rows_of(feats: DataFrame, split: str) -> DataFrame:

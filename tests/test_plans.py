@@ -165,6 +165,14 @@ def test_validation_features_lie_by_user(spark, sf0001):
     assert _lies_by_user(validation._features(d.clean().selectExpr("*", "'train' as split"), d.movies()))
 
 
+def test_validation_lays_rows_by_user_before_they_have_features(spark, sf0001, monkeypatch):
+    seen, tenure = [], validation.with_tenure
+    monkeypatch.setattr(validation, "with_tenure", lambda rows, first: seen.append(_plan(rows)) or tenure(rows, first))
+    d = RatingData(spark, sf0001)
+    assert validation._features(d.clean().selectExpr("*", "'train' as split"), d.movies()).count() > 0
+    assert "hashpartitioning(user_id" in seen[0]
+
+
 def test_rated_movies_are_ranked_where_they_lie(spark, sf0001, monkeypatch):
     """Only the hidden ratings, one per user, are dealt by movie to find their places."""
     keys, lookup = [], recommend.lookup
