@@ -47,11 +47,11 @@ TENURE_SPAN = 0.5
 class LadderFit:
     """Effect tables of every model in the ladder, each fitted when first read.
 
-    The two large lookups, by movie and by user, are joined to the training
-    rows once each: both movie effects arrive in one join, the user effect in
-    a second, and what they leave of each rating is saved.  The age, tenure and last
-    stages read those rows and add only the age and tenure effects, whose
-    tables are bounded by the calendar and are broadcast.
+    The training rows meet the user effects once, to sum what the movie and
+    user effects leave of the ratings per movie age and tenure (and genres).
+    The age, tenure and genre effects follow from these sums, of which there
+    are few, so that nothing is saved per rating.  Rows that lie by user are
+    not shuffled for any effect.
     """
 
     mu: float
@@ -86,7 +86,7 @@ class LadderFit:
     @cached_property
     def age(self) -> DataFrame:
         """``item_age, b_age, n``."""
-        return self._later_effect(self._with_user, "item_age", "b_age")
+        return self._later_effect(self._left_over, "item_age", "b_age")
 
     @cached_property
     def age_points(self) -> DataFrame:
@@ -101,8 +101,24 @@ class LadderFit:
     @cached_property
     def last(self) -> DataFrame:
         """``last_key, b_last, n``."""
+        if self.last_key == "user_id":
+            return self.user_terms.select("user_id", "b_last", "n")
         return self._later_effect(self._with_tenure, self.last_key, "b_last", "b_age", "b_tenure")
 
+    @cached_property
+    def user_terms(self) -> DataFrame:
+        """``user_id, b_user, b_last, n``: both user effects of the final model, for a ladder that ends in one.
+
+        The user effect leaves a mean of zero beside the unshrunk movie effect,
+        so the mean that the last stage finds is that of the other effects'
+        difference from it.
+        """
+        rows = fx.null_safe_attach(self.rows, self.age, "item_age", "b_age")
+        rows = fx.null_safe_attach(rows, self.tenure, "tenure", "b_tenure")
+        moved = F.col("_b_raw") - F.col("b_item") - F.col("b_age") - F.col("b_tenure")
+        means = [F.avg(fx.residual(self.mu, "_b_raw")).alias("b_user"), F.avg(moved).alias("b_last")]
+        return cut_lineage(rows.groupBy("user_id").agg(*means, F.count(F.lit(1)).alias("n")))
+
     @cached_property
     def genre(self) -> DataFrame:
         """``genres, b_genre, n``; the ladder must have been given the genres."""
@@ -111,20 +127,21 @@ class LadderFit:
     def _effect(self, rows: DataFrame, key: str, name: str, *earlier: str, lam: float = 0.0) -> DataFrame:
         return cut_lineage(fx.group_effect(rows, key, fx.residual(self.mu, *earlier), name, lam))
 
-    def _later_effect(self, rows: DataFrame, key: str, name: str, *earlier: str) -> DataFrame:
-        left = reduce(lambda r, e: r - F.col(e), earlier, F.col("_left"))
-        return cut_lineage(fx.group_effect(rows, key, left, name))
+    def _later_effect(self, sums: DataFrame, key: str, name: str, *earlier: str) -> DataFrame:
+        left = reduce(lambda r, e: r - F.col("n") * F.col(e), earlier, F.col("left"))
+        return cut_lineage(sums.groupBy(key).agg((F.sum(left) / F.sum("n")).alias(name), F.sum("n").alias("n")))
 
     @cached_property
-    def _with_user(self) -> DataFrame:
-        """The keys of the later effects and ``_left``, what the movie and user effects leave of each rating."""
+    def _left_over(self) -> DataFrame:
+        """Per movie age and tenure, and genres if they are kept: the sum ``left`` over by the movie and user effects, and ``n``."""
         rows = lookup(self.rows.drop("_b_raw"), self.user.select("user_id", "b_user", "n"), "user_id", counts="n")
-        keys = [c for c in rows.columns if c not in ("rating", "b_item", "b_user")]
-        return cut_lineage(rows.select(*keys, fx.residual(self.mu, "b_item", "b_user").alias("_left")))
+        keys = [k for k in ("item_age", "tenure", "genres") if k in rows.columns]
+        left = F.sum(fx.residual(self.mu, "b_item", "b_user")).alias("left")
+        return cut_lineage(rows.groupBy(*keys).agg(left, F.count(F.lit(1)).alias("n")))
 
     @cached_property
     def _with_age(self) -> DataFrame:
-        return fx.null_safe_attach(self._with_user, self.age, "item_age", "b_age")
+        return fx.null_safe_attach(self._left_over, self.age, "item_age", "b_age")
 
     @cached_property
     def _with_tenure(self) -> DataFrame:
@@ -192,20 +209,20 @@ def attach_terms(rows: DataFrame, fit: LadderFit, models=MODELS) -> DataFrame:
         movie.append(fit.movie.select("movie_id", F.col("b_item").alias("t_item"), "n"))
     if need & {"m3", "m4", "m4_joint", "m5", "m6", "m7", "genre"}:
         movie.append(fit.movie_shrunk.select("movie_id", F.col("b_item").alias("t_item_s"), "n"))
-    if need & {"m2", "m4", "m5", "m6", "m7", "genre"}:
+    ends_in_user = "m7" in need and fit.last_key == "user_id"
+    if ends_in_user:
+        user.append(fit.user_terms.select("user_id", F.col("b_user").alias("t_user"), F.col("b_last").alias("t_last"), "n"))
+    elif need & {"m2", "m4", "m5", "m6", "m7", "genre"}:
         user.append(fit.user.select("user_id", F.col("b_user").alias("t_user"), "n"))
     if "m4_joint" in need:
         user.append(fit.user_shrunk.select("user_id", F.col("b_user").alias("t_user_s"), "n"))
-    last = fit.last.select(fit.last_key, F.col("b_last").alias("t_last")) if "m7" in need else None
-    if last is not None and fit.last_key == "user_id":
-        user.append(last)
     out = rows
     for key, tables in (("movie_id", movie), ("user_id", user)):
         if tables:
             # Keys with very many training rows are taken to have many in the rows to score.
             out = lookup(out, _one_table(tables, key), key, counts="n")
-    if last is not None and fit.last_key != "user_id":
-        out = _nullable_lookup(out, last, fit.last_key, "t_last")
+    if "m7" in need and not ends_in_user:
+        out = _nullable_lookup(out, fit.last.select(fit.last_key, F.col("b_last").alias("t_last")), fit.last_key, "t_last")
     if "genre" in need:
         out = _nullable_lookup(out, fit.genre.select("genres", F.col("b_genre").alias("t_genre")), "genres", "t_genre")
     if need & {"m6", "m7", "genre"}:

@@ -165,6 +165,16 @@ def test_validation_features_lie_by_user(spark, sf0001):
     assert _lies_by_user(validation._features(d.clean().selectExpr("*", "'train' as split"), d.movies()))
 
 
+@pytest.mark.parametrize("last_key", ["user_id", "genres"])
+def test_the_ladder_saves_nothing_per_rating(spark, sf001, monkeypatch, last_key):
+    saved, cut = [], model.cut_lineage
+    monkeypatch.setattr(model, "cut_lineage", lambda df: saved.append(cut(df)) or saved[-1])
+    train = RatingData(spark, sf001).train()
+    fit = model.fit_ladder(train, last_key=last_key)
+    assert fit.last.agg({"n": "sum"}).first()[0] == train.count()
+    assert saved and not [table.columns for table in saved if table.count() > 0.7 * train.count()]
+
+
 def test_validation_lays_rows_by_user_before_they_have_features(spark, sf0001, monkeypatch):
     seen, tenure = [], validation.with_tenure
     monkeypatch.setattr(validation, "with_tenure", lambda rows, first: seen.append(_plan(rows)) or tenure(rows, first))
