@@ -8,7 +8,7 @@ window would put every row of the busiest user in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlog.functions import item_age, rated_at, release_year, tenure_years
@@ -111,6 +111,18 @@ def log_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return attach_aged_movies(with_tenure(ratings, first_activity(ratings)), movies).select(*FEATURE_COLUMNS)
 
 
+def training_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Genres, movie age and tenure of ratings that lie by user.
+
+    A user's ratings are in one task already, so their first time is found there
+    and no table of users is saved and joined.
+    """
+    first = F.min("ts").over(Window.partitionBy("user_id"))
+    catalogue = movies.select("movie_id", "genres", release_year("title").alias("release_year"))
+    rows = lookup(ratings.withColumn("tenure", tenure_years("ts", first)), catalogue, "movie_id")
+    return rows.withColumn("item_age", item_age("ts", "release_year")).drop("release_year")
+
+
 def score_features(rows: DataFrame, movies: DataFrame, first: DataFrame) -> DataFrame:
     """Features of new rows: title from ``movies``, ages, tenure against ``first``."""
     enriched = attach_movies(rows, movies)

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from starlog.operators.effects import key_totals
-from starlog.operators.features import attach_aged_movies, attach_movies, first_activity, log_features, score_features
+from starlog.operators.features import attach_aged_movies, attach_movies, first_activity, log_features, score_features, training_features
 from starlog.session import cut_lineage, save_by_key, use_utc
 from starlog.sources.clean import clean_ratings
 from starlog.sources.lines import parse_rating_lines
@@ -70,11 +70,13 @@ class RatingData:
     def saved_clean(self) -> DataFrame:
         """:meth:`clean`, saved by user for jobs that read it several times; from now on every view reads the saved rows."""
         if "saved_clean" not in self._cache:
-            # Equal ratings have the same user, so they meet in the one shuffle that lays the rows.
-            laid = self.ratings().repartition(self.tasks(), "user_id")
-            self._cache["clean"] = self._cache["saved_clean"] = self.by_user(clean_ratings(laid))
+            self._cache["clean"] = self._cache["saved_clean"] = self.by_user(self._laid_clean())
         return self._cache["saved_clean"]
 
+    def _laid_clean(self) -> DataFrame:
+        # Equal ratings have the same user, so they meet in the one shuffle that lays the rows.
+        return clean_ratings(self.ratings().repartition(self.tasks(), "user_id"))
+
     def enriched(self) -> DataFrame:
         """Clean ratings with title and genres."""
         return self._get("enriched", lambda: attach_movies(self.clean(), self.movies()))
@@ -93,7 +95,12 @@ class RatingData:
 
     def train(self) -> DataFrame:
         """The training rows of the model jobs: every rating with the features they read, saved once."""
-        return self._get("train", lambda: self.by_user(self.features().select(*TRAIN_COLUMNS)))
+
+        def build():
+            clean = self._cache["saved_clean"] if "saved_clean" in self._cache else self._laid_clean()
+            return self.by_user(training_features(clean, self.movies()).select(*TRAIN_COLUMNS))
+
+        return self._get("train", build)
 
     def new_rows(self) -> DataFrame:
         """Valid lines of the new rating export, typed."""

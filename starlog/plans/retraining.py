@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlog.operators import model as md
-from starlog.operators.features import log_features
+from starlog.operators.features import training_features
 from starlog.plans.base import TRAIN_COLUMNS, RatingData
 from starlog.session import new_run_dir, publish
 from starlog.sources.clean import RATING_COLUMNS, is_valid_rating, quarantined_ratings
@@ -62,6 +62,6 @@ def retrain(d: RatingData, lam: float = md.DEFAULT_LAM) -> DataFrame:
     log = d.ratings().filter(is_valid_rating()).select(*RATING_COLUMNS).unionByName(new.select(*RATING_COLUMNS))
     log = d.by_user(log.repartition(d.tasks(), "user_id").dropDuplicates(RATING_COLUMNS))
     publish(log, f"{out}/ratings")
-    train = d.by_user(log_features(log, movies).select(*TRAIN_COLUMNS))
+    train = d.by_user(training_features(log, movies).select(*TRAIN_COLUMNS))
     fit = md.fit_ladder(train, lam)
     return publish(model_table(fit, train), f"{out}/model")

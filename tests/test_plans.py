@@ -175,6 +175,16 @@ def test_the_ladder_saves_nothing_per_rating(spark, sf001, monkeypatch, last_key
     assert saved and not [table.columns for table in saved if table.count() > 0.7 * train.count()]
 
 
+def test_training_rows_are_saved_once(spark, sf0001, monkeypatch):
+    """Their features are found on the way to the one saved table."""
+    saved, save = [], base.save_by_key
+    monkeypatch.setattr(base, "save_by_key", lambda df, *rest: saved.append(df.columns) or save(df, *rest))
+    d = RatingData(spark, sf0001)
+    names = ["user_id", "movie_id", "rating", "ts", "genres", "item_age", "tenure"]
+    assert sorted(map(tuple, d.train().fillna(-999).fillna("").collect())) == sorted(map(tuple, RatingData(spark, sf0001).features().select(names).fillna(-999).fillna("").collect()))
+    assert saved[0] == names
+
+
 def test_validation_lays_rows_by_user_before_they_have_features(spark, sf0001, monkeypatch):
     seen, tenure = [], validation.with_tenure
     monkeypatch.setattr(validation, "with_tenure", lambda rows, first: seen.append(_plan(rows)) or tenure(rows, first))
