@@ -185,6 +185,14 @@ def test_training_rows_are_saved_once(spark, sf0001, monkeypatch):
     assert saved[0] == names
 
 
+def test_scored_rows_meet_one_table_of_users(spark, sf0001, monkeypatch):
+    met, one = [], model._one_table
+    monkeypatch.setattr(model, "_one_table", lambda tables, key: met.append((key, len(tables))) or one(tables, key))
+    train = RatingData(spark, sf0001).train()
+    assert model.predict(train, model.fit_ladder(train)).where("prediction is null").isEmpty()
+    assert met == [("movie_id", 1), ("user_id", 1)]
+
+
 def test_validation_lays_rows_by_user_before_they_have_features(spark, sf0001, monkeypatch):
     seen, tenure = [], validation.with_tenure
     monkeypatch.setattr(validation, "with_tenure", lambda rows, first: seen.append(_plan(rows)) or tenure(rows, first))
