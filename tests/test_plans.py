@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from starlog.operators import model, recommend, tuning
+from starlog.operators import model, recommend, sampling, tuning
 from starlog.operators.joins import BROADCAST_CONF
 from starlog.plans import base, jobs, retraining, validation
 from starlog.plans.base import RatingData
@@ -45,11 +45,19 @@ def test_no_python_in_the_plan(spark, sf0001, name):
 def test_no_subquery_rescans_the_input(spark, sf0001, name):
     plan = _plan(getattr(jobs, name)(spark, sf0001))
     assert "Subquery:" not in plan
-    # Each scan node is printed twice (tree and details).  A holdout reads its
-    # input for the bucket counts and for its two branches, in place and cut.
+    # Each scan node is printed twice (tree and details).
     assert plan.count("Scan ") // 2 <= 4
 
 
+def test_a_holdout_is_decided_where_the_ratings_lie(spark, sf0001):
+    """Its rows come from one scan, so what reads them later does not repeat the search for the cut."""
+    clean = RatingData(spark, sf0001).saved_clean()
+    held = sampling.stratified_holdout(clean, 0.1, 1)
+    plan = _plan(held)
+    assert plan.count("ReadSchema: struct<user_id") == 1 and "Window" not in plan and "hashpartitioning" not in plan
+    assert _lies_by_user(held)
+
+
 def test_only_the_stages_read_are_fitted(spark, sf0001):
     train = RatingData(spark, sf0001).train()
     assert not {"title", "first_rated_at"} & set(train.columns)

@@ -161,6 +161,18 @@ def test_holdout_equals_the_full_ranking(featured, buckets):
     assert full.exceptAll(cut).count() == 0 and cut.exceptAll(full).count() == 0
 
 
+@pytest.mark.parametrize("buckets", [4096, 1])
+@pytest.mark.parametrize("copies", [1, 4, 25])
+def test_copies_and_nulls_are_held_as_in_the_full_ranking(spark, copies, buckets):
+    rows = [(u, m, r, None if u == 2 else 9) for u in (None, 1, 2, 3) for m in (None, 5, 6) for r in (3.0, 4.5, None)]
+    df = spark.createDataFrame(rows * copies, "user_id long, movie_id long, rating double, ts long")
+    full = sp.ranked_in_strata(df, 1, buckets=buckets).where(F.col("stratum_rank") <= sp.holdout_size(F.col("stratum_n"), 0.3))
+    cut = sp.stratified_holdout(df, 0.3, 1, buckets=buckets)
+    held = cut.where("held").select(*df.columns)
+    assert cut.count() == len(rows) * copies and held.count() == full.count() > 0
+    assert full.select(*df.columns).exceptAll(held).isEmpty()
+
+
 def test_folds_are_balanced_within_strata(featured):
     folded = sp.ranked_in_strata(featured, 87)
     f = sp.stratified_folds(featured, 10, 87).toPandas()
