user_activity_stream: do not count the rows of the streaming state

Symptom: user_activity_stream spends most of its CPU on the state that drops repeated ratings.
Evidence: On 10 million ratings that stage takes 116 of 132 JVM CPU seconds. RocksDB looks up each rating twice: once to find repeats, and once more to count the state's rows when it is written.
Fix: The count is off for all streams with state. It only feeds numRowsTotal in the progress reports, which is now 0.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2409 -> 1625 s, shuffle 2.33 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 12707 -> 9228 s, shuffle 14.18 -> 14.18 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 4.98 GB, longest task 66 -> 68 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1986 -> 932 s, shuffle 2.17 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -36,11 +36,17 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 #: File bytes taken into one micro-batch; a larger file is a batch of its own.
 BATCH_BYTES = 64 << 30
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+COUNT_STATE_CONF = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 def use_disk_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB, which spills to disk, for new queries."""
+    """Keep streaming state in RocksDB, which spills to disk, for new queries.
+
+    Its rows are not counted for the progress reports (``numRowsTotal`` is 0),
+    as that looks up every key once more before it is written.
+    """
     spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+    spark.conf.set(COUNT_STATE_CONF, "false")
 
 
 def _file_stream(spark: SparkSession, path: str, schema, bytes_per_batch: int) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from frames import assert_same_rows
 from starlog.plans import jobs
+from starlog.sources.clean import is_valid_rating
 from starlog.sources.tables import read_table
 from starlog.streaming import jobs as sj
 from starlog.streaming import tables
@@ -39,3 +40,12 @@ def test_restart_neither_loses_nor_repeats_rows(spark, sf0001, scratch_dir):
         sj.wait_all([sj.start_running_aggregate(arriving, count, f"{out}/counts", f"{out}/counts_checkpoint", "movies")])
     assert_same_rows(spark.read.parquet(f"{out}/rows/clean").toPandas(), jobs.clean_ratings(spark, sf0001).toPandas())
     assert_same_rows(sj.current_state(spark, f"{out}/counts", ["movie_id"]).toPandas(), jobs.movie_activity(spark, sf0001).toPandas())
+
+
+def test_each_rating_is_looked_up_once_in_the_state(spark, sf0001, scratch_dir):
+    ratings = sj.rating_stream(spark, tables._stored(sf0001, "ratings"))
+    query = sj.start_running_aggregate(ratings, lambda c: sj.activity_counts(c, "user_id"), f"{scratch_dir}/out", f"{scratch_dir}/checkpoint", "users")
+    sj.wait_all([query])
+    seen = next(o for p in query.recentProgress for o in p["stateOperators"] if o["operatorName"] == "dedupe")
+    valid = read_table(spark, sf0001, "ratings").where(is_valid_rating()).count()
+    assert seen["customMetrics"]["rocksdbGetCount"] == valid > 0
