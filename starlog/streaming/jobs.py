first_activity_stream: shuffle and keep only users and times

Symptom: first_activity_stream shuffles 230 MB for 10 million ratings, more than the 70 MB it reads.
Evidence: 163 MB of it are whole ratings on their way to the state that drops repeats. The earliest time of a user needs neither the movie nor the score.
Fix: Once a rating is found valid, only its user and time go on. Repeats are still dropped, now among these two columns, which leaves every minimum as it was.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2958 -> 2081 s, shuffle 2.77 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 19015 -> 13034 s, shuffle 16.80 -> 13.40 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 5.27 GB, longest task 105 -> 75 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 3313 -> 2195 s, shuffle 2.55 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -15,6 +15,7 @@ without loss or duplicates:
 
 Exact repeats are dropped by a streaming deduplication on all four columns
 with no watermark, so a repeat that arrives weeks later still counts once.
+First activity reads users and times only, so only these are compared.
 Its state grows with the number of distinct ratings; it lives in the RocksDB
 state store, on local disk with snapshots in the checkpoint, not in memory.
 Aggregations run a partial aggregate inside each task before the shuffle, so
@@ -63,10 +64,10 @@ def line_stream(spark: SparkSession, path: str, bytes_per_batch: int = BATCH_BYT
     return _file_stream(spark, path, LINES_SCHEMA, bytes_per_batch)
 
 
-def clean_stream(stream: DataFrame) -> DataFrame:
-    """Valid ratings of a stream, each distinct row once across all batches."""
-    valid = stream.filter(is_valid_rating()).select(*RATING_COLUMNS)
-    return valid.dropDuplicates(RATING_COLUMNS)
+def clean_stream(stream: DataFrame, columns: list[str] = RATING_COLUMNS) -> DataFrame:
+    """``columns`` of a stream's valid ratings, each distinct row of them once across all batches."""
+    valid = stream.filter(is_valid_rating()).select(*columns)
+    return valid.dropDuplicates(columns)
 
 
 def _append_files(df: DataFrame, path: str, checkpoint: str, name: str) -> StreamingQuery:
@@ -136,11 +137,16 @@ def first_times(clean: DataFrame) -> DataFrame:
 
 
 def start_running_aggregate(
-    stream: DataFrame, aggregate, out: str, checkpoint: str, name: str
+    stream: DataFrame, aggregate, out: str, checkpoint: str, name: str, columns: list[str] = RATING_COLUMNS
 ) -> StreamingQuery:
-    """Clean and deduplicate ``stream``, aggregate it and log changed groups."""
+    """Clean and deduplicate ``stream``, aggregate it and log changed groups.
+
+    An aggregate that repeats do not change, such as a minimum, needs only the
+    ``columns`` that it reads; a count needs them all.  A stream that goes on
+    from a checkpoint must keep the columns that it began with.
+    """
     use_disk_state(stream.sparkSession)
-    return _update_change_log(aggregate(clean_stream(stream)), out, checkpoint, name)
+    return _update_change_log(aggregate(clean_stream(stream, columns)), out, checkpoint, name)
 
 
 def current_state(spark: SparkSession, change_log: str, keys: list[str]) -> DataFrame:

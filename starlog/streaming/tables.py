@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starlog.session import new_run_dir, use_utc
+from starlog.sources.clean import RATING_COLUMNS
 from starlog.streaming import jobs as sj
 
 
@@ -39,11 +40,11 @@ def rating_lines_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out/ratings")
 
 
-def _running(spark: SparkSession, data_dir: str, job: str, aggregate, key: str) -> DataFrame:
+def _running(spark: SparkSession, data_dir: str, job: str, aggregate, key: str, columns: list[str] = RATING_COLUMNS) -> DataFrame:
     use_utc(spark)
     run = new_run_dir(spark, job)
     ratings = sj.rating_stream(spark, _stored(data_dir, "ratings"))
-    sj.wait_all([sj.start_running_aggregate(ratings, aggregate, f"{run}/out", f"{run}/checkpoint", job)])
+    sj.wait_all([sj.start_running_aggregate(ratings, aggregate, f"{run}/out", f"{run}/checkpoint", job, columns)])
     return sj.current_state(spark, f"{run}/out", [key])
 
 
@@ -64,4 +65,5 @@ def movie_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's first rating time, kept up to date as ratings arrive."""
-    return sj.first_activity_view(_running(spark, data_dir, "first_activity_stream", sj.first_times, "user_id"))
+    times = _running(spark, data_dir, "first_activity_stream", sj.first_times, "user_id", ["user_id", "ts"])
+    return sj.first_activity_view(times)

@@ -7,7 +7,7 @@ import pytest
 from frames import assert_same_rows
 from starlog.plans import jobs
 from starlog.sources.clean import is_valid_rating
-from starlog.sources.tables import read_table
+from starlog.sources.tables import RATINGS_SCHEMA, read_table
 from starlog.streaming import jobs as sj
 from starlog.streaming import tables
 
@@ -49,3 +49,14 @@ def test_each_rating_is_looked_up_once_in_the_state(spark, sf0001, scratch_dir):
     seen = next(o for p in query.recentProgress for o in p["stateOperators"] if o["operatorName"] == "dedupe")
     valid = read_table(spark, sf0001, "ratings").where(is_valid_rating()).count()
     assert seen["customMetrics"]["rocksdbGetCount"] == valid > 0
+
+
+def test_first_times_keep_users_and_times_only(spark, scratch_dir, monkeypatch):
+    """Neither movies nor scores are shuffled or kept, though they decide which ratings are valid."""
+    seen, first = [], sj.first_times
+    monkeypatch.setattr(sj, "first_times", lambda clean: seen.append(clean.columns) or first(clean))
+    rows = [(1, 5, 4.0, 90), (1, 5, 4.0, 90), (1, 6, 3.0, 90), (1, 7, 9.0, 10), (1, None, 3.0, 20), (1, 6, None, 30), (1, 8, 3.0, 70), (2, 5, 4.0, None), (3, 5, 0.5, 50)]
+    spark.createDataFrame(rows, RATINGS_SCHEMA).write.parquet(f"{scratch_dir}/ratings.parquet")
+    got = tables.first_activity_stream(spark, scratch_dir).selectExpr("user_id", "unix_timestamp(first_rated_at)", "first_year")
+    assert sorted(map(tuple, got.collect())) == [(1, 70, 1970), (3, 50, 1970)]
+    assert seen == [["user_id", "ts"]]
