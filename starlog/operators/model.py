validate_given_penalty: find the ages and tenures that occur once

Symptom: validate_given_penalty reads all ratings again for each smoothed effect.
Evidence: The smoothed age and tenure effects are needed at the values that occur. All ratings were searched for them four times, though 10 million ratings have only 1566 pairs of age and tenure.
Fix: The distinct pairs of age and tenure are saved once, and all four smoothed tables are made from them. attach_terms takes such a table as an option; the other jobs are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3415 -> 3490 s, shuffle 7.75 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 27.51 -> 19.01 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 736 -> 180 MB; at 6 GB of input CPU 18297 -> 14912 s, shuffle 58.45 -> 29.24 GB, spill 8.34 -> 0.00 GB, read 185.66 -> 123.17 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 724 -> 671 MB; with hot keys, at 1 GB of input CPU 4306 -> 4319 s, shuffle 16.97 -> 16.76 GB, spill 0.39 -> 0.37 GB, read 26.93 -> 18.58 GB, longest task 45 -> 47 s, peak JVM execution memory of a task 5939 -> 5939 MB.

@@ -198,11 +198,14 @@ def _one_table(tables: list[DataFrame], key: str) -> DataFrame:
     return cut_lineage(reduce(lambda a, b: a.join(b, key, "full"), tables))
 
 
-def attach_terms(rows: DataFrame, fit: LadderFit, models=MODELS) -> DataFrame:
+def attach_terms(rows: DataFrame, fit: LadderFit, models=MODELS, at: DataFrame | None = None) -> DataFrame:
     """Attach every effect column the given models need to the rows to score.
 
     All movie effects arrive in one join, and all user effects in another.
+    ``at`` may hold every ``item_age`` and ``tenure`` of the rows, which are
+    then not searched for them.
     """
+    at = rows if at is None else at
     need = set(models)
     movie, user = [], []
     if need & {"m1", "m2"}:
@@ -227,10 +230,10 @@ def attach_terms(rows: DataFrame, fit: LadderFit, models=MODELS) -> DataFrame:
         out = _nullable_lookup(out, fit.genre.select("genres", F.col("b_genre").alias("t_genre")), "genres", "t_genre")
     if need & {"m6", "m7", "genre"}:
         out = _nullable_lookup(out, fit.age.withColumnRenamed("b_age", "t_age"), "item_age", "t_age")
-        sm = smoothed_tenure(fit, rows.select("tenure")).withColumnRenamed("b_tenure_smooth", "t_tenure_sm")
+        sm = smoothed_tenure(fit, at.select("tenure")).withColumnRenamed("b_tenure_smooth", "t_tenure_sm")
         out = out.join(F.broadcast(sm), "tenure", "left")
     if need & {"m5", "genre"}:
-        sm = smoothed_age(fit, rows.select("item_age")).withColumnRenamed("b_age_smooth", "t_age_sm")
+        sm = smoothed_age(fit, at.select("item_age")).withColumnRenamed("b_age_smooth", "t_age_sm")
         out = out.join(F.broadcast(sm), "item_age", "left")
     if "genre" in need:
         out = out.withColumn("t_age_known", F.when(F.col("item_age").isNull(), F.col("t_age")).otherwise(F.col("t_age_sm")))

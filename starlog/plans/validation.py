@@ -51,11 +51,11 @@ def _rows_of(feats: DataFrame, split: str) -> DataFrame:
     return feats.filter(F.col("split") == split).drop("split")
 
 
-def _write_effects(fit: md.LadderFit, feats: DataFrame, out: str) -> None:
-    """Write every fitted effect table, and the smoothed tenure effect at all tenures that occur."""
+def _write_effects(fit: md.LadderFit, at: DataFrame, out: str) -> None:
+    """Write every fitted effect table, and the smoothed tenure effect at the tenures of ``at``."""
     for name in ("movie_shrunk", "user", "age", "tenure", "last"):
         publish(getattr(fit, name), f"{out}/effects/{name}")
-    publish(md.smoothed_tenure(fit, feats.select("tenure")), f"{out}/effects/tenure_smoothed")
+    publish(md.smoothed_tenure(fit, at.select("tenure")), f"{out}/effects/tenure_smoothed")
 
 
 def validate_model(d: RatingData, last_key: str = "user_id", job: str = "validate_final_model") -> DataFrame:
@@ -98,11 +98,13 @@ def validate_given_penalty(d: RatingData, lam: float = md.DEFAULT_LAM) -> DataFr
     out = new_run_dir(d.spark, "validate_given_penalty")
     feats = _features(_split(d, out), d.movies())
     fit = md.fit_ladder(_rows_of(feats, "train"), lam, with_genres=True)
-    _write_effects(fit, feats, out)
+    # The calendar bounds how many there are; every smoothed effect is read at them.
+    at = cut_lineage(feats.select("item_age", "tenure").distinct())
+    _write_effects(fit, at, out)
     publish(fit.genre, f"{out}/effects/genre")
-    publish(md.smoothed_age(fit, feats.select("item_age")), f"{out}/effects/age_smoothed")
+    publish(md.smoothed_age(fit, at.select("item_age")), f"{out}/effects/age_smoothed")
 
-    scored = md.attach_terms(feats.filter(F.col("split") != "train"), fit, ["m7", "genre"])
+    scored = md.attach_terms(feats.filter(F.col("split") != "train"), fit, ["m7", "genre"], at)
     both = [F.struct(F.lit(name).alias("model"), md.prediction(fit, m).alias("prediction")) for name, m in (("coded", "m7"), ("stated", "genre"))]
     preds = scored.select("split", *RATING_COLS, F.inline(F.array(*both)))
     errors = md.rmse(publish(preds, f"{out}/predictions").groupBy("split", "model"))

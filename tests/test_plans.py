@@ -209,6 +209,14 @@ def test_validation_lays_rows_by_user_before_they_have_features(spark, sf0001, m
     assert "hashpartitioning(user_id" in seen[0]
 
 
+def test_smoothed_effects_do_not_search_the_ratings(spark, sf001, monkeypatch):
+    """Ages and tenures that occur are found once for all four smoothed tables of a validation."""
+    targets, loess = [], model.loess_at
+    monkeypatch.setattr(model, "loess_at", lambda x, y, z, at, *rest: targets.append(at) or loess(x, y, z, at, *rest))
+    assert jobs.validate_given_penalty.__wrapped__(spark, sf001).count() == 4
+    assert len(targets) == 4 and max(at.count() for at in targets) < 0.1 * RatingData(spark, sf001).clean().count()
+
+
 def test_rated_movies_are_ranked_where_they_lie(spark, sf0001, monkeypatch):
     """Only the hidden ratings, one per user, are dealt by movie to find their places."""
     keys, lookup = [], recommend.lookup
